@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import elapsed_days, time_literal
-from sitegauge.functions.numbers import from_cents
+from sitegauge.functions.numbers import CENT_PARTS, cent_parts, from_cents
 from sitegauge.operators.facts import in_calendar, lot_facts, order_facts, order_lifetimes
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import fold_around, in_blocks, total
@@ -36,14 +36,15 @@ def daily_backlog(orders: DataFrame, as_of: datetime = EXTRACTED_AT) -> DataFram
             F.expr("count_if(step = 1) AS opened"),
             F.expr("count_if(step = -1) AS closed"),
             F.expr("sum(if(cents IS NULL, 0, step)) AS priced"),
-            F.expr("sum(step * cents) AS cents"),
+            *[F.sum(part).alias(name) for name, part in cent_parts(F.expr("step * cents")).items()],
         )
     )
     by_day = Window.partitionBy("site").orderBy("day")
+    open_cents = sum(F.sum(part).over(by_day) for part in CENT_PARTS)
     levels = busy_days.withColumns(
         {
             "open_count": F.sum(F.col("opened") - F.col("closed")).over(by_day),
-            "open_cost": from_cents(F.when(F.sum("priced").over(by_day) > 0, F.sum("cents").over(by_day))),
+            "open_cost": from_cents(F.when(F.sum("priced").over(by_day) > 0, open_cents)),
             "next_busy_day": F.lead("day").over(by_day),
         }
     )

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitegauge.functions.numbers import CENT_PARTS, cent_parts
 from sitegauge.operators.changes import (
     CHANGE_MARK,
     CHANGE_ORDER,
@@ -36,10 +37,7 @@ from sitegauge.session import run_together
 from sitegauge.sinks.files import stored, write_parquet
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import read_orders_and_lots, read_tables
-from sitegauge.storage import checkpoint, checkpoint_measured, new_folder
-
-# Taking an amount this large out of a sum of cents could leave a rounding error behind.
-SUBTRACTABLE_CENTS = 2**48
+from sitegauge.storage import checkpoint, new_folder
 
 MONTH_CLOSES = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1), date(2026, 4, 1))
 
@@ -53,15 +51,16 @@ class IncrementalKpis:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        entry = f"is_order boolean, id bigint, site string, month date, {columns_ddl(TERM_TYPES)}, {CHANGE_MARK}"
-        sums = f"site string, year_month string, month date, {columns_ddl(TERM_TYPES | KPI_TYPES)}"
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", entry, ["is_order", "id"])
-        self.kpis = KeyedTable(spark, f"{folder}/kpis", sums, MART_KEY)
+        entry = f"is_order boolean, id bigint, site string, month date, {columns_ddl(TERM_TYPES)}"
+        sums = columns_ddl(TERM_TYPES | dict.fromkeys(CENT_PARTS, "double") | KPI_TYPES)
+        site_month = f"site string, year_month string, month date, {sums}"
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", f"{entry}, {CHANGE_MARK}", ["is_order", "id"])
+        self.kpis = KeyedTable(spark, f"{folder}/kpis", site_month, MART_KEY)
 
     def load(self, orders: DataFrame, lots: DataFrame) -> None:
         """Build the table from the extracts, unless it has been built."""
         self.ledger.replace(_ledger_entries(orders, lots).where("site IS NOT NULL"), version=0)
-        self.kpis.replace(_with_kpis(sum_by_site_month(self.ledger.read())), version=0)
+        self.kpis.upsert(self._corrected(self.ledger.read().withColumn("sign", F.lit(1))), version=0)
 
     def apply(self, order_changes: DataFrame, lot_changes: DataFrame, batch_no: int) -> None:
         """Take in batch ``batch_no``, counted from 1, and rewrite the site-months that it affects."""
@@ -69,24 +68,24 @@ class IncrementalKpis:
             return
         entries = _ledger_entries(order_changes, lot_changes, keep=["op", *CHANGE_ORDER])
         self.ledger.upsert_latest(entries, CHANGE_ORDER, batch_no)
-
-        counts = f"site IS NOT NULL AND {NOT_DELETED}"
-        corrections = self.ledger.effect_of(batch_no).where(counts)
-        corrections = corrections.selectExpr("site", "month", "sign", *[f"sign * {term} AS {term}" for term in TERMS])
-        affected, measured = checkpoint_measured(
-            corrections.unionByName(self.kpis.read(), allowMissingColumns=True)
+        self.kpis.upsert(self._corrected(self.ledger.effect_of(batch_no)), batch_no)
+
+    def _corrected(self, entries: DataFrame) -> DataFrame:
+        """The site-months of ``entries`` after adding or, by their ``sign``, subtracting them."""
+        signed = (
+            entries.where(f"site IS NOT NULL AND {NOT_DELETED}")
+            .selectExpr("site", "month", "sign", *[f"sign * {term} AS {term}" for term in TERMS])
+            .withColumns(cent_parts(F.col("cost_cents")))
+        )
+        part_sums = [F.expr(f"coalesce(sum({part}), 0) AS {part}") for part in CENT_PARTS]
+        sums = (
+            signed.unionByName(self.kpis.read(), allowMissingColumns=True)
             .groupBy("site", "month")
-            .agg(
-                *term_sums(corrections),
-                F.expr("count(sign) AS corrections"),
-                F.expr(f"count_if(sign < 0 AND abs(cost_cents) > {SUBTRACTABLE_CENTS}) AS inexact"),
-            )
-            .where("corrections > 0"),
-            inexact=F.sum("inexact"),
+            .agg(*term_sums(signed), *part_sums, F.count("sign").alias("corrections"))
+            .where("corrections > 0")
+            .withColumn("cost_cents", F.expr(" + ".join(CENT_PARTS)))
         )
-        if measured["inexact"]:
-            affected = _with_cost_recounted(affected, self.ledger.read().where(counts))
-        self.kpis.upsert(_with_kpis(with_month_label(affected)), batch_no)
+        return with_month_label(sums).select("*", *kpi_columns([name for name in KPIS if name not in TERMS]))
 
     def current(self) -> DataFrame:
         """The stored KPIs of the site-months that still have an order or a lot."""
@@ -99,16 +98,6 @@ def _ledger_entries(orders: DataFrame, lots: DataFrame, keep: Sequence[str] = ()
     return order_entries.unionByName(lot_entries, allowMissingColumns=True)
 
 
-def _with_kpis(sums: DataFrame) -> DataFrame:
-    return sums.select("*", *kpi_columns([name for name in KPIS if name not in TERMS]))
-
-
-def _with_cost_recounted(sums: DataFrame, entries: DataFrame) -> DataFrame:
-    costs = sum_by_site_month(entries.select("site", "month", "cost_cents")).drop("month")
-    recounted = with_month_label(sums.drop("cost_cents")).join(costs, list(MART_KEY), "left")
-    return recounted.fillna({"cost_cents": 0})
-
-
 def publish_order_kpis(orders: DataFrame, path: str) -> DataFrame:
     """Store the monthly order KPIs in one folder per month, so that single months can be rebuilt."""
     return stored(order_kpis(orders).withColumn("rebuilt", F.lit(False)), path, partition_by=["year_month"])

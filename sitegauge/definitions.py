@@ -7,12 +7,17 @@ scale. The tests run these statements on the same tables as the Spark jobs and c
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+_SHARED_VIEWS = _PACKAGE / "operators" / "sql" / "shared_views.sql"
 
 
 def with_shared_views(statement: str) -> str:
     """``statement`` made complete by the typed views of the input tables that it may use."""
-    views = (_PACKAGE / "operators" / "sql" / "shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}\nSELECT * FROM (\n{statement}\n)"
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement}\n)"
+
+
+def definition_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql") if path != _SHARED_VIEWS)
 
 
 def definition(name: str) -> str:

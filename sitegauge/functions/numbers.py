@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CENT_PARTS = ("large_cents", "whole_cents", "fractional_cents")
+
 
 def is_finite(amount: Column) -> Column:
     """Whether ``amount`` is an ordinary number. Spark orders NaN above infinity, so NaN fails too."""
@@ -28,6 +30,17 @@ def to_cents(amount: Column) -> Column:
     return F.when(is_finite(amount), F.when(whole / 100 == amount, whole).otherwise(cents))
 
 
+def cent_parts(cents: Column) -> dict[str, Column]:
+    """``cents`` split by magnitude into three named parts that add up to it exactly.
+
+    A total from which amounts are later taken out is kept in these parts. Then a huge keying error that
+    comes and goes does not round away the ordinary amounts it was added to.
+    """
+    large = F.rint(cents / 2**32) * 2**32
+    whole = F.rint(cents - large)
+    return dict(zip(CENT_PARTS, (large, whole, cents - large - whole)))
+
+
 def from_cents(cents: Column) -> Column:
     """A total of cents as an amount; 0 if there was nothing to add."""
     return F.zeroifnull(cents) / 100

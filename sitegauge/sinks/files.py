@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitegauge.storage import list_names, observed, rename
+from sitegauge.storage import observed, rename_files
 
 # Exports that people open are cut into files of about this many rows.
 ROWS_PER_FILE = 250_000
@@ -75,13 +75,12 @@ def write_text_files(contents: DataFrame, path: str, extension: str) -> None:
     partition becomes ``part-<number>.<extension>``. Spark's text writer does the writing, so retried tasks
     leave nothing behind on any file system; afterwards its files only get their final names.
     """
-    spark = contents.sparkSession
     named = "name" in contents.columns
     writer = replacing(contents.withColumn("content", F.col("content").cast("string")))
     (writer.partitionBy("name") if named else writer).text(path, compression="none", lineSep="\n")
-    folders = [f"{path}/{name}" for name in list_names(spark, path) if name.startswith("name=")]
-    for folder in folders if named else [path]:
-        for part in list_names(spark, folder):
-            if part.startswith("part-"):
-                stem = folder.rpartition("name=")[2] if named else "-".join(part.split("-")[:2])
-                rename(spark, f"{folder}/{part}", f"{folder}/{stem}.{extension}")
+
+    def final_name(folder_name: str, part_name: str) -> str:
+        stem = folder_name.removeprefix("name=") if named else "-".join(part_name.split("-")[:2])
+        return f"{stem}.{extension}"
+
+    rename_files(contents.sparkSession, path, final_name)

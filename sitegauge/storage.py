@@ -6,6 +6,7 @@ which every executor can reach, so they outlive the executor that wrote them.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,8 +50,12 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return checkpoint(rows), observation.get
 
 
+def _path_class(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -82,6 +87,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def rename_files(spark: SparkSession, folder: str, new_name: Callable[[str, str], str]) -> None:
+    """Rename the part files in ``folder`` and its partition folders to ``new_name(folder name, file name)``."""
+    file_system, root = _locate(spark, folder)
+    path_class = _path_class(spark)
+    folders = [(root, root.getName())]
+    for location, folder_name in folders:
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            name = path.getName()
+            if name.startswith("part-"):
+                if not file_system.rename(path, path_class(location, new_name(folder_name, name))):
+                    raise OSError(f"Could not rename {path.toString()}")
+            elif "=" in name:
+                folders.append((path, name))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a marker or settings."""
     file_system, location = _locate(spark, path)

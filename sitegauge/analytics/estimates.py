@@ -6,41 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import month_label
-from sitegauge.functions.numbers import is_finite
 from sitegauge.operators.facts import created_facts, in_calendar, order_facts
 from sitegauge.operators.sampling import exact_sample, share_of_total
 from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders
 from sitegauge.storage import new_folder
 
-# A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# The size parameter of a KLL sketch; at this size a quantile's rank is off by less than 0.05%.
+QUANTILE_SKETCH_SIZE = 8_192
+
+# Quantile sketches are merged in stages, at most this many tasks' sketches of a site at a time.
+SKETCHES_PER_MERGE = 1_000
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def approximate_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of cost and lead time from mergeable summaries, per site and, with null site, overall."""
-    facts = order_facts(orders.where("site IS NOT NULL"))
-    values = facts.select(
-        "site", F.when(is_finite(F.col("cost")), F.col("cost")).alias("cost"), F.expr("double(lead_days) AS lead_days")
+    """Percentiles of cost and lead time from KLL sketches, per site and, with null site, for the company."""
+    measures = {"cost": "if(cents IS NULL, NULL, cost)", "lead_days": "double(lead_days)"}
+    sketch = [F.kll_sketch_agg_double(F.expr(value), QUANTILE_SKETCH_SIZE).alias(name) for name, value in measures.items()]
+    merge = [F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures]
+    sketches = (
+        order_facts(orders.where("site IS NOT NULL"))
+        .withColumn("stage", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .groupBy("site", "stage")
+        .agg(*sketch)
+        .groupBy("site")
+        .agg(*merge)
+        .rollup("site")
+        .agg(*merge)
     )
-    shares = [percent / 100 for percent in percents]
-    summaries = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for measure in ("cost", "lead_days")
-    ]
+    estimates = [f"{percent}, kll_sketch_get_quantile_double(sketch, {percent / 100}D)" for percent in percents]
     return (
-        values.rollup("site")
-        .agg(F.array(*summaries).alias("summaries"))
-        .selectExpr("site", "inline(summaries)")
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .select("site", "measure", F.get(F.lit(list(percents)), "place").alias("percent"), "value_count", "estimate")
+        sketches.unpivot("site", list(measures), "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .selectExpr("*", f"stack({len(percents)}, {', '.join(estimates)}) AS (percent, estimate)")
+        .select("site", "measure", "percent", "value_count", "estimate")
     )
 
 

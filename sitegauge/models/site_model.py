@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.operators.lookup import Lookup
-from sitegauge.sinks.files import replacing
+from sitegauge.sinks.files import write_parquet
 from sitegauge.storage import checkpoint, checkpoint_measured, read_text, write_text
 
 # Per family, the link from a mean outcome to the linear scale, and its inverse. Both stay finite.
@@ -94,7 +94,7 @@ class SiteModel:
 
     def save(self, folder: str) -> None:
         """Store the model under ``folder``, as a table of sites and a JSON file of coefficients."""
-        replacing(self.sites).parquet(f"{folder}/sites")
+        write_parquet(self.sites, f"{folder}/sites")
         numbers = {name: value for name, value in vars(self).items() if name != "sites"}
         write_text(self.sites.sparkSession, f"{folder}/model.json", json.dumps(numbers, indent=2))
 

@@ -1,23 +1,47 @@
 """Raw orders and lots with the typed columns that reports work on."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sitegauge.functions.dates import elapsed_days, month_start, parse_time, parse_time_strict, reject_malformed
+from sitegauge.functions.dates import (
+    elapsed_days,
+    month_start,
+    parse_time,
+    parse_time_strict,
+    reject_malformed,
+)
 from sitegauge.functions.numbers import is_finite, to_cents
 
 
+# Every operator in a column expression is a call to the JVM, so those that all jobs use are built once.
+@cache
+def _parsed(column: str, strict: bool) -> Column:
+    return parse_time_strict(F.col(column), column) if strict else parse_time(F.col(column))
+
+
+@cache
+def _rejection(column: str) -> Column:
+    return reject_malformed(F.col(column), column).cast("boolean")
+
+
+@cache
+def _derived() -> dict[str, Column]:
+    return {
+        "cents": to_cents(F.col("cost")),
+        "lead_days": elapsed_days(F.col("created_ts"), F.col("completed_ts")),
+    }
+
+
 def _is_text(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, StringType)
 
 
 def time_of(rows: DataFrame, column: str, strict: bool = False) -> Column:
     """``column`` as a zoneless time, whether the source stores it as text or already typed."""
-    value = F.col(column)
-    if not _is_text(rows, column):
-        return value.cast("timestamp_ntz")
-    return parse_time_strict(value, column) if strict else parse_time(value)
+    return _parsed(column, strict) if _is_text(rows, column) else F.col(column).cast("timestamp_ntz")
 
 
 def with_time(rows: DataFrame, column: str, name: str, strict: bool = False) -> DataFrame:
@@ -29,36 +53,32 @@ def with_time(rows: DataFrame, column: str, name: str, strict: bool = False) ->
     return rows.withColumn(name, F.explode(F.array(time_of(rows, column, strict))))
 
 
-def with_start(rows: DataFrame, column: str, name: str, strict: bool = False) -> DataFrame:
-    """Add the time ``name`` that places a row in the calendar, and ``month``, the first day of its month."""
-    return with_time(rows, column, name, strict).withColumn("month", month_start(F.col(name)))
-
-
 def created_facts(orders: DataFrame, strict: bool = False) -> DataFrame:
-    """Orders with ``created_ts``, ``month`` and ``cents``, for reports that ignore completion."""
-    return with_start(orders, "created_at", "created_ts", strict).withColumn("cents", to_cents(F.col("cost")))
+    """Orders with ``created_ts``, its ``month`` and ``cents``, for reports that ignore completion."""
+    facts = with_time(orders, "created_at", "created_ts", strict)
+    return facts.withColumns({"month": month_start(F.col("created_ts")), "cents": _derived()["cents"]})
 
 
 def order_facts(orders: DataFrame, strict: bool = False) -> DataFrame:
-    """Orders with ``created_ts``, ``completed_ts``, ``lead_days``, ``month`` and ``cents``.
+    """Orders with ``created_ts``, its ``month``, ``completed_ts``, ``lead_days`` and ``cents``.
 
     A malformed completion date leaves the order open. A malformed creation date is missing, or fails
     the job if ``strict``.
     """
     facts = with_time(created_facts(orders, strict), "completed_at", "completed_ts")
-    return facts.withColumn("lead_days", elapsed_days(F.col("created_ts"), F.col("completed_ts")))
+    return facts.withColumn("lead_days", _derived()["lead_days"])
 
 
 def lot_facts(lots: DataFrame, strict: bool = False) -> DataFrame:
-    """Production lots with ``start_ts`` and ``month``."""
-    return with_start(lots, "start_date", "start_ts", strict)
+    """Production lots with ``start_ts`` and its ``month``."""
+    return with_time(lots, "start_date", "start_ts", strict).withColumn("month", month_start(F.col("start_ts")))
 
 
 def having_site(rows: DataFrame, start_column: str, strict: bool = False) -> DataFrame:
     """The rows that have a site. If ``strict``, a malformed start date fails the job even on a dropped row."""
     keep = F.col("site").isNotNull()
     if strict and _is_text(rows, start_column):
-        keep = keep | reject_malformed(F.col(start_column), start_column).cast("boolean")
+        keep = keep | _rejection(start_column)
     return rows.where(keep)
 
 

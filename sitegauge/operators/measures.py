@@ -7,12 +7,13 @@ Division and rounding come last, in :func:`kpi_columns`.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import month_label
-from sitegauge.functions.numbers import ratio_or_zero, round_half_even
+from sitegauge.functions.numbers import from_cents, ratio_or_zero, round_half_even
 from sitegauge.operators.facts import having_site, lot_facts, order_facts
 
 ORDER_TERMS = {
@@ -95,16 +96,17 @@ def site_month_sums(orders: DataFrame, lots: DataFrame, strict: bool = False) ->
     return sum_by_site_month(kpi_terms(orders, lots, strict))
 
 
-def kpi_columns(names: Sequence[str] = KPIS, rounded: bool = True) -> list[Column]:
-    """The named KPIs as columns over summed terms. An undefined KPI is 0."""
+@cache
+def _kpi(name: str, rounded: bool) -> Column:
+    if name == "cost_total":
+        return from_cents(F.col("cost_cents")).alias(name)
+    if name not in QUOTIENTS:
+        return F.col(name)
+    numerator, denominator, decimals = QUOTIENTS[name]
+    quotient = ratio_or_zero(numerator, denominator)
+    return (round_half_even(quotient, decimals) if rounded else quotient).alias(name)
 
-    def kpi(name: str) -> Column:
-        if name == "cost_total":
-            return F.expr("cost_cents / 100 AS cost_total")
-        if name not in QUOTIENTS:
-            return F.expr(name)
-        numerator, denominator, decimals = QUOTIENTS[name]
-        quotient = ratio_or_zero(numerator, denominator)
-        return (round_half_even(quotient, decimals) if rounded else quotient).alias(name)
 
-    return [kpi(name) for name in names]
+def kpi_columns(names: Sequence[str] = KPIS, rounded: bool = True) -> list[Column]:
+    """The named KPIs as columns over summed terms. An undefined KPI is 0."""
+    return [_kpi(name, rounded) for name in names]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitegauge.functions.dates import NO_MONTH
 from sitegauge.operators.measures import kpi_columns, site_month_sums
 from sitegauge.operators.ordered import fold_around, in_blocks, total
 from sitegauge.sinks.files import stored
@@ -13,10 +14,10 @@ from sitegauge.storage import checkpoint, new_folder
 SITES_PER_PAGE = 10_000
 
 
-def chart_points(kpis: DataFrame, measure: str) -> DataFrame:
-    """``site``, ``year_month_date`` and ``measure`` of the KPI rows that have a place on a time axis."""
-    month = "date(concat(year_month, '-01')) AS year_month_date"
-    return kpis.where("year_month <> 'NaT'").selectExpr("site", month, measure)
+def chart_points(kpis: DataFrame, *columns: str) -> DataFrame:
+    """``site``, ``year_month_date`` and ``columns`` of the KPI rows that have a place on a time axis."""
+    month = "try_cast(concat(year_month, '-01') AS date) AS year_month_date"
+    return kpis.where(F.col("year_month") != NO_MONTH).selectExpr("site", month, *columns)
 
 
 def site_series(kpis: DataFrame, measure: str) -> DataFrame:

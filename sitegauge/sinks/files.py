@@ -1,6 +1,7 @@
 """Parquet, CSV and named-file exports. All go through Spark's writers and replace the previous export."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,22 +23,32 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What Spark's writers put into a folder: part files, hidden bookkeeping and partition folders.
+_WRITER_OUTPUT = re.compile(r"part-\d|_|\..*\.crc$|\.spark-staging|\w+=")
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target, whatever overwrite mode the session has."""
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``, whatever overwrite mode the session has.
+
+    A mistyped setting must not cost anyone their files, so a path that holds anything else is refused.
+    """
+    names = list_names(rows.sparkSession, path)
+    foreign = [name for name in names if not _WRITER_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Replace the Parquet table at ``path`` and return the number of rows written."""
     rows, observation = observed(rows)
-    replacing(rows).parquet(path)
+    replacing(rows, path).parquet(path)
     return observation.get["row_count"]
 
 
 def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
-    replacing(rows).parquet(path, partitionBy=list(partition_by) or None)
+    replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -59,7 +70,7 @@ def _without_exponent(name: str) -> Column:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV export at ``path``: a folder with one file per partition, each with a header."""
     numbers = {name: _without_exponent(name) for name, kind in rows.dtypes if kind == "double"}
-    replacing(rows.withColumns(numbers)).options(**CSV_DIALECT).csv(path)
+    replacing(rows.withColumns(numbers), path).options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -68,6 +79,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue="\0null\0").csv(path, schema)
 
 
+def spread_by(rows: DataFrame, name: str) -> DataFrame:
+    """Partition rows by the file they are for.
+
+    The cost is per file and not per byte, so the number is fixed: adaptive execution would merge partitions.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
+
+
 def write_text_files(contents: DataFrame, path: str, extension: str) -> None:
     """Replace the folder ``path`` with files made from the ``content`` of each row, plus a line feed.
 
@@ -76,7 +95,7 @@ def write_text_files(contents: DataFrame, path: str, extension: str) -> None:
     leave nothing behind on any file system; afterwards its files only get their final names.
     """
     named = "name" in contents.columns
-    writer = replacing(contents.withColumn("content", F.col("content").cast("string")))
+    writer = replacing(contents.withColumn("content", F.col("content").cast("string")), path)
     (writer.partitionBy("name") if named else writer).text(path, compression="none", lineSep="\n")
 
     def final_name(folder_name: str, part_name: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.names import file_stem
-from sitegauge.sinks.files import write_text_files
+from sitegauge.sinks.files import spread_by, write_text_files
 
 # Limits and conventions of the XLSX format: rows per sheet, and day 0 of its date serials.
 SHEET_ROWS = 1_048_576
@@ -59,7 +59,7 @@ _FIXED_PARTS = {
 }
 
 # What XML would reject or alter, and text that would be mistaken for an escape.
-_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
 def _column_letters(position: int) -> str:
@@ -126,6 +126,4 @@ def write_workbooks(rows: DataFrame, path: str) -> None:
 def write_workbook_per_key(rows: DataFrame, key: str, order: Sequence[str], path: str) -> None:
     """Replace the folder ``path`` with one workbook per non-null value of the text column ``key``."""
     named = rows.select(file_stem(F.col(key)).alias("_workbook"), "*")
-    # The cost is per file, not per byte, so adaptive execution must not merge the partitions.
-    spread = named.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_workbook")
-    write_text_files(_packed(spread.sortWithinPartitions("_workbook", *order)), path, "xlsx")
+    write_text_files(_packed(spread_by(named, "_workbook").sortWithinPartitions("_workbook", *order)), path, "xlsx")

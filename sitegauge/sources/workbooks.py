@@ -24,6 +24,9 @@ SUPPLIER_SHEET = "supplier_id bigint, name string, listed_on date"
 # What a damaged or foreign file raises while it is unpacked and parsed.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
+# How a sheet writes a character that XML cannot hold. Halves of surrogate pairs are left as they are.
+_ESCAPED_CHARACTER = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+
 # A cell's text, and whether the sheet stores it as a number.
 Cell = tuple[str, bool] | None
 
@@ -39,23 +42,31 @@ def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _string_text(string: ElementTree.Element) -> str:
-    """A plain or formatted string as text. ``_xHHHH_`` is how sheets escape what XML cannot hold."""
-    runs = string.findall("{*}t") + string.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
-    return re.sub("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    """A plain or formatted string as text, without phonetic hints."""
+    runs = [string, *(run for run in string if run.tag.endswith("}r"))]
+    text = "".join(part.text or "" for run in runs for part in run if part.tag.endswith("}t"))
+    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+
+
+def _column_number(address: str) -> int:
+    """The column of a cell address such as ``AB12``, counted from 1; 0 without an address."""
+    number = 0
+    for letter in address.rstrip("0123456789")[:3]:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[Cell]:
     """A row's cells by position, up to the last one that holds a value."""
+    namespace = row.tag.removesuffix("row")
     cells, position = {}, 0
-    for element in row.iterfind("{*}c"):
-        letters = element.get("r", "").rstrip("0123456789")[:3]
-        position = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(letters[::-1])) or position + 1
-        kind, text = element.get("t", "n"), element.findtext("{*}v")
+    for element in row.findall(f"{namespace}c"):
+        position = _column_number(element.get("r", "")) or position + 1
+        kind, text = element.get("t", "n"), element.findtext(f"{namespace}v")
         if kind == "s" and text:
             text = shared[int(text)]
         elif kind == "inlineStr":
-            text = "".join(map(_string_text, element.iterfind("{*}is")))
+            text = "".join(map(_string_text, element.findall(f"{namespace}is")))
         if text:
             cells[position] = (text, kind == "n")
     return [cells.get(position) for position in range(1, max(cells, default=0) + 1)]

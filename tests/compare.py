@@ -1,14 +1,18 @@
 """Comparing results with expected rows, whatever their order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from sitegauge.sources.tables import SCHEMAS, table_path
 
+Key = TypeVar("Key")
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
@@ -20,6 +24,19 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def side_by_side(work: Callable[[Key], object], keys: Iterable[Key]) -> Iterator[dict[Key, Future]]:
+    """For a fixture: the pending result of ``work`` per key. Small jobs mostly wait, so several run at once."""
+    pool = ThreadPoolExecutor(5)
+    yield {key: pool.submit(work, key) for key in dict.fromkeys(keys)}
+    pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of ``parameter`` among the selected tests that use the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return [test.callspec.params[parameter] for test in tests]
+
+
 def tuples(rows: Rows) -> list[tuple]:
     """The rows as tuples, in a fixed order that tiny differences between doubles do not disturb."""
     if isinstance(rows, DataFrame):

@@ -55,3 +55,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def setting(request, spark, sample_dir, strained_spark, awkward_dir) -> tuple[SparkSession, str]:
+    """A session and a folder of tables: the sample as usual, then the awkward tables under strain."""
+    return (spark, sample_dir) if request.param == "sample" else (strained_spark, awkward_dir)

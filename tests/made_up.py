@@ -8,11 +8,13 @@ import io
 import math
 import random
 import zipfile
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.sources.tables import SCHEMAS
 
@@ -20,13 +22,14 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
 KNOWN_SITES = ["Nordwerk", "Südhafen", "SÜDHAFEN", 'Dock "2", Ost', "工場 一", "a/b:c%", "W" * 300, "X"]
 ODD_SITES = [
-    None, "", " ", "NA", "null", " nordwerk ", "Südhafen", "Nordwek", "Nordwerkk", "Nordwark", "工場 二",
+    None, "", " ", "NA", "null", " nordwerk ", "Su\u0308dhafen", "Nordwek", "Nordwerkk", "Nordwark", "工場 二",
     "two\nlines", "back\rup", "#1\\", "tab\t_x0041_ <&>", "\U0001f3ed", "～", "W" * 299, "12", "=1+1",
 ]
 BAD_DATES = [
@@ -40,13 +43,33 @@ EDGE_DATES = [
 ODD_COSTS = [None, math.nan, math.inf, -math.inf, 0.0, -12.5, 1.0, 9999.99, 0.000125, 7_654_321_012.34]
 
 
+def _arrow_table(rows: Iterable[tuple], ddl: str) -> pa.Table:
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of ``rows``; ``schema`` is a schema string or the name of an input table."""
+    ddl = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, ddl), ddl)
+
+
+def uploads(spark: SparkSession, **contents: bytes) -> DataFrame:
+    """A table of files that were all uploaded at the same time."""
+    return frame(spark, [(name, datetime(2026, 1, 1), data) for name, data in contents.items()], "staff_files")
+
+
+def change(change_id: int, row_id: int | None, op: str, day: float, *values: object) -> tuple:
+    """A change that happened and arrived ``day`` days into 2026."""
+    moment = datetime(2026, 1, 1) + timedelta(days=day)
+    return change_id, row_id, op, moment, moment, *(values or [None] * 4)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables into ``folder``; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(",")))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=200)
+        pq.write_table(_arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet", row_group_size=200)
     return str(folder)
 
 
@@ -170,7 +193,7 @@ class AwkwardTables:
     def _suppliers(self) -> list[tuple]:
         chain = self.random.sample(range(100, 200), 45)
         links = [(n, f"Firm {place + step}") for place, n in enumerate(chain) for step in (0, 1)]
-        same_name = [(n, self.random.choice(["Müller  AG", " MÜLLER AG", "Müller AG "])) for n in range(300, 345)]
+        same_name = [(n, self.random.choice(["Müller  AG", " MÜLLER AG", "Mu\u0308ller AG "])) for n in range(300, 345)]
         unlinked = [(1, None), (2, None), (3, ""), (4, " "), (5, "Alone"), (None, "Alone"), (None, "Firm 3")]
         return links + same_name + unlinked
 

@@ -100,7 +100,8 @@ def workload_context(orders: DataFrame, lots: DataFrame, lot_days: int = 30) ->
         .where("arrivals > 0")
         .selectExpr("site", "moment AS created_ts", "open_before - closes AS open_ahead", "recent_lots")
     )
-    joined = Lookup(context, ["site", "created_ts"]).join(facts.select("order_id", "site", "created_at", "created_ts", "lead_days"))
+    arrivals = facts.select("order_id", "site", "created_at", "created_ts", "lead_days")
+    joined = Lookup(context, ["site", "created_ts"]).join(arrivals)
     return joined.select("order_id", "site", "created_at", "open_ahead", "recent_lots", "lead_days")
 
 

@@ -8,11 +8,14 @@ from sitegauge.functions.numbers import to_cents
 from sitegauge.operators.facts import created_facts, in_calendar, priced_orders
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import first_rows, fold_around, in_blocks, total
-from sitegauge.operators.quantiles import MAD_TO_DEVIATION, exact_median, values_reaching
+from sitegauge.operators.quantiles import exact_median, values_reaching
 from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders
 from sitegauge.storage import new_folder
 
+# Scales a median absolute deviation to the standard deviation of normally distributed values.
+MAD_TO_DEVIATION = 1.4826
+
 # The two-sample Kolmogorov-Smirnov coefficient for a significance level of 1%.
 DRIFT_COEFFICIENT = 1.63
 
@@ -82,10 +85,10 @@ def cost_drift(orders: DataFrame) -> DataFrame:
     )
     amounts = in_blocks(amounts, keys, order)
     sizes = amounts.groupBy(*keys).agg(F.sum("this_year").alias("n"), F.sum("last_year").alias("m"))
-    cheaper = fold_around(amounts, keys, order, before={"this_below": total("this_year"), "last_below": total("last_year")})
+    cheaper = {"this_below": total("this_year"), "last_below": total("last_year")}
     return (
         Lookup(sizes.where("n > 0 AND m > 0"), keys)
-        .join(cheaper)
+        .join(fold_around(amounts, keys, order, before=cheaper))
         .groupBy(*keys, "n", "m")
         .agg(F.expr("max(abs((this_below + this_year) / n - (last_below + last_year) / m)) AS distance"))
         .selectExpr(

@@ -25,7 +25,9 @@ SKETCH_BITS = 14
 def approximate_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of cost and lead time from KLL sketches, per site and, with null site, for the company."""
     measures = {"cost": "if(cents IS NULL, NULL, cost)", "lead_days": "double(lead_days)"}
-    sketch = [F.kll_sketch_agg_double(F.expr(value), QUANTILE_SKETCH_SIZE).alias(name) for name, value in measures.items()]
+    sketch = [
+        F.kll_sketch_agg_double(F.expr(value), QUANTILE_SKETCH_SIZE).alias(name) for name, value in measures.items()
+    ]
     merge = [F.kll_merge_agg_double(name, QUANTILE_SKETCH_SIZE).alias(name) for name in measures]
     sketches = (
         order_facts(orders.where("site IS NOT NULL"))

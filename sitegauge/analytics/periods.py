@@ -21,9 +21,9 @@ def kpi_rollup(orders: DataFrame, lots: DataFrame, staff: DataFrame) -> DataFram
     periods = f"array(year_month, concat({year}, '-Q', quarter(month)), {year}, 'all')"
     levels = monthly.withColumn("period", F.expr(f"explode({periods})"))
     levels = levels.withColumn("site", F.expr("explode(array(site, NULL))"))
-    kpis = with_headcount(sum_terms(levels, "site", "period").select("site", "period", *kpi_columns(rounded=False)), staff)
+    kpis = sum_terms(levels, "site", "period").select("site", "period", *kpi_columns(rounded=False))
     company_headcount = staff.agg(F.count("site")).scalar()
-    return kpis.withColumn(
+    return with_headcount(kpis, staff).withColumn(
         "employee_count", F.when(F.col("site").isNull(), company_headcount).otherwise(F.col("employee_count"))
     )
 

@@ -26,7 +26,6 @@ from sitegauge.operators.measures import (
     kpi_columns,
     lot_terms,
     order_terms,
-    sum_by_site_month,
     sum_terms,
     term_sums,
     with_month_label,

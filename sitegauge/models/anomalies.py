@@ -1,5 +1,7 @@
 """Site-months whose KPIs are unusual taken together, and the measures and rows that make them so."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from sitegauge.operators.facts import in_calendar, lot_facts, order_facts
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.measures import with_month_label
 from sitegauge.operators.ordered import first_rows
-from sitegauge.operators.quantiles import MAD_TO_DEVIATION, exact_median
+from sitegauge.operators.quantiles import exact_median, values_reaching
 from sitegauge.sources.tables import read_orders_and_lots
 from sitegauge.storage import checkpoint
 
@@ -25,9 +27,6 @@ LOT_MEASURES = {"defects_per_lot": "defects", "avg_percent_complete": "percent_c
 MIN_ROWS = 10
 MIN_MONTHS = 6
 
-# A measure is named as a cause if it is this many deviations from its expected value.
-CAUSE_DEVIATIONS = 2.5
-
 _CELL = ["site", "month", "measure"]
 
 
@@ -68,11 +67,12 @@ def measure_deviations(observations: DataFrame) -> DataFrame:
         .withColumn("expected_level", F.expr("site_level + coalesce(shift, 0)"))
         .withColumn("residual", F.expr("(level - expected_level) * sqrt(rows)"))
     )
-    scales = exact_median(residuals.where("abs(residual) > 1e-9"), ["measure"], "abs(residual)", "mad")
-    deviation = f"residual / (mad * {MAD_TO_DEVIATION}D) AS deviation"
+    # The fitted medians pull the small residuals towards 0, so the scale is read further out.
+    scales = values_reaching(residuals, ["measure"], "abs(residual)", {"usual": "total * 0.9"}).where("value > 1e-9")
+    scales = scales.selectExpr("measure", f"value / {NormalDist().inv_cdf(0.95)}D AS scale")
     # One scale per measure.
     return residuals.join(F.broadcast(scales), "measure").selectExpr(
-        *_CELL, "actual", "sinh(expected_level) AS expected", deviation
+        *_CELL, "actual", "sinh(expected_level) AS expected", "residual / scale AS deviation"
     )
 
 
@@ -80,8 +80,9 @@ def explain_anomalies(orders: DataFrame, lots: DataFrame, min_score: float = 4,
     """The unusual site-months, with one row per measure behind them and example order or lot.
 
     ``anomaly_score`` turns the sum of a month's squared deviations into standard normal units, so months
-    with different numbers of measures compare. ``contribution`` is a measure's share of that sum. The
-    examples are the rows that pull furthest in the unusual direction; volume has none.
+    with different numbers of measures compare. ``contribution`` is a measure's share of that sum. A
+    measure is named if its share is above average or it would be unusual on its own. The examples are the
+    rows that pull furthest in the unusual direction; volume has none.
     """
     observations = _observations(orders, lots)
     month = "OVER (PARTITION BY site, month)"
@@ -89,13 +90,9 @@ def explain_anomalies(orders: DataFrame, lots: DataFrame, min_score: float = 4,
     score = "(cbrt(squares / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
     causes = Lookup(
         measure_deviations(observations)
-        .selectExpr(
-            "*",
-            f"sum(deviation * deviation) {month} AS squares",
-            f"count(*) {month} AS measures",
-            f"max(abs(deviation)) {month} AS largest",
-        )
-        .where(f"{score} >= {min_score} AND abs(deviation) >= least(largest, {CAUSE_DEVIATIONS})")
+        .selectExpr("*", f"sum(deviation * deviation) {month} AS squares", f"count(*) {month} AS measures")
+        .where(f"{score} >= {min_score}")
+        .where(f"deviation * deviation >= squares / measures OR abs(deviation) >= {min_score}")
         .selectExpr(
             *_CELL,
             f"{score} AS anomaly_score",

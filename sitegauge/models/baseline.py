@@ -35,74 +35,89 @@ _OUTCOME = pa.schema(
         "mean_cost": pa.float64(),
         "min_cost": pa.float64(),
         "max_cost": pa.float64(),
-        "split": pa.list_(pa.int64()),
+        "to_split": pa.list_(pa.int64()),
     }
 )
 
 
 def clipped_cost_baseline(orders: DataFrame, deviations: float = 3) -> DataFrame:
     """Per site, the costs left after repeatedly removing those over ``deviations`` from the mean of the rest."""
+    if deviations <= 1:
+        raise ValueError("A limit of one deviation or less could remove every cost")
+
+    def clip(bins: pa.Table) -> pa.Table:
+        return _clip_site(bins, deviations)
+
     costs = priced_orders(orders).select("site", "cost")
-    pending = costs.withColumn("split", F.expr("cast(array() AS array<bigint>)"))
-    settled = []
+    pending, splits, settled = costs.withColumn("split", F.expr("cast(array() AS array<bigint>)")), None, []
     while True:
-        outcomes = _histograms(pending).groupBy("site").applyInArrow(
-            lambda bins: _clip(bins, deviations), from_arrow_schema(_OUTCOME)
-        )
-        outcomes, measured = checkpoint_measured(outcomes, unsettled=F.count("split"))
-        settled.append(outcomes.where("split IS NULL").drop("split"))
+        outcomes = _histograms(pending).groupBy("site").applyInArrow(clip, from_arrow_schema(_OUTCOME))
+        outcomes, measured = checkpoint_measured(outcomes, unsettled=F.count("to_split"))
+        settled.append(outcomes.where("to_split IS NULL").drop("to_split"))
         if not measured["unsettled"]:
             return reduce(DataFrame.union, settled)
-        pending = Lookup(outcomes.select("site", "split").dropna(), ["site"]).join(costs)
+        unsettled = outcomes.where("to_split IS NOT NULL")
+        if splits is not None:
+            unsettled = splits.join(unsettled).withColumn("to_split", F.concat("split", "to_split"))
+        splits = Lookup(unsettled.selectExpr("site", "to_split AS split"), ["site"])
+        pending = splits.join(costs)
 
 
 def _histograms(costs: DataFrame) -> DataFrame:
     """Each site's bins. A cost falls into its coarsest bin that is not listed in ``split``."""
-    bin_ids = [
-        F.floor(signed_log(F.col("cost")) * bins) * len(BINS_PER_LEVEL) + level
-        for level, bins in enumerate(BINS_PER_LEVEL)
-    ]
-    is_split = [F.array_contains("split", bin_id) for bin_id in bin_ids]
-    own_bin = F.coalesce(*[F.when(~split, bin_id) for split, bin_id in zip(is_split, bin_ids)])
-    parents = [F.when(split, bin_id).alias(f"parent_{level}") for level, (split, bin_id) in enumerate(zip(is_split, bin_ids))]
-    return costs.groupBy("site", own_bin.alias("bin"), F.when(is_split[-1], F.col("cost")).alias("amount"), *parents).agg(
-        F.count("*").alias("count"),
-        F.avg("cost").alias("mean"),
-        F.var_pop("cost").alias("variance"),
-        F.min("cost").alias("low"),
-        F.max("cost").alias("high"),
+    position = signed_log(F.col("cost"))
+    nested = [F.floor(position * bins) * len(BINS_PER_LEVEL) + level for level, bins in enumerate(BINS_PER_LEVEL)]
+    coarsest_whole = F.coalesce(*[F.when(~F.array_contains("split", bin_id), bin_id) for bin_id in nested])
+    return (
+        costs.withColumn("bin", coarsest_whole)
+        .groupBy("site", "bin", F.expr("if(bin IS NULL, cost, NULL) AS single_amount"))
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("cost").alias("mean"),
+            F.var_pop("cost").alias("variance"),
+            F.min("cost").alias("low"),
+            F.max("cost").alias("high"),
+        )
     )
 
 
-def _clip(bins: pa.Table, deviations: float) -> pa.Table:
-    """Play one site's removals through. ``split`` is null if that was exact, else the bins to split next time."""
+def _clip_site(bins: pa.Table, deviations: float) -> pa.Table:
+    """Play one site's removals through. ``to_split`` is null if that was exact, else the bins in the way."""
     bins = bins.sort_by("low")
-    count, mean, variance, low, high = (bins[name].to_numpy() for name in ("count", "mean", "variance", "low", "high"))
-    mean = mean.clip(low, high)
+    count, variance, low, high = (bins[name].to_numpy() for name in ("count", "variance", "low", "high"))
+    mean = bins["mean"].to_numpy().clip(low, high)
     kept, near_limit = np.ones(len(bins), bool), np.zeros(len(bins), bool)
     removals, exact = 0, True
     while True:
         center = np.average(mean[kept], weights=count[kept])
         spread = np.sqrt(np.average(variance[kept] + (mean[kept] - center) ** 2, weights=count[kept]))
         reach = deviations * spread * ROUNDING_MARGIN
-        beyond = kept & (np.abs(mean - center) > reach)
         inside = (center - low <= reach) & (high - center <= reach)
         outside = (center - high > reach) | (low - center > reach)
-        exact &= not np.any(kept & ~inside & ~outside & (low < high))
-        # From the first guess on the limits are approximate, so the bins next to them are split as well.
+        straddling = kept & ~inside & ~outside & (low < high)
+        exact = exact and not straddling.any()
+        # A straddling bin goes or stays by its mean. That shifts the later limits a little, so the bins
+        # around those are split as well, which usually saves a pass.
+        near_limit |= straddling
         for place in np.searchsorted(high, [center - reach, center + reach]):
             near_limit[max(place - 1, 0) : place + 2] = True
-        if not beyond.any() or np.array_equal(beyond, kept):
+        beyond = kept & (np.abs(mean - center) > reach)
+        if not beyond.any():
             break
         kept &= ~beyond
         removals += 1
 
-    split = None
-    if not exact:
-        earlier = [bins[f"parent_{level}"] for level in range(len(BINS_PER_LEVEL))]
-        split = sorted({bin_id for ids in (bins["bin"].filter(near_limit), *earlier) for bin_id in ids.drop_null().unique().to_pylist()})
-    outcome = (bins["site"][0].as_py(), count[kept].sum(), count[~kept].sum(), removals, center, low[kept][0], high[kept][-1], split)
-    return pa.Table.from_pylist([dict(zip(_OUTCOME.names, outcome))], _OUTCOME)
+    outcome = {
+        "site": bins["site"][0].as_py(),
+        "kept_count": count[kept].sum(),
+        "removed_count": count[~kept].sum(),
+        "round_count": removals,
+        "mean_cost": center,
+        "min_cost": low[kept][0],
+        "max_cost": high[kept][-1],
+        "to_split": None if exact else bins["bin"].filter(near_limit & (low < high)).to_pylist(),
+    }
+    return pa.Table.from_pylist([outcome], _OUTCOME)
 
 
 def cost_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:

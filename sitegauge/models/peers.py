@@ -35,40 +35,50 @@ def site_profiles(orders: DataFrame, lots: DataFrame, min_rows: int = 30) -> Dat
 
 def peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Add ``peer_group``, numbered from 1 by each group's first site. Every site is nearest to its own mean."""
-    scales = {name: F.expr(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))") for name in PROFILE}
-    profiles, measured = checkpoint_measured(profiles, **scales)
-    if not measured["row_count"]:
-        return profiles.withColumn("peer_group", F.lit(1))
-    axes = {
-        f"scaled_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in ((name, measured[name]) for name in PROFILE)
-    }
-    points = profiles.withColumns(axes)
-    sample = points.groupBy(*axes).agg(F.xxhash64(F.min("site")).alias("draw")).orderBy("draw").limit(SEED_PROFILES)
-    centers = _starting_centers(np.array([row[:-1] for row in sample.collect()]), groups)
+    points = _standardized(profiles)
+    sample = points.groupBy("point").agg(F.xxhash64(F.min("site")).alias("draw")).orderBy("draw").limit(SEED_PROFILES)
+    seeds = np.array([row.point for row in sample.collect()])
+    if not seeds.size:
+        return points.select(*profiles.columns, F.lit(1).alias("peer_group"))
 
+    centers = _starting_centers(seeds, groups)
     while True:
-        assigned = points.withColumn("nearest", _nearest(list(axes), centers))
+        assigned = points.withColumn("nearest", _nearest(centers))
         summary = assigned.groupBy("nearest.center").agg(
-            F.array(*map(F.avg, axes)).alias("mean"),
+            F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(PROFILE))]).alias("mean"),
             F.min("site").alias("first_site"),
-            F.max(F.struct("nearest.distance", F.array(*axes).alias("point"))).alias("farthest"),
+            F.max(F.struct("nearest.distance", "point")).alias("farthest"),
         )
         members = {row.center: row for row in summary.collect()}
-        moved = _moved_centers(members, len(centers))
-        if np.allclose(moved, centers, rtol=0, atol=1e-11):
+        centers, previous = _moved_centers(members, len(centers)), centers
+        if np.allclose(centers, previous, rtol=0, atol=1e-11):
             break
-        centers = moved
 
-    first_sites = sorted(row.first_site for row in members.values())
-    numbers = [first_sites.index(members[center].first_site) + 1 if center in members else 0 for center in range(len(centers))]
-    return assigned.select(*profiles.columns, F.get(F.lit(numbers), "nearest.center").alias("peer_group"))
+    by_first_site = sorted(members, key=lambda center: members[center].first_site)
+    number = F.array_position(F.lit(by_first_site), F.col("nearest.center")).cast("int")
+    return assigned.select(*profiles.columns, number.alias("peer_group"))
+
+
+def _standardized(profiles: DataFrame) -> DataFrame:
+    """Add ``point``: the profile in standard deviations from the mean over all sites; 0 where all are equal."""
+    scales = {
+        name: F.expr(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))") for name in PROFILE
+    }
+    profiles, measured = checkpoint_measured(profiles, **scales)
+
+    def axis(name: str) -> Column:
+        mean, deviation = measured[name]
+        return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+
+    return profiles.withColumn("point", F.array(*map(axis, PROFILE)))
 
 
-def _nearest(axes: list[str], centers: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest ``center``, and that centre's position."""
-    distances = [" + ".join(f"pow({axis} - {value:.17g}D, 2)" for axis, value in zip(axes, at)) for at in centers]
-    options = [f"struct({distance} AS distance, {center} AS center)" for center, distance in enumerate(distances)]
+def _nearest(centers: np.ndarray) -> Column:
+    """The squared ``distance`` from ``point`` to the nearest of ``centers``, and the number of that ``center``."""
+    distances = [
+        " + ".join(f"pow(point[{axis}] - {value:.17g}D, 2)" for axis, value in enumerate(center)) for center in centers
+    ]
+    options = [f"struct({distance} AS distance, {number} AS center)" for number, distance in enumerate(distances)]
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
@@ -89,12 +99,11 @@ def _starting_centers(points: np.ndarray, groups: int) -> np.ndarray:
         centers = random.choice(points, 1)
         while len(centers) < groups and (gaps := distances(centers).min(axis=1)).any():
             centers = np.vstack([centers, random.choice(points, p=gaps / gaps.sum())])
-        for _ in range(100):
-            nearest = distances(centers).argmin(axis=1)
-            moved = np.array([points[nearest == n].mean(axis=0) if n in nearest else at for n, at in enumerate(centers)])
-            if np.array_equal(moved, centers):
-                break
-            centers = moved
+        previous, nearest = None, distances(centers).argmin(axis=1)
+        while not np.array_equal(previous, nearest):
+            for number in np.unique(nearest):
+                centers[number] = points[nearest == number].mean(axis=0)
+            previous, nearest = nearest, distances(centers).argmin(axis=1)
         return centers
 
     return min((one_try() for _ in range(SEED_TRIES)), key=lambda centers: distances(centers).min(axis=1).sum())

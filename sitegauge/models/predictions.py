@@ -36,7 +36,7 @@ def _lot_features(lots: DataFrame) -> DataFrame:
 
 def train_lead_time(orders: DataFrame, before: datetime = SCORED_FROM) -> SiteModel:
     """Learn lead times on a logarithmic scale, so that a prediction is a typical lead and not a mean."""
-    known = _order_features(orders).where(F.col("created_ts") < time_literal(before)).where("completed_ts >= created_ts")
+    known = _order_features(orders).where(F.col("created_ts") < time_literal(before)).where("lead_days >= 0")
     return SiteModel.fit(known.withColumn("outcome", F.log1p("lead_days")), "gaussian", prior_rows=0.5)
 
 

@@ -7,7 +7,7 @@ fixed however many sites there are. Scoring is a lookup and a formula, without P
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -31,10 +31,10 @@ FEATURE_STEP = 0.125
 MAX_DEVIATION = 2
 
 TERMS = {
-    "site_level": "site_level",
-    "deviation": "coalesce(deviation, 0)",
-    "deviation_squared": "coalesce(deviation * deviation, 0)",
-    "feature_missing": "double(deviation IS NULL)",
+    "site_level": "level",
+    "deviation": "coalesce(offset, 0)",
+    "deviation_squared": "coalesce(offset * offset, 0)",
+    "feature_missing": "double(offset IS NULL)",
     "season_sine": "sin(month_of_year * pi() / 6)",
     "season_cosine": "cos(month_of_year * pi() / 6)",
 }
@@ -54,7 +54,7 @@ class SiteModel:
     overall_feature: float
     intercept: float
     coefficients: dict[str, float]
-    sites: DataFrame
+    sites: Lookup
 
     @classmethod
     def fit(cls, rows: DataFrame, family: str, prior_rows: float) -> "SiteModel":
@@ -73,44 +73,55 @@ class SiteModel:
             F.expr(f"(sum(label * weight) + {prior_rows * mean}D) / (sum(weight) + {prior_rows}D) AS site_mean"),
             F.expr("try_divide(sum(feature * weight), sum(feature_weight)) AS site_feature"),
         )
-        site_means = cls(family, mean, feature, 0.0, {"site_level": 1.0}, checkpoint(sites))
+        site_means = cls(family, mean, feature, 0.0, {"site_level": 1.0}, Lookup(sites, ["site_key"]))
         if not overall["varies"] or overall["row_count"] <= len(TERMS):
             return site_means
+        return site_means._refined(cells)
 
-        terms = site_means._with_site(cells).selectExpr("label", "weight", *[f"{t} AS {n}" for n, t in TERMS.items()])
+    def _refined(self, cells: DataFrame) -> "SiteModel":
+        """This model with coefficients fitted to ``cells``, unless the fit diverges and does worse than it."""
+        # Weighting by the root keeps one huge group of copied rows from deciding every coefficient.
+        terms = self._with_terms(cells).select("label", F.sqrt("weight").alias("weight"), *TERMS)
         design = checkpoint(VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(terms))
-        fitted = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-4).fit(design)
-        if not all(map(math.isfinite, [fitted.intercept, *fitted.coefficients])):
-            return site_means
-        coefficients = dict(zip(TERMS, map(float, fitted.coefficients)))
-        return cls(family, mean, feature, fitted.intercept, coefficients, site_means.sites)
+        regression = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=1e-4, tol=1e-3)
+        fitted = regression.fit(design)
+        coefficients = dict(zip(TERMS, fitted.coefficients.toArray().tolist()))
+        if not all(map(math.isfinite, [fitted.intercept, *coefficients.values()])):
+            return self
+        refined = replace(self, intercept=fitted.intercept, coefficients=coefficients)
+        errors = design.selectExpr(*[f"sum(weight * pow(label - {model._formula()}, 2))" for model in (refined, self)])
+        refined_error, own_error = errors.first()
+        return refined if refined_error < own_error else self
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the expected outcome as ``prediction``. An unseen site counts as an average one."""
-        linear = [f"{self.intercept}D", *[f"{weight}D * {TERMS[name]}" for name, weight in self.coefficients.items()]]
-        prediction = LINKS[self.family][1].format(" + ".join(linear))
-        described = self._with_site(rows.selectExpr("*", _SITE_KEY, "month(month) AS month_of_year"))
-        return described.selectExpr(*rows.columns, f"{prediction} AS prediction")
+        described = self._with_terms(rows.selectExpr("*", _SITE_KEY, "month(month) AS month_of_year"))
+        return described.selectExpr(*rows.columns, f"{self._formula()} AS prediction")
 
     def save(self, folder: str) -> None:
         """Store the model under ``folder``, as a table of sites and a JSON file of coefficients."""
-        write_parquet(self.sites, f"{folder}/sites")
+        write_parquet(self.sites.rows, f"{folder}/sites")
         numbers = {name: value for name, value in vars(self).items() if name != "sites"}
-        write_text(self.sites.sparkSession, f"{folder}/model.json", json.dumps(numbers, indent=2))
+        write_text(self.sites.rows.sparkSession, f"{folder}/model.json", json.dumps(numbers, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SiteModel":
         """A model that :meth:`save` stored."""
-        sites = spark.read.schema(SITES_SCHEMA).parquet(f"{folder}/sites")
+        sites = Lookup(spark.read.schema(SITES_SCHEMA).parquet(f"{folder}/sites"), ["site_key"])
         return cls(**json.loads(read_text(spark, f"{folder}/model.json")), sites=sites)
 
-    def _with_site(self, rows: DataFrame) -> DataFrame:
-        """Add ``site_level`` on the linear scale, and the feature's ``deviation`` from the site's mean."""
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        """Add the :data:`TERMS`, from the site's level on the linear scale and the feature's deviation there."""
         level = LINKS[self.family][0].format(f"coalesce(site_mean, {self.overall_mean}D)")
         deviation = f"feature - coalesce(site_feature, {self.overall_feature}D)"
+        plausible = f"if(abs({deviation}) <= {MAX_DEVIATION}, {deviation}, NULL)"
         return (
-            Lookup(self.sites, ["site_key"])
-            .join(rows, "left")
-            .withColumn("site_level", F.expr(level))
-            .withColumn("deviation", F.expr(f"if(abs({deviation}) <= {MAX_DEVIATION}, {deviation}, NULL)"))
+            self.sites.join(rows, "left")
+            .selectExpr("*", f"{level} AS level", f"{plausible} AS offset")
+            .withColumns({name: F.expr(term) for name, term in TERMS.items()})
         )
+
+    def _formula(self) -> str:
+        """The prediction as a SQL expression over the terms."""
+        linear = [f"{self.intercept}D", *[f"{weight}D * {name}" for name, weight in self.coefficients.items()]]
+        return f"({LINKS[self.family][1].format(' + '.join(linear))})"

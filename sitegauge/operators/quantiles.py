@@ -19,9 +19,6 @@ COARSE_CELLS = 16
 # Cells into which a later pass cuts its range. A range with fewer rows is cut into its single values.
 FINE_CELLS = 8192
 
-# Scales a median absolute deviation to the standard deviation of normally distributed values.
-MAD_TO_DEVIATION = 1.4826
-
 _CELL_SUMMARY = ("min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(weight) AS weight")
 
 

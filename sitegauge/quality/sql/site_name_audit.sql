@@ -18,7 +18,9 @@ WITH used AS (
                 WHEN plain = other THEN 2
                 WHEN list_bool_or([
                     plain[:n] = other[:n]
-                    AND (plain[n + 2:] = other[n + 2:] OR plain[n + 1:] = other[n + 2:] OR plain[n + 2:] = other[n + 1:])
+                    AND (plain[n + 2:] = other[n + 2:]
+                         OR plain[n + 1:] = other[n + 2:]
+                         OR plain[n + 2:] = other[n + 1:])
                     FOR n IN range(length(plain) + 1)
                 ]) THEN 3 END AS grade
     FROM used JOIN known ON length(other) BETWEEN length(plain) - 1 AND length(plain) + 1

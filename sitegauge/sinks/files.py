@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitegauge.storage import observed, rename_files
+from sitegauge.storage import list_names, observed, rename_files
 
 # Exports that people open are cut into files of about this many rows.
 ROWS_PER_FILE = 250_000

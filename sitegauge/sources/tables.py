@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,16 @@ def read_orders_and_lots(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_orders(spark, data_dir), read_lots(spark, data_dir)
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips one dated a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
+
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """A stream of the rows of the Parquet files that land anywhere under ``folder``."""
+    return file_stream_reader(spark).schema(schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

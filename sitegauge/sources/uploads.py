@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitegauge.sinks.files import write_parquet
-from sitegauge.sources.tables import UPLOADS_SCHEMA
+from sitegauge.sources.tables import UPLOADS_SCHEMA, file_stream_reader
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def read_uploads(spark: SparkSession, location: str, streaming: bool = False) ->
 
     ``location`` is a file, a folder or a glob. If it ends in ``.parquet`` it is a table of such rows.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream_reader(spark) if streaming else spark.read
     if location.endswith(".parquet"):
         return reader.schema(UPLOADS_SCHEMA).parquet(location)
     files = reader.format("binaryFile").schema(_FOLDER_SCHEMA).option("recursiveFileLookup", True).load(location)

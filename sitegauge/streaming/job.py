@@ -7,11 +7,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from sitegauge.operators.changes import REPLAY_BATCHES, arrival_batch
 from sitegauge.session import run_together
 from sitegauge.sinks.keyed_table import KeyedTable
+from sitegauge.sources.tables import read_inbox
 from sitegauge.storage import checkpoint, list_names, make_folder, new_folder, rename
 
 
@@ -87,8 +87,3 @@ def replay(job: StreamJob, *feeds: DataFrame, arrived_at: str | None, deliveries
         if due:
             job.start(*streams).awaitTermination()
     return job.result()
-
-
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the rows of the Parquet files that land anywhere under ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)

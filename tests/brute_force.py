@@ -94,5 +94,7 @@ def supplier_rows(data_dir: str) -> list[tuple]:
     """Path, row number, id, name and date of all readable sheet rows, oldest upload first."""
     files = sorted(table_rows(data_dir, "supplier_workbooks"), key=lambda file: (file["modified_at"], file["path"]))
     return [
-        (file["path"], number, *row) for file in files for number, row in enumerate(workbook_file(file["content"]) or [], 2)
+        (file["path"], number, *row)
+        for file in files
+        for number, row in enumerate(workbook_file(file["content"]) or [], 2)
     ]

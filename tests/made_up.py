@@ -81,7 +81,8 @@ def number_cell(address: str, number: object) -> str:
     return f'<c r="{address}"><v>{number}</v></c>'
 
 
-SUPPLIER_HEADER = f'<row r="1">{text_cell("A1", "supplier_id")}{text_cell("B1", "name")}{text_cell("C1", "listed_on")}</row>'
+_TITLES = text_cell("A1", "supplier_id") + text_cell("B1", "name") + text_cell("C1", "listed_on")
+SUPPLIER_HEADER = f'<row r="1">{_TITLES}</row>'
 
 
 def workbook(rows: str, shared: str = "") -> bytes:
@@ -90,8 +91,12 @@ def workbook(rows: str, shared: str = "") -> bytes:
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = "".join(f'<Relationship Id="r{n}" Type="{kinds}/{k}" Target="{t}"/>' for n, (k, t) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        listed = "".join(
+            f'<Relationship Id="r{number}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        )
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{listed}</Relationships>'
 
     ignored = f'{SUPPLIER_HEADER}<row r="2">{number_cell("A2", 666)}{text_cell("B2", "Wrong tab")}</row>'
     parts = {

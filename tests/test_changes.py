@@ -43,7 +43,8 @@ def test_a_refresh_survives_a_stop_and_rewrites_only_what_changed(spark, tmp_pat
     restarted.apply(*batch, batch_no=1)
     restarted.apply(*batch, batch_no=1)
 
-    assert tuples(restarted.current().select("site", "orders_count", "cost_total")) == [("A", 2, 0.08), ("Quiet", 1, 6.0)]
+    figures = restarted.current().select("site", "orders_count", "cost_total")
+    assert tuples(figures) == [("A", 2, 0.08), ("Quiet", 1, 6.0)]
     assert_rows(restarted.kpis.effect_of(1).where("sign = 1").select("site"), [("A",), ("Closing",)])
 
 
@@ -56,7 +57,8 @@ def test_a_backfill_empties_a_vanished_month_and_leaves_other_files_alone(strain
     corrected = orders("2025-09-01", "2025-09-02", "2025-11-30 23:59:59", "2025-11-02", "2025-11-31")
     for _ in range(2):
         table = backfill_months(corrected, ["2025-10", "2025-11"], str(tmp_path))
-        assert_rows(table.select("year_month", "orders_count", "rebuilt"), [("2025-09", 1, False), ("2025-11", 2, True)])
+        figures = table.select("year_month", "orders_count", "rebuilt")
+        assert_rows(figures, [("2025-09", 1, False), ("2025-11", 2, True)])
     assert list(tmp_path.glob("year_month=2025-09/*")) == untouched
 
 

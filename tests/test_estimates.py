@@ -37,7 +37,8 @@ def test_quantiles_are_close_in_rank(setting, orders):
 def test_distinct_orders_are_close(setting, orders):
     found = {row[:2]: row[2:] for row in estimates.distinct_orders_job(*setting).collect()}
     for site, rows in by_site_and_overall(orders.dropna(subset=["order_id", "created_ts"])).items():
-        for period, ids in [*rows.groupby("year_month").order_id, *rows.groupby(rows.year_month.str[:4]).order_id, ("all", rows.order_id)]:
+        months, years = rows.order_id.groupby(rows.year_month), rows.order_id.groupby(rows.year_month.str[:4])
+        for period, ids in [*months, *years, ("all", rows.order_id)]:
             count, estimate = found.pop((site, period))
             assert count == len(ids)
             assert abs(estimate - ids.nunique()) <= max(2, 0.05 * ids.nunique())

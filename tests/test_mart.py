@@ -114,7 +114,8 @@ def test_faulty_side_sources_count_zero_and_are_reported(tables, tmp_path, caplo
 def test_the_mart_reads_only_what_it_needs_and_joins_only_sums(spark, sample_dir):
     plan = physical_plan(kpi_mart_job(spark, sample_dir))
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop"))
-    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("HashAggregate")
+    _, below_join = plan.split("Join")
+    assert below_join.index("HashAggregate") < below_join.index("FileScan")
     assert plan.count("Exchange hashpartitioning") == 2
     assert "ReadSchema: struct<site:string>" in plan
 

@@ -66,7 +66,10 @@ def test_effects_equal_dense_least_squares(setting):
 
 def test_effects_of_sites_that_share_no_month(spark):
     leads = {("A", 1): 3, ("A", 2): 9, ("B", 1): 20, ("B", 2): 4, ("B", 3): 1, ("C", 7): 5, ("C", 8): 25, ("D", 12): 0}
-    rows = [(1, site, f"2024-{month:02}-01", f"2024-{month:02}-{1 + lead:02}", 1.0) for (site, month), lead in leads.items()]
+    rows = [
+        (1, site, str(date(2024, month, 1)), str(date(2024, month, 1 + lead)), 1.0)
+        for (site, month), lead in leads.items()
+    ]
     assert_least_squares(effects.site_month_effects(frame(spark, rows + rows[:1], "work_orders")).toPandas())
 
 
@@ -90,7 +93,8 @@ def test_peer_groups_of_the_sample(spark, sample_dir):
         SELECT site, avg(lead_days) FILTER (lead_days >= 0), median(cost) FILTER (amount > 0),
                avg(defects) FILTER (defects >= 0)
         FROM (FROM typed_orders UNION ALL BY NAME FROM typed_lots) WHERE site IS NOT NULL GROUP BY site
-        HAVING least(count(*) FILTER (lead_days >= 0), count(*) FILTER (amount > 0), count(*) FILTER (defects >= 0)) >= 30
+        HAVING count(*) FILTER (lead_days >= 0) >= 30 AND count(*) FILTER (amount > 0) >= 30
+           AND count(*) FILTER (defects >= 0) >= 30
     """
     assert_rows(sites.drop_columns("peer_group"), run_sql(with_shared_views(stated), sample_dir))
     assert_settled_groups(sites.to_pandas())

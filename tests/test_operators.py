@@ -33,7 +33,8 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch):
 def test_a_salted_lookup_equals_a_plain_join(strained_spark, how):
     keys = "CASE WHEN id < 1500 THEN 7 WHEN id > 2000 THEN id END AS key"
     facts = strained_spark.range(3000).selectExpr(keys, "id div 2 AS value")
-    labels = frame(strained_spark, [(7, "hot"), (7, "again"), (2500, "cold"), (None, "none")], "key bigint, label string")
+    rows = [(7, "hot"), (7, "again"), (2500, "cold"), (None, "none")]
+    labels = frame(strained_spark, rows, "key bigint, label string")
     assert_rows(Lookup(labels, ["key"]).join(facts, how), facts.join(labels, "key", how))
 
 

@@ -7,8 +7,8 @@ from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from sitegauge.definitions import definition
 from sitegauge.plans.dashboards import write_dashboards
 from sitegauge.plans.exports import (
     ExportPaths,
@@ -17,7 +17,6 @@ from sitegauge.plans.exports import (
     publish_exports_job,
     read_exports,
 )
-from sitegauge.definitions import definition
 from sitegauge.sinks import keyed_table
 from sitegauge.sinks.files import in_ordered_files, write_csv
 from sitegauge.sinks.keyed_table import KeyedTable
@@ -31,7 +30,10 @@ ROW_SCHEMA = "site string, year_month string, count bigint, total double, day da
 
 def kpi_like(spark, sites):
     moment = datetime(2026, 3, 29, 2, 30, 59, 999_999)
-    rows = [(site, "NaT", 2**62 + n, 12345678.91 * n, date(2024, 2, 29) if n else None, moment) for n, site in enumerate(sites)]
+    rows = [
+        (site, "NaT", 2**62 + n, 12345678.91 * n, date(2024, 2, 29) if n else None, moment)
+        for n, site in enumerate(sites)
+    ]
     return frame(spark, rows, ROW_SCHEMA)
 
 
@@ -137,7 +139,7 @@ class TestKeyedTable:
 
     def test_a_failed_write_leaves_the_previous_version(self, spark, table):
         before = tuples(table.read())
-        failing = spark.range(4).select(F.col("id").alias("key"), F.expr("if(id < 3, 'x', raise_error('stop')) AS value"))
+        failing = spark.range(4).selectExpr("id AS key", "if(id < 3, 'x', raise_error('stop')) AS value")
         with pytest.raises(PySparkException):
             table.upsert(failing, 1)
         assert not table.has(1) and tuples(table.read()) == before

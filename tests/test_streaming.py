@@ -7,10 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from sitegauge.definitions import definition
 from sitegauge.sinks.keyed_table import KeyedTable
-from sitegauge.sources.tables import SCHEMAS, read_table, read_tables
+from sitegauge.sources.tables import SCHEMAS, read_inbox, read_table, read_tables
 from sitegauge.sources.uploads import read_uploads
 from sitegauge.streaming.alerts import QualityMonitor, StalledLots
-from sitegauge.streaming.job import read_inbox
 from sitegauge.streaming.kpis import KpiStream
 from sitegauge.streaming.orders import ChangeIngest, OpenBacklog, OrderCompletions
 from sitegauge.streaming.staff import StaffHeadcount

@@ -1,6 +1,6 @@
 """Bringing published KPIs up to date after changes, and showing what the changes did to them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,9 +18,9 @@ from sitegauge.operators.changes import (
 )
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.measures import (
-    KPI_TYPES,
     KPIS,
-    TERM_TYPES,
+    LOT_TERMS,
+    ORDER_TERMS,
     TERMS,
     columns_ddl,
     kpi_columns,
@@ -44,30 +44,48 @@ MONTH_CLOSES = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1), date(2026,
 class IncrementalKpis:
     """A KPI table under ``folder`` that follows batches of order and lot changes without being rebuilt.
 
-    A ledger holds the terms that each order and lot contributes. A batch is merged into the ledger; the
-    terms it replaced are then subtracted from their site-months and the new ones added. Both tables record
-    the batches they have taken, so a batch that stopped halfway is finished, not doubled, when it is rerun.
+    Two ledgers hold the terms that each order and each lot contributes. A batch is merged into them; the
+    terms it replaced are then subtracted from their site-months and the new ones added. Every table records
+    the batches it has taken, so a batch that stopped halfway is finished, not doubled, when it is rerun.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        entry = f"is_order boolean, id bigint, site string, month date, {columns_ddl(TERM_TYPES)}"
-        sums = columns_ddl(TERM_TYPES | dict.fromkeys(CENT_PARTS, "double") | KPI_TYPES)
-        site_month = f"site string, year_month string, month date, {sums}"
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", f"{entry}, {CHANGE_MARK}", ["is_order", "id"])
+        def ledger(name: str, key: str, terms: Iterable[str]) -> KeyedTable:
+            entry = f"{key} bigint, site string, month date, {columns_ddl(terms)}, {CHANGE_MARK}"
+            return KeyedTable(spark, f"{folder}/{name}", entry, [key])
+
+        self.spark = spark
+        self.orders = ledger("orders", "order_id", ORDER_TERMS)
+        self.lots = ledger("lots", "prod_id", LOT_TERMS)
+        site_month = f"site string, year_month string, month date, {columns_ddl([*KPIS, *TERMS, *CENT_PARTS])}"
         self.kpis = KeyedTable(spark, f"{folder}/kpis", site_month, MART_KEY)
 
     def load(self, orders: DataFrame, lots: DataFrame) -> None:
         """Build the table from the extracts, unless it has been built."""
-        self.ledger.replace(_ledger_entries(orders, lots).where("site IS NOT NULL"), version=0)
-        self.kpis.upsert(self._corrected(self.ledger.read().withColumn("sign", F.lit(1))), version=0)
+
+        def fill(ledger: KeyedTable, terms: DataFrame) -> DataFrame:
+            ledger.replace(terms.where("site IS NOT NULL"), version=0)
+            return ledger.read().withColumn("sign", F.lit(1))
+
+        self._book(fill, order_terms(orders), lot_terms(lots), version=0)
 
     def apply(self, order_changes: DataFrame, lot_changes: DataFrame, batch_no: int) -> None:
         """Take in batch ``batch_no``, counted from 1, and rewrite the site-months that it affects."""
-        if self.kpis.has(batch_no):
-            return
-        entries = _ledger_entries(order_changes, lot_changes, keep=["op", *CHANGE_ORDER])
-        self.ledger.upsert_latest(entries, CHANGE_ORDER, batch_no)
-        self.kpis.upsert(self._corrected(self.ledger.effect_of(batch_no)), batch_no)
+
+        def merge(ledger: KeyedTable, terms: DataFrame) -> DataFrame:
+            ledger.upsert_latest(terms, CHANGE_ORDER, batch_no)
+            return ledger.effect_of(batch_no)
+
+        mark = ["op", *CHANGE_ORDER]
+        self._book(merge, order_terms(order_changes, keep=mark), lot_terms(lot_changes, keep=mark), batch_no)
+
+    def _book(
+        self, enter: Callable[[KeyedTable, DataFrame], DataFrame], orders: DataFrame, lots: DataFrame, version: int
+    ) -> None:
+        """Have ``enter`` put the terms into both ledgers, and carry the signed entries it returns to the KPIs."""
+        if not self.kpis.has(version):
+            entries = run_together(self.spark, partial(enter, self.orders, orders), partial(enter, self.lots, lots))
+            self.kpis.upsert(self._corrected(DataFrame.unionByName(*entries, allowMissingColumns=True)), version)
 
     def _corrected(self, entries: DataFrame) -> DataFrame:
         """The site-months of ``entries`` after adding or, by their ``sign``, subtracting them."""
@@ -91,12 +109,6 @@ class IncrementalKpis:
         return self.kpis.read().where("order_rows + lot_rows > 0").select(*MART_KEY, *KPIS)
 
 
-def _ledger_entries(orders: DataFrame, lots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    order_entries = order_terms(orders, keep=["true AS is_order", "order_id AS id", *keep])
-    lot_entries = lot_terms(lots, keep=["false AS is_order", "prod_id AS id", *keep])
-    return order_entries.unionByName(lot_entries, allowMissingColumns=True)
-
-
 def publish_order_kpis(orders: DataFrame, path: str) -> DataFrame:
     """Store the monthly order KPIs in one folder per month, so that single months can be rebuilt."""
     return stored(order_kpis(orders).withColumn("rebuilt", F.lit(False)), path, partition_by=["year_month"])

@@ -13,7 +13,7 @@ from sitegauge.operators.ordered import fold_around, greatest, in_blocks, smalle
 from sitegauge.sinks.files import stored
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import ORDERS_SCHEMA, read_orders, read_table, read_tables
-from sitegauge.storage import checkpoint, new_folder, observed
+from sitegauge.storage import materialize, new_folder, observed
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def order_history(changes: DataFrame) -> DataFrame:
     blocks = in_blocks(distinct, keys, CHANGE_ORDER)
     state = F.when(F.expr(NOT_DELETED), F.struct(*ORDER_VALUES)).alias("state")
     compared = fold_around(blocks, keys, CHANGE_ORDER, before={"previous": greatest(F.struct(*CHANGE_ORDER, state))})
-    turning_points = checkpoint(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
+    turning_points = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
     versions = fold_around(
         turning_points,
         keys,

@@ -11,9 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uniform(seed: int, purpose: str, *identity: Column | str) -> Column:
-    """A draw from [0, 1). Draws with different ``purpose`` are independent."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity), 11) / float(2**53)
+def uniform(seed: int, purpose: str, *identity: str) -> Column:
+    """A draw from [0, 1) for the values of the ``identity`` columns. Different purposes draw independently."""
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(F.lit(f"{seed}:{purpose}"), *map(F.isnull, identity), *identity)
+    return F.shiftrightunsigned(digest, 11) / float(2**53)
 
 
 def whole_number(draw: Column, lowest: int, highest: int) -> Column:

@@ -6,14 +6,14 @@ no more than a small one. Sums can be summed again to a coarser grain, or correc
 Division and rounding come last, in :func:`kpi_columns`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import month_label
-from sitegauge.functions.numbers import from_cents, ratio_or_zero, round_half_even
+from sitegauge.functions.numbers import CENT_PARTS, from_cents, ratio_or_zero, round_half_even
 from sitegauge.operators.facts import having_site, lot_facts, order_facts
 
 ORDER_TERMS = {
@@ -44,25 +44,24 @@ ORDER_KPIS = ("orders_count", "completed_count", "avg_lead_days", "cost_total",
 LOT_KPIS = ("avg_percent_complete", "defects_total", "production_count")
 KPIS = ("orders_count", "completed_count", "avg_lead_days", "cost_total", *LOT_KPIS, "completion_rate")
 
-TERM_TYPES = {name: "double" if name in ("cost_cents", "percent_sum") else "bigint" for name in TERMS}
-KPI_TYPES = {name: "bigint" if name in TERMS else "double" for name in KPIS}
+_FRACTIONAL = {"cost_cents", "cost_total", "percent_sum", *CENT_PARTS, *QUOTIENTS}
 
 
-def columns_ddl(types: Mapping[str, str]) -> str:
-    """Column names and types as part of a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+def columns_ddl(names: Iterable[str]) -> str:
+    """The named terms and KPIs with their types, each once, as part of a schema string."""
+    return ", ".join(f"{name} {'double' if name in _FRACTIONAL else 'bigint'}" for name in dict.fromkeys(names))
 
 
 def order_terms(orders: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of terms per order, with ``site``, ``start_ts``, ``month`` and the columns in ``keep``."""
+    """One row of terms per order, with its id, ``site``, ``start_ts``, ``month`` and the columns in ``keep``."""
     terms = [f"{term} AS {name}" for name, term in ORDER_TERMS.items()]
-    return order_facts(orders, strict).selectExpr(*keep, "site", "created_ts AS start_ts", "month", *terms)
+    return order_facts(orders, strict).selectExpr(*keep, "order_id", "site", "created_ts AS start_ts", "month", *terms)
 
 
 def lot_terms(lots: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of terms per lot, with ``site``, ``start_ts``, ``month`` and the columns in ``keep``."""
+    """One row of terms per lot, with its id, ``site``, ``start_ts``, ``month`` and the columns in ``keep``."""
     terms = [f"{term} AS {name}" for name, term in LOT_TERMS.items()]
-    return lot_facts(lots, strict).selectExpr(*keep, "site", "start_ts", "month", *terms)
+    return lot_facts(lots, strict).selectExpr(*keep, "prod_id", "site", "start_ts", "month", *terms)
 
 
 def kpi_terms(orders: DataFrame, lots: DataFrame, strict: bool = False) -> DataFrame:

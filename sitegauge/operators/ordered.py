@@ -8,10 +8,10 @@ crosses from one block of a key to the next.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sitegauge.storage import checkpoint
+from sitegauge.storage import materialize
 
 BLOCK = "_block"
 
@@ -42,9 +42,9 @@ def greatest(value: Column | str) -> Fold:
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number consecutive, evenly filled ranges of ``keys`` and ``order``.
 
-    The checkpoint fixes the sampled range bounds, so every reader and every retry sees the same blocks.
+    Storing the rows fixes the sampled range bounds, so every reader and every retry sees the same blocks.
     """
-    return checkpoint(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def fold_around(
@@ -62,7 +62,7 @@ def fold_around(
     folds = {name: (fold, F.asc) for name, fold in (before or {}).items()}
     folds |= {name: (fold, F.desc) for name, fold in (after or {}).items()}
 
-    def passed(partition: Sequence[str], columns: Sequence[str], direction: Callable[[str], Column]):
+    def passed(partition: Sequence[str], columns: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -13,30 +13,27 @@ from pyspark.sql import functions as F
 from sitegauge.functions.numbers import signed_log
 from sitegauge.operators.lookup import Lookup
 
-# Cells of the first histogram per factor of e in the values.
-COARSE_CELLS = 16
-
 # Cells into which a later pass cuts its range. A range with fewer rows is cut into its single values.
 FINE_CELLS = 8192
 
-_CELL_SUMMARY = ("min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(weight) AS weight")
+_CELL_SUMMARY = ("min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(row_weight) AS weight")
 
 
 def values_reaching(
-    rows: DataFrame, keys: Sequence[str], value: str, goals: Mapping[str, str], weight: str = "1L"
+    rows: DataFrame, keys: Sequence[str], value: str, goals: Mapping[str, str], weight: str = "1L", detail: int = 16
 ) -> DataFrame:
     """Per key and goal, the smallest value at which the weight added up from below reaches the goal.
 
     ``value`` and ``weight`` are SQL expressions over ``rows``; values must be finite, weights positive and
     keys not null. Each goal is a SQL expression over ``total``, the key's whole weight. The result has the
-    keys, ``goal_name``, ``goal``, ``total``, ``value`` and ``below``, the weight of all smaller values. A
-    goal of 0 or less gives no row.
+    keys, ``goal_name``, ``goal``, ``total``, ``value``, its ``weight`` and ``below``, the weight of all
+    smaller values. A goal of 0 or less gives no row. The first histogram has ``detail`` cells per factor of e.
     """
-    values = rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS weight")
+    values = rows.selectExpr(*keys, f"double({value}) AS value", f"{weight} AS row_weight")
     summary = [F.expr(aggregate) for aggregate in _CELL_SUMMARY]
     named_goals = ", ".join(f"'{name}', double({goal})" for name, goal in goals.items())
     cells = (
-        values.groupBy(*keys, F.floor(signed_log(F.col("value")) * COARSE_CELLS).alias("cell"))
+        values.groupBy(*keys, F.floor(signed_log(F.col("value")) * detail).alias("cell"))
         .agg(*summary)
         .withColumn("total", F.sum("weight").over(Window.partitionBy(*keys)))
         .selectExpr("*", "0 AS below", f"explode(map({named_goals})) AS (goal_name, goal)")
@@ -47,7 +44,7 @@ def values_reaching(
     while True:
         ranges = Lookup(_cells_at_goal(cells, keys), keys, undecided=F.expr("count_if(low < high)"))
         if not ranges.measured["undecided"]:
-            return ranges.rows.selectExpr(*keys, "goal_name", "goal", "total", "low AS value", "below")
+            return ranges.rows.selectExpr(*keys, "goal_name", "goal", "total", "low AS value", "weight", "below")
         cells = (
             ranges.join(values)
             .where("value BETWEEN low AND high")
@@ -64,7 +61,7 @@ def _cells_at_goal(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         cells.withColumn("below", F.col("below") + F.zeroifnull(passed))
         .withColumn("next_below", F.lead("below").over(rising))
         .where("below < goal AND (next_below IS NULL OR next_below >= goal)")
-        .select(*keys, "goal_name", "goal", "total", "below", "low", "high", "size")
+        .select(*keys, "goal_name", "goal", "total", "below", "low", "high", "size", "weight")
     )
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.functions.draws import uniform
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.quantiles import values_reaching
-from sitegauge.storage import checkpoint_measured
+from sitegauge.storage import materialize, observed
 
 # A row with more copies than this is numbered by several tasks.
 COPIES_PER_TASK = 10_000
@@ -17,9 +17,10 @@ COPIES_PER_TASK = 10_000
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """``rows`` with ``copy_no``, which tells identical rows apart whatever their order or partitioning."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted, measured = checkpoint_measured(counted, most=F.max("_copies"))
+    counted, observation = observed(counted, most=F.max("_copies"))
+    counted = materialize(counted)
     runs = counted.selectExpr("*", "1L AS _first")
-    if (measured["most"] or 0) > COPIES_PER_TASK:
+    if (observation.get["most"] or 0) > COPIES_PER_TASK:
         further = counted.where(f"_copies > {COPIES_PER_TASK}").selectExpr(
             "*", f"explode(sequence({COPIES_PER_TASK + 1}L, _copies, {COPIES_PER_TASK})) AS _first"
         )
@@ -39,21 +40,25 @@ def mark_sample(
     size as ``sample_size``. Each row draws a number from its identity, and the lowest draws win. The
     cut-off comes from histograms, so the rows are never sorted.
     """
-    keys = [*strata, "_all"]
-    drawn = rows.withColumns({"_all": F.lit(0), "_draw": uniform(seed, "sample", _identity_of(identity))})
-    cuts = values_reaching(drawn, keys, "_draw", {"cut": size}).selectExpr(
-        *keys, "value AS _cut", "goal - below AS _places", "total AS stratum_rows", "bigint(goal) AS sample_size"
+    # Without strata the key is the draw's whole part, always 0. A literal would not make a hash join.
+    keys = list(strata) or ["_all"]
+    drawn = rows.withColumn("_draw", uniform(seed, "sample", *identity)).withColumn("_all", F.floor("_draw"))
+    cuts = values_reaching(drawn, keys, "_draw", {"cut": size}, detail=64 if strata else 2_048).selectExpr(
+        *keys,
+        "value AS _cut",
+        "weight AS _tied",
+        "goal - below AS _places",
+        "total AS stratum_rows",
+        "bigint(goal) AS sample_size",
     )
-    drawn = Lookup(cuts, keys).join(drawn, "left")
-    decided = drawn.where("NOT _draw <=> _cut").withColumn("sampled", F.expr("(_draw < _cut) IS TRUE"))
-    tie_place = F.row_number().over(Window.partitionBy(*strata, "_draw").orderBy(*identity))
-    tied = drawn.where("_draw = _cut").withColumn("sampled", tie_place <= F.col("_places"))
-    return decided.unionByName(tied).select(*rows.columns, "sampled", "stratum_rows", "sample_size")
-
-
-def _identity_of(columns: Sequence[str]) -> Column:
-    """Several columns as JSON, which keeps nulls in their place; hashing the bare columns skips them."""
-    return F.col(columns[0]) if len(columns) == 1 else F.to_json(F.struct(*columns))
+    cuts = Lookup(cuts, keys, contested=F.expr("count_if(_tied > _places)"))
+    marked = cuts.join(drawn, "left").withColumn("sampled", F.expr("(_draw <= _cut) IS TRUE"))
+    if cuts.measured["contested"]:
+        # Very rarely, more rows draw the cut-off itself than there are places left for them.
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*identity))
+        tied = marked.where("_draw = _cut").withColumn("sampled", place <= F.col("_places"))
+        marked = marked.where("NOT _draw <=> _cut").unionByName(tied)
+    return marked.select(*rows.columns, "sampled", "stratum_rows", "sample_size")
 
 
 def exact_sample(rows: DataFrame, size: str, seed: int, strata: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitegauge.functions.names import file_stem
 from sitegauge.plans.mart import monthly_kpis
 from sitegauge.plans.series import chart_points
-from sitegauge.sinks.files import spread_by, write_text_files
+from sitegauge.sinks.files import spread_by, write_file_per_row
 from sitegauge.sources.tables import read_orders_and_lots
 from sitegauge.storage import checkpoint, new_folder
 
@@ -85,7 +85,7 @@ def site_pages(kpis: DataFrame) -> DataFrame:
 def write_dashboards(kpis: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with the sites' pages, and return which file shows which site."""
     pages = checkpoint(site_pages(spread_by(kpis, "site")))
-    write_text_files(pages.select("name", "content"), path, "html")
+    write_file_per_row(pages.select("name", "content"), path, "html")
     return pages.selectExpr("site", "concat(name, '.html') AS file_name", "month_count")
 
 

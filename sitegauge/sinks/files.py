@@ -1,6 +1,5 @@
 """Parquet, CSV and named-file exports. All go through Spark's writers and replace the previous export."""
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sitegauge.storage import list_names, observed, rename_files
 
-# Exports that people open are cut into files of about this many rows.
+# Exports that people open are cut into files of at most this many rows.
 ROWS_PER_FILE = 250_000
 
 # Quotes are doubled, spaces are kept and times keep their microseconds.
@@ -52,25 +51,16 @@ def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def in_ordered_files(
-    rows: DataFrame, order: Sequence[str], row_count: int, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Partition ``row_count`` rows so that their files, taken by name, are in ``order``; one file if they fit."""
-    ascending = [F.asc_nulls_last(name) for name in order]
-    files = max(1, math.ceil(row_count / rows_per_file))
-    return rows.repartitionByRange(files, *ascending).sortWithinPartitions(*ascending)
-
-
 def _without_exponent(name: str) -> Column:
     """A double as text. Spark writes 12345678.9 as 1.23456789E7, which some reporting tools misread."""
     plain = rf"regexp_replace(string(cast(`{name}` AS decimal(38, 12))), r'(\.\d+?)0+$', '$1')"
     return F.expr(f"if(abs(`{name}`) BETWEEN 1e7 AND 1e25, {plain}, string(`{name}`))")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV export at ``path``: a folder with one file per partition, each with a header."""
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the CSV export at ``path``: a folder of files with headers that, taken by name, keep the row order."""
     numbers = {name: _without_exponent(name) for name, kind in rows.dtypes if kind == "double"}
-    replacing(rows.withColumns(numbers), path).options(**CSV_DIALECT).csv(path)
+    replacing(rows.withColumns(numbers), path).options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -87,19 +77,22 @@ def spread_by(rows: DataFrame, name: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
 
 
-def write_text_files(contents: DataFrame, path: str, extension: str) -> None:
-    """Replace the folder ``path`` with files made from the ``content`` of each row, plus a line feed.
+def write_file_per_row(contents: DataFrame, path: str, extension: str) -> None:
+    """Replace the folder ``path`` with one file per row, holding its ``content`` and a final line feed.
 
-    With a ``name`` column, each row becomes ``name=<name>/<name>.<extension>``. Without one, each
-    partition becomes ``part-<number>.<extension>``. Spark's text writer does the writing, so retried tasks
-    leave nothing behind on any file system; afterwards its files only get their final names.
+    With a ``name`` column a file is ``name=<name>/<name>.<extension>``; without one the files are numbered in
+    row order. Spark's text writer does the writing, so lost and retried tasks leave nothing behind on any
+    file system. Afterwards its files only get their final names.
     """
     named = "name" in contents.columns
     writer = replacing(contents.withColumn("content", F.col("content").cast("string")), path)
-    (writer.partitionBy("name") if named else writer).text(path, compression="none", lineSep="\n")
+    writer = writer.partitionBy("name") if named else writer.option("maxRecordsPerFile", 1)
+    writer.text(path, compression="none", lineSep="\n")
 
     def final_name(folder_name: str, part_name: str) -> str:
-        stem = folder_name.removeprefix("name=") if named else "-".join(part_name.split("-")[:2])
-        return f"{stem}.{extension}"
+        if named:
+            return f"{folder_name.removeprefix('name=')}.{extension}"
+        task, number = re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", part_name).groups()
+        return f"part-{task}-{number:0>5}.{extension}"
 
     rename_files(contents.sparkSession, path, final_name)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +69,12 @@ class KeyedTable:
         """
         if self.has(version):
             return
-        position = F.struct(*order)
-        stored = self.read().where(F.col(order[0]).isNotNull()).select(*self.keys, position.alias("_stored"))
         latest = last_row(rows.select(*self.schema.names).dropna(subset=self.keys), self.keys, order)
-        newer = F.col("_stored").isNull() | (position > F.col("_stored"))
-        self.upsert(latest.join(stored, self.keys, "left").where(newer), version)
+        # Replaced rows need not be sorted out first: what replaced them is later still.
+        stored = self._scan(list(chain(*self._live()))).where(F.col(order[0]).isNotNull())
+        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
+        new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
+        self.upsert(latest.alias("new").join(stored.alias("old"), [*same_key, old >= new], "left_anti"), version)
 
     def compact(self) -> None:
         """Merge the batches since the last full copy into a new one."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.names import file_stem
-from sitegauge.sinks.files import spread_by, write_text_files
+from sitegauge.sinks.files import ROWS_PER_FILE, spread_by, write_file_per_row
 
 # Limits and conventions of the XLSX format: rows per sheet, and day 0 of its date serials.
 SHEET_ROWS = 1_048_576
@@ -113,17 +113,19 @@ def _packed(named_rows: DataFrame) -> DataFrame:
     return named_rows.mapInArrow(pack, "name string, content binary")
 
 
-def write_workbooks(rows: DataFrame, path: str) -> None:
-    """Replace the Excel export at ``path``: a folder with one workbook per partition, in row order."""
+def write_workbooks(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the Excel export at ``path``: a folder of workbooks that, taken by name, keep the row order."""
     if rows.isEmpty():
         header_only = F.lit(workbook_bytes(rows.columns, [])[:-1])
         books = rows.sparkSession.range(1, numPartitions=1).select(header_only.alias("content"))
     else:
-        books = _packed(rows.select(F.lit("").alias("_workbook"), "*")).drop("name")
-    write_text_files(books, path, "xlsx")
+        # The low 33 bits of this id count the rows of a partition.
+        number = F.expr(f"string((monotonically_increasing_id() & {2**33 - 1}) div {rows_per_file}) AS _workbook")
+        books = _packed(rows.select(number, "*")).drop("name")
+    write_file_per_row(books, path, "xlsx")
 
 
 def write_workbook_per_key(rows: DataFrame, key: str, order: Sequence[str], path: str) -> None:
-    """Replace the folder ``path`` with one workbook per non-null value of the text column ``key``."""
-    named = rows.select(file_stem(F.col(key)).alias("_workbook"), "*")
-    write_text_files(_packed(spread_by(named, "_workbook").sortWithinPartitions("_workbook", *order)), path, "xlsx")
+    """Replace the folder ``path`` with one workbook per value of the text column ``key``, which has no nulls."""
+    named = spread_by(rows.select(file_stem(F.col(key)).alias("_workbook"), "*"), "_workbook")
+    write_file_per_row(_packed(named.sortWithinPartitions("_workbook", *order)), path, "xlsx")

@@ -72,7 +72,15 @@ def decode_uploads(files: DataFrame, decode: Decoder, cell_type: str) -> DataFra
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return files.select("path", "modified_at", "content").mapInArrow(decode_batches, schema)
+    return _over_all_cores(files.select("path", "modified_at", "content")).mapInArrow(decode_batches, schema)
+
+
+def _over_all_cores(files: DataFrame) -> DataFrame:
+    """Decoding costs far more than reading, so files are dealt out anew if their scan has too few tasks."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or 2 * files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, "path")
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:

@@ -37,6 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: better for many rows that are read more than once or in part."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows also compute ``row_count`` and the given aggregates."""
     observation = Observation()

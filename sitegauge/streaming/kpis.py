@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitegauge.operators.measures import KPI_TYPES, columns_ddl
+from sitegauge.operators.measures import KPIS, columns_ddl
 from sitegauge.plans.mart import MART_KEY, monthly_kpis, with_side_counts
 from sitegauge.sources.tables import read_orders_and_lots, read_tables
 from sitegauge.storage import new_folder
@@ -19,7 +19,7 @@ class KpiStream(StreamJob):
         self.staff = staff
         self.suppliers = suppliers
         counts = "employee_count bigint, supplier_count bigint"
-        self.kpis = self.table("kpis", f"site string, year_month string, {columns_ddl(KPI_TYPES)}, {counts}", MART_KEY)
+        self.kpis = self.table("kpis", f"site string, year_month string, {columns_ddl(KPIS)}, {counts}", MART_KEY)
 
     def transform(self, orders: DataFrame, lots: DataFrame) -> DataFrame:
         return monthly_kpis(orders, lots)

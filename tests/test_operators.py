@@ -102,7 +102,7 @@ def test_a_sample_is_exact_repeatable_and_fair_to_copies(spark, monkeypatch):
 
 
 def test_a_sample_stays_exact_when_draws_tie(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "uniform", lambda seed, purpose, identity: F.floor(identity / 10) / 10)
+    monkeypatch.setattr(sampling, "uniform", lambda seed, purpose, identity: F.floor(F.col(identity) / 10) / 10)
     marked = sampling.mark_sample(spark.range(100), ["id"], "37", seed=1)
     assert_rows(marked.groupBy("sampled").count(), [(True, 37), (False, 63)])
 

@@ -1,6 +1,7 @@
 """Exports and keyed tables: exact round trips, replacement, and what a failure leaves behind."""
 
 import csv
+import io
 import zipfile
 from datetime import date, datetime
 from xml.etree import ElementTree
@@ -18,7 +19,7 @@ from sitegauge.plans.exports import (
     read_exports,
 )
 from sitegauge.sinks import keyed_table
-from sitegauge.sinks.files import in_ordered_files, write_csv
+from sitegauge.sinks.files import write_csv
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sinks.workbooks import write_workbook_per_key, write_workbooks
 from sitegauge.sources.workbooks import split_workbook
@@ -45,6 +46,12 @@ def test_every_format_gives_back_exactly_what_was_published(strained_spark, tmp_
     for export in read_exports(strained_spark, paths, rows.schema).values():
         assert tuples(export) == tuples(rows)
 
+    sites = sorted(row.site for row in rows.collect())
+    texts = [path.read_bytes().decode() for path in sorted(tmp_path.glob("*.csv/*.csv"))]
+    sheets = [split_workbook(path.read_bytes())[2] for path in sorted(tmp_path.glob("*.xlsx/*.xlsx"))]
+    assert [row["site"] for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))] == sites
+    assert [row[0][0] if row[0] else "" for sheet in sheets for row in sheet] == sites
+
 
 def test_the_published_kpis_agree_in_all_formats(spark, awkward_dir):
     exports = publish_exports_job(spark, awkward_dir).toArrow()
@@ -56,9 +63,9 @@ def test_the_published_kpis_agree_in_all_formats(spark, awkward_dir):
 
 def test_large_exports_are_cut_into_files_that_keep_the_order(spark, tmp_path):
     sites = [f"site {n:02}" for n in range(30)]
-    ordered = in_ordered_files(kpi_like(spark, sites[::-1]), ["site"], row_count=30, rows_per_file=10)
-    write_csv(ordered, str(tmp_path / "csv"))
-    write_workbooks(ordered, str(tmp_path / "xlsx"))
+    ordered = kpi_like(spark, sites[::-1]).orderBy("site")
+    write_csv(ordered, str(tmp_path / "csv"), rows_per_file=10)
+    write_workbooks(ordered, str(tmp_path / "xlsx"), rows_per_file=10)
 
     texts = [path.read_text() for path in sorted(tmp_path.glob("csv/*.csv"))]
     sheets = [split_workbook(path.read_bytes()) for path in sorted(tmp_path.glob("xlsx/*.xlsx"))]

@@ -1,5 +1,6 @@
 """Site-months whose KPIs are unusual taken together, and the measures and rows that make them so."""
 
+from datetime import datetime
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.measures import with_month_label
 from sitegauge.operators.ordered import first_rows
 from sitegauge.operators.quantiles import exact_median, values_reaching
-from sitegauge.sources.tables import read_orders_and_lots
+from sitegauge.sources.tables import EXTRACTED_AT, read_orders_and_lots
 from sitegauge.storage import checkpoint
 
 # The measures and what one row contributes to each. All are monthly means, except that volume is a count.
@@ -27,6 +28,10 @@ LOT_MEASURES = {"defects_per_lot": "defects", "avg_percent_complete": "percent_c
 MIN_ROWS = 10
 MIN_MONTHS = 6
 
+# Completion and lead time of a month are final only this many of the site's usual lead times after its end.
+SETTLING_MEASURES = ("avg_lead_days", "completion_rate")
+SETTLING_LEADS = 2.5
+
 _CELL = ["site", "month", "measure"]
 
 
@@ -42,14 +47,16 @@ def _observations(orders: DataFrame, lots: DataFrame) -> DataFrame:
     return rows.union(stacked(lot_facts(lots), "prod_id", LOT_MEASURES)).where("row_value IS NOT NULL")
 
 
-def measure_deviations(observations: DataFrame) -> DataFrame:
+def measure_deviations(observations: DataFrame, as_of: datetime) -> DataFrame:
     """Per site, month and measure: the ``actual`` and ``expected`` value, and their robust ``deviation``.
 
     On a logarithmic scale, the expected value is the site's median month plus the median shift of all sites
-    in that month, which covers season as well as months too young to be complete. Residuals are weighted by
-    the root of their number of rows, so that small sites are not flagged for chance alone.
+    in that month, which is its season. Residuals are weighted by the root of their number of rows, so that
+    small sites are not flagged for chance alone.
     """
     site = Window.partitionBy("site", "measure")
+    usual_lead = "max(if(measure = 'avg_lead_days', sinh(site_level), 0)) OVER (PARTITION BY site)"
+    is_settled = f"datediff(DATE '{as_of.date()}', last_day(month)) >= {SETTLING_LEADS} * {usual_lead}"
     cells = checkpoint(
         observations.groupBy(*_CELL)
         .agg(F.count("*").alias("rows"), F.avg("row_value").alias("mean"))
@@ -58,7 +65,8 @@ def measure_deviations(observations: DataFrame) -> DataFrame:
         .withColumn("level", F.asinh("actual"))
         .withColumns({"site_level": F.median("level").over(site), "months": F.count("*").over(site)})
         .withColumn("rows", F.expr(f"if(measure = '{VOLUME}', sinh(site_level), rows)"))
-        .where(f"months >= {MIN_MONTHS} AND rows >= {MIN_ROWS}")
+        .withColumn("is_settled", F.expr(is_settled) | ~F.col("measure").isin(*SETTLING_MEASURES))
+        .where(f"is_settled AND months >= {MIN_MONTHS} AND rows >= {MIN_ROWS}")
     )
     # A site alone in a month would be compared with itself.
     shifts = exact_median(cells, ["month", "measure"], "level - site_level", "shift").where("value_count >= 3")
@@ -76,7 +84,9 @@ def measure_deviations(observations: DataFrame) -> DataFrame:
     )
 
 
-def explain_anomalies(orders: DataFrame, lots: DataFrame, min_score: float = 4, examples: int = 3) -> DataFrame:
+def explain_anomalies(
+    orders: DataFrame, lots: DataFrame, min_score: float = 4, examples: int = 3, as_of: datetime = EXTRACTED_AT
+) -> DataFrame:
     """The unusual site-months, with one row per measure behind them and example order or lot.
 
     ``anomaly_score`` turns the sum of a month's squared deviations into standard normal units, so months
@@ -89,7 +99,7 @@ def explain_anomalies(orders: DataFrame, lots: DataFrame, min_score: float = 4,
     # The Wilson-Hilferty transformation of a chi-square variable.
     score = "(cbrt(squares / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
     causes = Lookup(
-        measure_deviations(observations)
+        measure_deviations(observations, as_of)
         .selectExpr("*", f"sum(deviation * deviation) {month} AS squares", f"count(*) {month} AS measures")
         .where(f"{score} >= {min_score}")
         .where(f"deviation * deviation >= squares / measures OR abs(deviation) >= {min_score}")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sitegauge.storage import checkpoint, checkpoint_measured
 
@@ -66,11 +67,21 @@ class Lookup:
 
 
 def _byte_count(rows: DataFrame) -> Column:
-    """An aggregate for the memory that flat ``rows`` need in a hash table."""
-    fixed = 8 * len(rows.columns) + 24
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lists = [f"8 * coalesce(array_size(`{name}`), 0)" for name, kind in rows.dtypes if kind.startswith("array")]
-    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *texts, *lists])}), 0)")
+    """An aggregate for the memory that ``rows`` need in a hash table."""
+    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]
+    return F.expr(f"coalesce(sum({' + '.join(['24L', *sizes])}), 0)")
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *[_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(reduce({value}, 24L, (sum, item) -> sum + {_value_bytes('item', kind.elementType)}), 8)"
+    if isinstance(kind, MapType):
+        raise TypeError(f"The size of map column {value} cannot be measured")
+    return "8"
 
 
 def _salt_counts(facts: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,9 +27,10 @@ ORDER_TERMS = {
 LOT_TERMS = {
     "lot_rows": "1L",
     "production_count": "bigint(prod_id IS NOT NULL)",
-    "percent_sum": "double(percent_complete)",
-    "percent_count": "bigint(percent_complete IS NOT NULL)",
-    "defects_total": "defects",
+    # Some sources store these whole numbers as floating point, with NaN for a missing one.
+    "percent_sum": "nanvl(double(percent_complete), NULL)",
+    "percent_count": "bigint(nanvl(double(percent_complete), NULL) IS NOT NULL)",
+    "defects_total": "try_cast(defects AS bigint)",
 }
 TERMS = (*ORDER_TERMS, *LOT_TERMS)
 

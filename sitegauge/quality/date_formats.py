@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sitegauge.functions.dates import is_malformed
 from sitegauge.operators.lookup import Lookup
 from sitegauge.quality.profiles import DATE_COLUMNS, read_dated_tables
-from sitegauge.storage import checkpoint
+from sitegauge.sinks.files import stored
+from sitegauge.sources.tables import read_orders
+from sitegauge.storage import checkpoint, new_folder
 
 # The day formats that are tried: a pattern with three groups, and these groups as year-month-day.
 DAY_FORMATS = {
@@ -32,7 +34,9 @@ DAY_FORMATS = {
 TIME_OF_DAY = r"((?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
 
 _COLUMN = ["table_name", "column_name"]
-_SITE = [*_COLUMN, "has_site", "site"]
+
+# The site is joined on as a struct, so that rows without one are a group like any other.
+_SITE = [*_COLUMN, "_site"]
 
 
 def _readings(text: Column) -> Column:
@@ -51,7 +55,7 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     A text that fits a single format, such as ``31.01.2025``, is read in it and counts as a vote for it. One
     that fits several, such as ``03.04.2025``, follows the votes of its site, then those of its column.
     ``decided_by`` is accordingly ``text``, ``site`` or ``column``; with ``ambiguous`` and ``not_a_date``
-    nothing is recovered. Join the result back on column, site and ``date_text`` to repair a table.
+    nothing is recovered.
     """
     columns = [
         table.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "site", f"{column} AS date_text")
@@ -61,7 +65,7 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     texts = checkpoint(
         reduce(DataFrame.union, columns)
         .where(is_malformed(F.col("date_text")))
-        .withColumns({"has_site": F.expr("site IS NOT NULL"), "site": F.expr("coalesce(site, '')")})
+        .withColumn("_site", F.struct("site"))
         .groupBy(*_SITE, "date_text")
         .agg(F.count("*").alias("row_count"))
         .withColumn("readings", _readings(F.col("date_text")))
@@ -89,7 +93,7 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("decided_by", F.expr(decided_by))
         .selectExpr(
             *_COLUMN,
-            "if(has_site, site, NULL) AS site",
+            "_site.site",
             "date_text",
             "row_count",
             "if(decided_by <> 'ambiguous', format, NULL) AS inferred_format",
@@ -99,6 +103,31 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def repair_dates(table_name: str, rows: DataFrame, recovered: DataFrame) -> DataFrame:
+    """``rows`` with the dates that :func:`recover_dates` found written in source form, marked ``was_repaired``."""
+    repaired = rows.withColumns({"_site": F.struct("site"), "was_repaired": F.lit(False)})
+    # Whole seconds, and no time of day at midnight.
+    source_form = "replace(left(string(recovered_ts), 19), ' 00:00:00') AS _repair"
+    for column in DATE_COLUMNS[table_name]:
+        own = recovered.where(f"table_name = '{table_name}' AND column_name = '{column}' AND recovered_ts IS NOT NULL")
+        repairs = own.selectExpr("struct(site) AS _site", f"date_text AS {column}", source_form)
+        repaired = (
+            Lookup(repairs, ["_site", column])
+            .join(repaired, "left")
+            .withColumn("was_repaired", F.expr("was_repaired OR _repair IS NOT NULL"))
+            .withColumn(column, F.coalesce("_repair", column))
+            .drop("_repair")
+        )
+    return repaired.select(*rows.columns, "was_repaired")
+
+
 def date_format_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the formats of free-form date text per column and site, and recover the dates behind it."""
     return recover_dates(read_dated_tables(spark, data_dir))
+
+
+def repaired_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the orders with recoverable dates rewritten, so that completed orders stop counting as open."""
+    orders = read_orders(spark, data_dir)
+    repaired = repair_dates("work_orders", orders, recover_dates({"work_orders": orders}))
+    return stored(repaired, new_folder(spark, "repaired-orders"))

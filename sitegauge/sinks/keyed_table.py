@@ -25,7 +25,7 @@ class KeyedTable:
     at any moment leaves the previous version readable, and a version that is written again is ignored. An
     upsert stores just the rows that changed. There must be one writer at a time.
 
-    Nothing is ever deleted; :meth:`superseded_folders` lists what a retention policy may expire.
+    Nothing is ever deleted; :meth:`superseded_paths` lists what a retention policy may expire.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
@@ -58,8 +58,7 @@ class KeyedTable:
             raise ValueError("A table without keys takes appends, not upserts")
         if not self.has(version):
             self._commit(rows, version, "batch")
-            if len(self._live()[1]) >= UPSERTS_BEFORE_COMPACTION:
-                self.compact()
+            self.compact(UPSERTS_BEFORE_COMPACTION)
 
     def upsert_latest(self, rows: DataFrame, order: Sequence[str], version: int) -> None:
         """Upsert the last of ``rows`` per key by ``order``, unless the stored row is as late or later.
@@ -76,10 +75,10 @@ class KeyedTable:
         new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
         self.upsert(latest.alias("new").join(stored.alias("old"), [*same_key, old >= new], "left_anti"), version)
 
-    def compact(self) -> None:
-        """Merge the batches since the last full copy into a new one."""
+    def compact(self, min_batches: int = 1) -> None:
+        """Merge the batches since the last full copy into a new one, if there are at least ``min_batches``."""
         _, batches = self._live()
-        if batches:
+        if len(batches) >= min_batches:
             self._commit(self.read(), _version(batches[-1]), "full")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -102,15 +101,16 @@ class KeyedTable:
         replaced = Lookup(written.select(*self.keys), self.keys).join(self.read(before=version), "left_semi")
         return written.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of old versions and abandoned writes that neither a read nor a resumed batch needs."""
-        commits = self._commits()
-        if not commits:
-            return []
-        newest = _version(commits[-1])
-        needed = {name for before in (None, newest) for names in self._live(before) for name in names}
-        folders = [name for name in list_names(self.spark, self.path) if name[0].isdigit()]
-        return [f"{self.path}/{name}" for name in folders if name not in needed and _version(name) < newest]
+    def superseded_paths(self) -> list[str]:
+        """Markers and folders of old or abandoned writes that neither a read nor a resumed batch needs."""
+        newest = max(map(_version, self._commits()), default=0)
+        needed = set(chain(*self._live(), *self._live(before=newest)))
+        return [
+            f"{folder}/{name}"
+            for folder in (f"{self.path}/_commits", self.path)
+            for name in list_names(self.spark, folder)
+            if name[0].isdigit() and name not in needed and _version(name) < newest
+        ]
 
     def _commits(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_commits")

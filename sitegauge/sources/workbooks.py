@@ -67,6 +67,8 @@ def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[Cell]:
             text = shared[int(text)]
         elif kind == "inlineStr":
             text = "".join(map(_string_text, element.findall(f"{namespace}is")))
+        elif kind == "b" and text:
+            text = "FALSE" if text == "0" else "TRUE"
         if text:
             cells[position] = (text, kind == "n")
     return [cells.get(position) for position in range(1, max(cells, default=0) + 1)]

@@ -106,6 +106,7 @@ class OrderCompletions(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.milestones.append(batch, version)
+        self.milestones.compact(min_batches=100)
         milestones = self.milestones.read()
         position = F.struct(*CHANGE_ORDER)
         mentioned = Lookup(batch.select("order_id").distinct(), ["order_id"])

@@ -89,10 +89,11 @@ def test_a_malformed_start_date_fails_the_mart_even_without_a_site(spark, tmp_pa
         kpi_mart_job(spark, data_dir).count()
 
 
-def test_typed_dates_give_the_same_kpis_as_text(tables):
+def test_typed_dates_and_floating_point_counts_give_the_same_kpis(tables):
     orders, lots, *_ = tables
     typed = orders.withColumns({name: F.col(name).try_cast("date") for name in ("created_at", "completed_at")})
-    assert_rows(base_mart(typed, lots).drop("generated_at"), monthly_kpis(orders, lots))
+    floats = {name: F.expr(f"coalesce({name}, double('NaN'))") for name in ("percent_complete", "defects")}
+    assert_rows(base_mart(typed, lots.withColumns(floats)).drop("generated_at"), monthly_kpis(orders, lots))
 
 
 def test_faulty_side_sources_count_zero_and_are_reported(tables, tmp_path, caplog):

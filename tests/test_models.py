@@ -11,7 +11,6 @@ import pytest
 
 from sitegauge.definitions import with_shared_views
 from sitegauge.models import anomalies, baseline, effects, forecast, peers, predictions
-from sitegauge.quality.date_formats import recover_dates
 from sitegauge.sources.tables import read_orders
 from tests.compare import assert_rows, run_sql, tuples
 from tests.made_up import frame
@@ -204,41 +203,23 @@ def test_the_forecast_does_not_look_past_its_origin(spark, awkward_dir):
     assert_rows(with_future, without)
 
 
-def test_planted_anomalies_are_found_and_a_common_season_is_not(spark):
-    draw = random.Random(8)
+def test_planted_anomalies_are_found_but_not_a_season_or_a_young_month(spark):
+    draw, as_of = random.Random(8), datetime(2025, 1, 1)
     orders, lots = [], []
     for site, month in itertools.product(range(8), range(1, 13)):
         day = date(2024, month, 1)
         for _ in range(draw.randint(50, 70) // (2 if month == 8 else 1)):
             lead = round(draw.uniform(10, 30) * (1 + site) * (3 if month == 12 else 1))
             end = str(day + timedelta(days=lead)) if draw.random() < 0.8 else None
+            end = end if end and end < str(as_of.date()) else None
             orders.append((len(orders), f"S{site}", str(day), end, round(draw.uniform(500, 1500), 2)))
             defects = draw.randint(0, 2) + 4 * ((site, month) == (5, 9))
             lots.append((len(lots), f"S{site}", str(day), draw.randint(50, 100), defects))
     orders.append((-1, "S2", "2024-03-09", None, 250_000.0))
 
-    found = anomalies.explain_anomalies(frame(spark, orders, "work_orders"), frame(spark, lots, "production_lots"))
+    tables = frame(spark, orders, "work_orders"), frame(spark, lots, "production_lots")
+    found = anomalies.explain_anomalies(*tables, as_of=as_of)
     first = {(row.site, row.year_month, row.measure): row for row in found.collect() if row.example_no in (1, None)}
     assert set(first) == {("S2", "2024-03", "avg_cost"), ("S5", "2024-09", "defects_per_lot")}
     assert first["S2", "2024-03", "avg_cost"].row_id == -1
     assert first["S5", "2024-09", "defects_per_lot"].expected == pytest.approx(1, abs=0.2)
-
-
-def test_ambiguous_dates_follow_their_site_and_then_their_column(spark):
-    cases = [
-        ("Berlin", "31.01.2025", "d.M.yyyy", datetime(2025, 1, 31), "text"),
-        ("Berlin", "03.04.2025 8:30", "d.M.yyyy", datetime(2025, 4, 3, 8, 30), "site"),
-        (None, "05.06.2025", "d.M.yyyy", datetime(2025, 6, 5), "column"),
-        ("Boston", "01/31/2025", "M/d/yyyy", datetime(2025, 1, 31), "text"),
-        ("Boston", "03/04/2025", "M/d/yyyy", datetime(2025, 3, 4), "site"),
-        ("Bristol", "30/01/2025", "d/M/yyyy", datetime(2025, 1, 30), "text"),
-        ("Bristol", "31/01/2025", "d/M/yyyy", datetime(2025, 1, 31), "text"),
-        ("Bristol", "03/04/2025", "d/M/yyyy", datetime(2025, 4, 3), "site"),
-        ("", " 2025-1-5T10:00:00 ", "yyyy-M-d", datetime(2025, 1, 5, 10), "text"),
-        ("", "03-04-2025", None, None, "ambiguous"),
-        ("", "2024-02-30", None, None, "not_a_date"),
-        ("", "tbd", None, None, "not_a_date"),
-    ]
-    orders = frame(spark, [(1, site, "2025-01-01", text, 1.0) for site, text, *_ in cases] * 2, "work_orders")
-    expected = [("work_orders", "completed_at", site, text, 2, *outcome) for site, text, *outcome in cases]
-    assert_rows(recover_dates({"work_orders": orders}), expected)

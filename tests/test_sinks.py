@@ -156,9 +156,9 @@ class TestKeyedTable:
         for version in (1, 2):
             table.upsert(frame(spark, [(1, f"v{version}")], self.SCHEMA), version)
         assert_rows(table.effect_of(2), [(1, "v2", 1), (1, "v1", -1)])
-        assert table.superseded_folders() == []
+        assert table.superseded_paths() == []
         table.upsert(frame(spark, [(2, "v3")], self.SCHEMA), 3)
         assert_rows(table.read(), [(1, "v2"), (2, "v3"), (None, "d")])
-        superseded = table.superseded_folders()
-        assert len(superseded) == 3
+        superseded = table.superseded_paths()
+        assert ["_commits" in path for path in superseded] == [True] * 3 + [False] * 3
         assert not [file for file in table.read().inputFiles() for folder in superseded if folder in file]

@@ -72,3 +72,14 @@ def add_days(moment: Column, days: Column) -> Column:
 def format_date(day: Column) -> Column:
     """A date as ``yyyy-MM-dd`` text."""
     return day.cast("date").cast("string")
+
+
+def format_time(moment: Column) -> Column:
+    """A time in source form: whole seconds, and no time of day at midnight."""
+    return F.replace(F.substring(moment.cast("string"), 1, 19), F.lit(" 00:00:00"))
+
+
+def to_source_form(text: Column, pattern: str) -> Column:
+    """``text`` rewritten in source form where it fits the Spark datetime ``pattern``; other text is unchanged."""
+    fits = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    return F.when(fits, format_time(F.to_timestamp_ntz(text, F.lit(pattern)))).otherwise(text)

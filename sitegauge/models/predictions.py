@@ -15,7 +15,7 @@ from sitegauge.storage import new_folder
 SCORED_FROM = datetime(2025, 1, 1)
 
 # Whether an order is late is known only this many days after its creation. So its risk model stops learning
-# two months before scoring begins, and the last two months before the extract cannot be judged yet.
+# two months before scoring begins, and the last two months before the extract have no outcome yet.
 LATE_AFTER_DAYS = 60
 RISK_TRAINED_BEFORE = datetime(2024, 11, 1)
 RISK_KNOWN_BEFORE = datetime(2025, 11, 1)

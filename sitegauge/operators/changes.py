@@ -4,10 +4,12 @@ A change carries the whole row after it. Changes of one id take effect in the or
 ``change_id``, whenever they arrive. Changes without an id are ignored.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitegauge.functions.dates import elapsed_micros, time_literal
+from sitegauge.functions.dates import time_literal
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.storage import checkpoint
@@ -53,15 +55,18 @@ def arrival_batch(rows: DataFrame, arrived_at: str | None, batches: int) -> Colu
     """
     if arrived_at is None:
         return F.pmod(F.xxhash64(*rows.columns), batches)
-    first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
-    if first == last:
-        return F.lit(0)
-    span = elapsed_micros(time_literal(first), time_literal(last))
-    position = elapsed_micros(time_literal(first), F.col(arrived_at)) / span
-    return F.least(F.floor(position * batches), F.lit(batches - 1))
+    return sum((begun.cast("int") for begun in _later_spans_begun(rows, arrived_at, batches)), F.lit(0))
 
 
 def in_arrival_batches(changes: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """A stored change feed cut into consecutive batches by ``received_at``."""
-    batch = arrival_batch(changes, "received_at", batches)
-    return [changes.where(batch == number) for number in range(batches)]
+    """A stored change feed cut into equal spans of ``received_at``. Each batch scans only its own span."""
+    begun = [F.lit(True), *_later_spans_begun(changes, "received_at", batches), F.lit(False)]
+    return [changes.where(this & ~following) for this, following in pairwise(begun)]
+
+
+def _later_spans_begun(rows: DataFrame, arrived_at: str, spans: int) -> list[Column]:
+    """For each span but the first, whether a row arrived at or after its start."""
+    first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
+    if first == last:
+        return [F.lit(False)] * (spans - 1)
+    return [F.col(arrived_at) >= time_literal(first + (last - first) * number / spans) for number in range(1, spans)]

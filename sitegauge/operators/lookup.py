@@ -48,8 +48,10 @@ class Lookup:
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         frequent = F.broadcast(_salt_counts(facts, self.keys))
-        # The input partition is part of the salt so that identical rows are spread too.
-        scatter = F.xxhash64(*facts.columns, F.spark_partition_id())
+        # The input partition spreads identical rows. Doubles are left out: a retried task must choose the same
+        # salts, and a recomputed sum may differ in its last digit.
+        stable = [name for name, kind in facts.dtypes if "double" not in kind and "map<" not in kind]
+        scatter = F.xxhash64(*stable, F.spark_partition_id())
         # Null keys match nothing, so their rows may go to any task.
         keyless = " OR ".join(f"`{key}` IS NULL" for key in self.keys)
         salted_facts = (

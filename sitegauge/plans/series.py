@@ -1,11 +1,10 @@
 """The data behind the dashboard's two charts: completion rate and order volume by site and month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import NO_MONTH
 from sitegauge.operators.measures import kpi_columns, site_month_sums
-from sitegauge.operators.ordered import fold_around, in_blocks, total
 from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders_and_lots
 from sitegauge.storage import checkpoint, new_folder
@@ -36,15 +35,13 @@ def sites_side_by_side(kpis: DataFrame, measure: str, sites_per_page: int = SITE
 
     Sites are numbered in code point order, so a site has the same position in every month.
     """
-    months = F.sort_array(F.collect_set("year_month_date"))
     points = checkpoint(chart_points(kpis, measure))
-    sites = in_blocks(points.select(F.lit(measure).alias("chart"), "site").distinct(), ["chart"], ["site"])
-    sites = fold_around(sites, ["chart"], ["site"], before={"earlier": total(F.lit(1))})
-    grid = sites.select(
-        "site", F.expr("int(earlier + 1) AS site_no"), points.agg(months).scalar().alias("months")
-    ).select("site", "site_no", F.explode("months").alias("year_month_date"))
+    months = points.agg(F.collect_set("year_month_date")).scalar()
+    sites = points.select("site").distinct().withColumn("months", months)
     return (
-        grid.join(points, ["site", "year_month_date"], "left")
+        sites.select("site", F.explode("months").alias("year_month_date"))
+        .join(points, ["site", "year_month_date"], "left")
+        .withColumn("site_no", F.row_number().over(Window.partitionBy("year_month_date").orderBy("site")))
         .groupBy("year_month_date", F.expr(f"int((site_no - 1) div {sites_per_page} + 1) AS page"))
         .agg(F.sort_array(F.collect_list(F.struct("site", "site_no", measure))).alias("bars"))
     )

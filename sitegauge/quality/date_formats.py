@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegauge.functions.dates import is_malformed
+from sitegauge.functions.dates import format_time, is_malformed
 from sitegauge.operators.lookup import Lookup
 from sitegauge.quality.profiles import DATE_COLUMNS, read_dated_tables
 from sitegauge.sinks.files import stored
@@ -106,11 +106,10 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
 def repair_dates(table_name: str, rows: DataFrame, recovered: DataFrame) -> DataFrame:
     """``rows`` with the dates that :func:`recover_dates` found written in source form, marked ``was_repaired``."""
     repaired = rows.withColumns({"_site": F.struct("site"), "was_repaired": F.lit(False)})
-    # Whole seconds, and no time of day at midnight.
-    source_form = "replace(left(string(recovered_ts), 19), ' 00:00:00') AS _repair"
+    source_form = format_time(F.col("recovered_ts")).alias("_repair")
     for column in DATE_COLUMNS[table_name]:
         own = recovered.where(f"table_name = '{table_name}' AND column_name = '{column}' AND recovered_ts IS NOT NULL")
-        repairs = own.selectExpr("struct(site) AS _site", f"date_text AS {column}", source_form)
+        repairs = own.select(F.struct("site").alias("_site"), F.col("date_text").alias(column), source_form)
         repaired = (
             Lookup(repairs, ["_site", column])
             .join(repaired, "left")

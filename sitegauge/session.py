@@ -4,17 +4,21 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only save time and space.
-RECOMMENDED_SETTINGS = {
+# Results never depend on the settings below; they only save time and space.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The streams remember every change id they have seen, which belongs on disk and not on the heap.
+}
+
+# These apply only where the cluster has no setting of its own.
+DEFAULT_SQL_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Some streams remember every change id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,9 +27,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.appName("sitegauge").config(conf=conf).getOrCreate()
+    """Start a session with the settings above, overridden by ``settings``."""
+    spark = SparkSession.builder.appName("sitegauge").config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in DEFAULT_SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

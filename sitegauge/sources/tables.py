@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sitegauge.storage import exists
+
 log = logging.getLogger(__name__)
 
 # When orders and lots were extracted: the default reporting time of the jobs that need one.
@@ -88,9 +90,11 @@ def read_optional(spark: SparkSession, read: Callable[[str], DataFrame], locatio
     Only absence is tolerated. Any other failure is raised, so that it is not mistaken for an empty source.
     """
     try:
-        return read(location)
+        if exists(spark, location):
+            return read(location)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        # What an empty folder raises.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        log.warning("Side source not loaded: nothing found at %s", location)
-        return no_rows(spark, schema)
+    log.warning("Side source not loaded: nothing found at %s", location)
+    return no_rows(spark, schema)

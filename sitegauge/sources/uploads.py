@@ -31,7 +31,8 @@ _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 def read_uploads(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """Files as rows of ``path``, ``modified_at`` and ``content``.
 
-    ``location`` is a file, a folder or a glob. If it ends in ``.parquet`` it is a table of such rows.
+    ``location`` is a file, a folder or a glob. If it ends in ``.parquet`` it is a table of such rows. Spark
+    does not list files of zero bytes, so in a folder these are skipped without being reported.
     """
     reader = file_stream_reader(spark) if streaming else spark.read
     if location.endswith(".parquet"):

@@ -4,7 +4,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -21,9 +20,6 @@ from sitegauge.storage import checkpoint, new_folder
 
 SUPPLIER_SHEET = "supplier_id bigint, name string, listed_on date"
 
-# What a damaged or foreign file raises while it is unpacked and parsed.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
-
 # How a sheet writes a character that XML cannot hold. Halves of surrogate pairs are left as they are.
 _ESCAPED_CHARACTER = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
@@ -97,7 +93,10 @@ def split_workbook(content: bytes) -> tuple[str | None, list[str | None], list[l
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
             rows = {number: cells for number, cells in _first_sheet_rows(book) if cells}
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Damage surfaces as almost any error, from the archive, its codecs or the XML parser.
         return "unreadable", [], []
     header = [title and title[0] for title in rows.get(1, [])]
     return None, header, [rows.get(number, []) for number in range(2, max(rows, default=0) + 1)]

@@ -67,10 +67,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``, a path or glob as Spark's readers take it."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

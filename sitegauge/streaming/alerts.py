@@ -1,5 +1,7 @@
 """Alerts from the change streams: bad data, and lots that have gone silent."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from sitegauge.sources.tables import read_table, read_tables
 from sitegauge.storage import new_folder
 from sitegauge.streaming.job import StreamJob, replay
 
+log = logging.getLogger(__name__)
+
 
 class QualityMonitor(StreamJob):
     """Counts bad changes per feed over a day that slides by six hours; over one in ``one_in`` is an alert."""
@@ -51,6 +55,9 @@ class QualityMonitor(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.windows.upsert(batch, version)
+        alerts = batch.where("alert").count()
+        if alerts:
+            log.warning("Data quality: too many bad changes in %d periods; see %s", alerts, self.windows.path)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -98,7 +105,7 @@ class StalledLots(StreamJob):
         spans = last_row(both.repartition(*self.LOT), self.spans.keys, ["is_new"])
         self.spans.upsert(spans.withColumn("resumed_at", resumed_at), version)
 
-        # The clock moves for every lot, so open-ended silences are judged again by a scan of all spans.
+        # The clock moves for every lot, so open-ended silences are checked again by a scan of all spans.
         spans = self.spans.read()
         alerts = (
             spans.withColumn("clock", spans.agg(F.max("changed_at")).scalar())

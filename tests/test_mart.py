@@ -109,7 +109,9 @@ def test_faulty_side_sources_count_zero_and_are_reported(tables, tmp_path, caplo
     assert counts("staff", "absent") == (2, 0)
     assert counts("absent", "suppliers") == (0, 3)
     assert counts("siteless", "suppliers") == (0, 3)
-    assert sum("Side source not loaded" in message for message in caplog.messages) == 3
+    (tmp_path / "hollow").mkdir()
+    assert counts("sta*", "hollow") == (2, 0)
+    assert sum("Side source not loaded" in message for message in caplog.messages) == 4
 
 
 def test_the_mart_reads_only_what_it_needs_and_joins_only_sums(spark, sample_dir):

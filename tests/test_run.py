@@ -11,7 +11,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from sitegauge import cli
 from sitegauge.definitions import definition
 from sitegauge.plans import exports
-from sitegauge.plans.run import compare_targets, full_run_job, lake_settings, read_warehouse, run_basic, run_full
+from sitegauge.plans.run import (
+    compare_targets,
+    extract,
+    full_run_job,
+    lake_settings,
+    read_warehouse,
+    run_basic,
+    run_full,
+)
 from sitegauge.plans.settings import Settings, load_settings
 from tests import brute_force
 from tests.compare import assert_rows, run_sql, tuples
@@ -93,6 +101,14 @@ def test_a_missing_table_is_fatal_even_if_unused(spark, empty_dir, tmp_path):
     assert not files_under(tmp_path)
 
 
+def test_a_source_may_use_its_own_date_pattern(strained_spark, tmp_path):
+    orders = [(1, "A", "31.03.2024 02:30", "2024-04-02", 1.0), (2, "A", "01.04.2024", "31.04.2024", 1.0)]
+    settings = lake_settings(write_tables(tmp_path, work_orders=orders), str(tmp_path / "outputs"))
+    extracted, _, _ = extract(strained_spark, replace(settings, date_pattern="dd.MM.yyyy[ HH:mm]"))
+    expected = [("2024-03-31 02:30:00", "2024-04-02"), ("2024-04-01", "31.04.2024")]
+    assert_rows(extracted.select("created_at", "completed_at"), expected)
+
+
 def test_settings_come_from_environment_then_file_then_defaults(spark, tmp_path):
     path = tmp_path / "settings.json"
     path.write_text('{"source": "from-file", "warehouse": "from-file"}')

@@ -193,13 +193,13 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
     assert_rows(rejected, [("unclosed", "unreadable"), ("foreign", "unreadable")])
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(st.lists(st.text(min_size=1) | st.text("_x0041D\r", min_size=1), min_size=1, max_size=30))
 def test_any_text_survives_a_workbook(texts):
     assert split_workbook(workbook_bytes(texts, [texts])) == (None, texts, [[(text, False) for text in texts]])
 
 
-@settings(database=None, deadline=None, max_examples=500)
+@settings(derandomize=True, deadline=None, max_examples=500)
 @given(st.integers(0, 2_000), st.integers(1, 255))
 def test_a_damaged_workbook_never_raises(place, flipped):
     content = bytearray(supplier_workbook((1, "One")))

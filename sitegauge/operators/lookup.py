@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from sitegauge.session import shuffle_partitions
 from sitegauge.storage import checkpoint, checkpoint_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -88,7 +89,7 @@ def _value_bytes(value: str, kind: DataType) -> str:
 
 def _salt_counts(facts: DataFrame, keys: list[str]) -> DataFrame:
     """At most :data:`SALTED_KEYS` keys that would overfill a task, with ``_salts``, the tasks each needs."""
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(facts.sparkSession)
     counts = facts.select(*keys).sample(FREQUENCY_SAMPLE, seed=0).groupBy(*keys).count()
     counts, measured = checkpoint_measured(counts, total=F.sum("count"))
     # Several salts per task even out the chance that two of them hash to the same one.

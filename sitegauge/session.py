@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results never depend on the settings below; they only save time and space.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +37,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session starts a shuffle with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small write does not leave the cluster idle.
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: exactly-once writes to stored tables, and replaying a stored feed."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitegauge.operators.changes import REPLAY_BATCHES, arrival_batch
-from sitegauge.session import run_together
+from sitegauge.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import read_inbox
 from sitegauge.storage import checkpoint, list_names, make_folder, new_folder, rename
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its progress under ``folder``.
@@ -45,16 +48,26 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-    def start(self, *feeds: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or resume on streaming ``feeds``. Without a ``trigger`` it stops once it has caught up."""
-        return (
+    def start(self, *feeds: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start or resume on streaming ``feeds``. Without a ``trigger`` it stops once it has caught up.
+
+        The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
+        """
+        writer = (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._take_batch)
-            .start()
         )
+        # A query copies the session's settings as it starts, and there is no other way to give it this one.
+        with _STARTING:
+            configured = shuffle_partitions(self.spark)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or configured)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state only as its rows are read, so they are read exactly once even if the
@@ -79,11 +92,14 @@ def replay(job: StreamJob, *feeds: DataFrame, arrived_at: str | None, deliveries
 
     pending = run_together(spark, *[partial(prepare, feed, folder) for feed, folder in zip(feeds, folders)])
     streams = [read_inbox(spark, f"{folder}/inbox", feed.schema) for feed, folder in zip(feeds, folders)]
+    # Adaptive execution cannot merge state partitions, and each writes files in every batch, so they are
+    # sized by the feeds.
+    state_partitions = min(shuffle_partitions(spark), 2 + 2 * sum(feed.rdd.getNumPartitions() for feed in feeds))
     for delivery in range(deliveries):
         name = f"delivery={delivery}"
         due = [folder for folder, names in zip(folders, pending) if name in names]
         for folder in due:
             rename(spark, f"{folder}/pending/{name}", f"{folder}/inbox/{delivery}")
         if due:
-            job.start(*streams).awaitTermination()
+            job.start(*streams, state_partitions=state_partitions).awaitTermination()
     return job.result()

@@ -18,7 +18,7 @@ from sitegauge.functions.numbers import signed_log
 from sitegauge.operators.facts import priced_orders
 from sitegauge.operators.lookup import Lookup
 from sitegauge.sources.tables import read_orders
-from sitegauge.storage import checkpoint_measured
+from sitegauge.storage import materialize_measured
 
 # Bins per factor of e at each level of detail. A bin of the last level splits into its single amounts.
 BINS_PER_LEVEL = (2**4, 2**20, 2**36)
@@ -52,7 +52,7 @@ def clipped_cost_baseline(orders: DataFrame, deviations: float = 3) -> DataFrame
     pending, splits, settled = costs.withColumn("split", F.expr("cast(array() AS array<bigint>)")), None, []
     while True:
         outcomes = _histograms(pending).groupBy("site").applyInArrow(clip, from_arrow_schema(_OUTCOME))
-        outcomes, measured = checkpoint_measured(outcomes, unsettled=F.count("to_split"))
+        outcomes, measured = materialize_measured(outcomes, unsettled=F.count("to_split"))
         settled.append(outcomes.where("to_split IS NULL").drop("to_split"))
         if not measured["unsettled"]:
             return reduce(DataFrame.union, settled)

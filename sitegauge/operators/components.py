@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.operators.lookup import Lookup
-from sitegauge.storage import checkpoint_measured
+from sitegauge.storage import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbours are only ever aggregated, never listed, so a node may have any number of them.
     """
     merges = []
-    links, measured = checkpoint_measured(_distinct_links(links))
+    links, measured = materialize_measured(_distinct_links(links))
     while measured["row_count"]:
         leaders = Lookup(_lowest_neighbours(links, step=len(merges)), ["node"])
         merges.append(leaders.rows)
         for _ in ("node", "other"):
             links = leaders.join(links).selectExpr("other AS node", "leader AS other")
-        links, measured = checkpoint_measured(_distinct_links(links))
+        links, measured = materialize_measured(_distinct_links(links))
 
     labels = (merges.pop() if merges else links).toDF("node", "component")
     for merged in reversed(merges):

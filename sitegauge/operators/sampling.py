@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitegauge.functions.draws import uniform
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.quantiles import values_reaching
-from sitegauge.storage import materialize, observed
+from sitegauge.storage import materialize_measured
 
 # A row with more copies than this is numbered by several tasks.
 COPIES_PER_TASK = 10_000
@@ -17,10 +17,9 @@ COPIES_PER_TASK = 10_000
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """``rows`` with ``copy_no``, which tells identical rows apart whatever their order or partitioning."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counted, observation = observed(counted, most=F.max("_copies"))
-    counted = materialize(counted)
+    counted, measured = materialize_measured(counted, most=F.max("_copies"))
     runs = counted.selectExpr("*", "1L AS _first")
-    if (observation.get["most"] or 0) > COPIES_PER_TASK:
+    if (measured["most"] or 0) > COPIES_PER_TASK:
         further = counted.where(f"_copies > {COPIES_PER_TASK}").selectExpr(
             "*", f"explode(sequence({COPIES_PER_TASK + 1}L, _copies, {COPIES_PER_TASK})) AS _first"
         )

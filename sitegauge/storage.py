@@ -38,7 +38,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: better for many rows that are read more than once or in part."""
+    """Like :func:`checkpoint`, but as Parquet: better for many rows that are read more than once or in part.
+
+    It is also the one to use in loops. A checkpoint keeps the plan's size estimate, which every join
+    multiplies, until planning spends minutes on numbers with millions of digits.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
@@ -58,6 +62,12 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return checkpoint(rows), observation.get
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and, in the same pass, compute ``row_count`` and the given aggregates."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
+
+
 def _path_class(spark: SparkSession) -> Any:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 

@@ -115,3 +115,10 @@ def test_components_of_chains_stars_and_cycles(spark):
     for node, component in connected_components(frame(spark, links * 2, "node bigint, other bigint")).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=len) == [set(cycle), set(chain), set(star)]
+
+
+def test_a_long_chain_does_not_inflate_the_size_estimate(spark):
+    components = connected_components(spark.range(3_000).selectExpr("id AS node", "id + 1 AS other"))
+    assert [row["count"] for row in components.groupBy("component").count().collect()] == [3_001]
+    estimate = components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 10**500

@@ -6,9 +6,12 @@ fixed however many sites there are. Scoring is a lookup and a formula, without P
 """
 
 import json
+import logging
 import math
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,8 @@ from sitegauge.operators.lookup import Lookup
 from sitegauge.sinks.files import write_parquet
 from sitegauge.storage import checkpoint, checkpoint_measured, read_text, write_text
 
+log = logging.getLogger(__name__)
+
 # Per family, the link from a mean outcome to the linear scale, and its inverse. Both stay finite.
 LINKS = {
     "gaussian": ("{}", "{}"),
@@ -76,7 +81,10 @@ class SiteModel:
         site_means = cls(family, mean, feature, 0.0, {"site_level": 1.0}, Lookup(sites, ["site_key"]))
         if not overall["varies"] or overall["row_count"] <= len(TERMS):
             return site_means
-        return site_means._refined(cells)
+        model = site_means._refined(cells)
+        if model is site_means:
+            log.warning("The regression did not improve on the site means; predicting from those alone")
+        return model
 
     def _refined(self, cells: DataFrame) -> "SiteModel":
         """This model with coefficients fitted to ``cells``, unless the fit diverges and does worse than it."""
@@ -84,7 +92,13 @@ class SiteModel:
         terms = self._with_terms(cells).select("label", F.sqrt("weight").alias("weight"), *TERMS)
         design = checkpoint(VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(terms))
         regression = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=1e-4, tol=1e-3)
-        fitted = regression.fit(design)
+        try:
+            fitted = regression.fit(design)
+        except (Py4JJavaError, IllegalArgumentException) as error:
+            # A diverging fit trips one of MLlib's own checks. Anything else is a real failure.
+            if "assertion failed" not in str(error) and "requirement failed" not in str(error):
+                raise
+            return self
         coefficients = dict(zip(TERMS, fitted.coefficients.toArray().tolist()))
         if not all(map(math.isfinite, [fitted.intercept, *coefficients.values()])):
             return self

@@ -180,6 +180,17 @@ def test_scant_history_still_gives_predictions(spark, history):
     assert 0 <= lead.predicted_days < math.inf and 0 <= risk.risk <= 1
 
 
+def test_absurd_defect_counts_still_give_predictions(spark):
+    draw = random.Random(9)
+    known = [
+        (n, draw.choice("ABCDE"), f"2024-{draw.randint(1, 12):02}-15", draw.choice([0, 50, 100, None]), defects)
+        for n, defects in enumerate([0, 1, 2, 2**40] * 40)
+    ]
+    lots = frame(spark, [*known, (0, "A", "2025-03-01", 50, None)], "production_lots")
+    (scored,) = predictions.predict_defects(predictions.train_defects(lots), lots).collect()
+    assert 0 < scored.expected_defects < math.inf
+
+
 def test_the_forecast_beats_last_years_mean(spark, sample_dir):
     found = forecast.order_volume_forecast_job(spark, sample_dir).toPandas()
     orders = query("SELECT site, year_month FROM dated_orders WHERE order_id IS NOT NULL", sample_dir)

@@ -13,7 +13,7 @@ from sitegauge.functions.dates import elapsed_days, time_literal
 from sitegauge.functions.numbers import CENT_PARTS, cent_parts, from_cents
 from sitegauge.operators.facts import in_calendar, lot_facts, order_facts, order_lifetimes
 from sitegauge.operators.lookup import Lookup
-from sitegauge.operators.ordered import fold_around, in_blocks, total
+from sitegauge.operators.ordered import fold_around, total
 from sitegauge.sources.tables import EXTRACTED_AT, read_orders, read_orders_and_lots
 
 AGE_BAND = """CASE WHEN age_days < 30 THEN '0-29'
@@ -96,7 +96,7 @@ def workload_context(orders: DataFrame, lots: DataFrame, lot_days: int = 30) ->
     )
     earlier = {"open_before": total(F.col("opens") - F.col("closes")), "recent_lots": total("lots")}
     context = (
-        fold_around(in_blocks(timeline, keys, order), keys, order, before=earlier)
+        fold_around(timeline, keys, order, before=earlier)
         .where("arrivals > 0")
         .selectExpr("site", "moment AS created_ts", "open_before - closes AS open_ahead", "recent_lots")
     )

@@ -1,13 +1,13 @@
 """How order costs are distributed within each site."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import month_label
-from sitegauge.functions.numbers import to_cents
+from sitegauge.functions.numbers import signed_log, to_cents
 from sitegauge.operators.facts import created_facts, in_calendar, priced_orders
 from sitegauge.operators.lookup import Lookup
-from sitegauge.operators.ordered import first_rows, fold_around, in_blocks, total
+from sitegauge.operators.ordered import first_rows, fold_around, total
 from sitegauge.operators.quantiles import exact_median, values_reaching
 from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders
@@ -19,6 +19,10 @@ MAD_TO_DEVIATION = 1.4826
 # The two-sample Kolmogorov-Smirnov coefficient for a significance level of 1%.
 DRIFT_COEFFICIENT = 1.63
 
+# Histogram cells per factor of e in cost, and how many orders a cell may hold to be sorted by one task.
+DRIFT_CELLS = 64
+WHOLE_CELL_ROWS = 50_000
+
 
 def top_cost_orders(orders: DataFrame, places: int = 5) -> DataFrame:
     """The most expensive orders of each site and month, with their share of its positive costs."""
@@ -73,26 +77,52 @@ def cost_outliers(orders: DataFrame, min_score: float = 5) -> DataFrame:
 
 
 def cost_drift(orders: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each site's costs of a year and of the year before."""
-    keys, order = ["site", "order_year"], ["cost"]
+    """The exact Kolmogorov-Smirnov distance between each site's costs of a year and of the year before.
+
+    Histograms give the distance at every cell's edge, and bound what it can reach inside the cell. Single
+    amounts are compared only in the cells where that bound is not below the greatest distance at an edge.
+    """
+    pair = ["site", "order_year"]
+    cell = [*pair, "cell"]
     # An order belongs to two comparisons: as this year's in its own year, and as last year's in the next.
     roles = "stack(2, year(month), 1, 0, year(month) + 1, 0, 1) AS (order_year, this_year, last_year)"
-    amounts = (
+    costs = (
         in_calendar(created_facts(priced_orders(orders)))
-        .selectExpr("site", "cost", roles)
-        .groupBy(*keys, "cost")
-        .agg(F.sum("this_year").alias("this_year"), F.sum("last_year").alias("last_year"))
+        .withColumn("cell", F.floor(signed_log(F.col("cost")) * DRIFT_CELLS))
+        .selectExpr("site", "cell", "cost", roles)
+    )
+    counts = [F.sum("this_year").alias("this_year"), F.sum("last_year").alias("last_year")]
+
+    whole = Window.partitionBy(*pair)
+    cheaper_cells = whole.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = costs.groupBy(*cell).agg(*counts).withColumns(
+        {
+            "n": F.sum("this_year").over(whole),
+            "m": F.sum("last_year").over(whole),
+            "this_below": F.zeroifnull(F.sum("this_year").over(cheaper_cells)),
+            "last_below": F.zeroifnull(F.sum("last_year").over(cheaper_cells)),
+        }
+    )
+
+    def distance(this_year: str, last_year: str) -> Column:
+        """The distance once these numbers of the cell's orders have been passed."""
+        return F.expr(f"abs((this_below + {this_year}) / n - (last_below + {last_year}) / m)")
+
+    candidates = (
+        cells.where("n > 0 AND m > 0")
+        .withColumn("at_edges", F.max(distance("this_year", "last_year")).over(whole))
+        .where(F.greatest(distance("this_year", "0"), distance("0", "last_year")) >= F.col("at_edges"))
+        .selectExpr(*cell, "n", "m", "this_below", "last_below", "this_year + last_year AS size")
     )
-    amounts = in_blocks(amounts, keys, order)
-    sizes = amounts.groupBy(*keys).agg(F.sum("this_year").alias("n"), F.sum("last_year").alias("m"))
-    cheaper = {"this_below": total("this_year"), "last_below": total("last_year")}
+    candidates = Lookup(candidates, cell, largest=F.expr("coalesce(max(size), 0)"))
+    amounts = candidates.join(costs).groupBy(*candidates.rows.columns, "cost").agg(*counts)
+    cheaper = {"this_cheaper": total("this_year"), "last_cheaper": total("last_year")}
     return (
-        Lookup(sizes.where("n > 0 AND m > 0"), keys)
-        .join(fold_around(amounts, keys, order, before=cheaper))
-        .groupBy(*keys, "n", "m")
-        .agg(F.expr("max(abs((this_below + this_year) / n - (last_below + last_year) / m)) AS distance"))
+        fold_around(amounts, cell, ["cost"], before=cheaper, split=candidates.measured["largest"] > WHOLE_CELL_ROWS)
+        .groupBy(*pair, "n", "m")
+        .agg(F.max(distance("this_cheaper + this_year", "last_cheaper + last_year")).alias("distance"))
         .selectExpr(
-            *keys,
+            *pair,
             "n AS order_count",
             "m AS previous_count",
             "distance",

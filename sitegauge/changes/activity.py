@@ -9,7 +9,8 @@ from sitegauge.operators.changes import CHANGE_ORDER, NOT_DELETED
 from sitegauge.operators.facts import order_facts
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.measures import with_month_label
-from sitegauge.operators.ordered import fold_around, greatest, in_blocks
+from sitegauge.operators.ordered import fold_around, greatest
+from sitegauge.operators.skew import has_heavy_key
 from sitegauge.sources.tables import read_tables
 
 # The effects of a change, over the order's state before (old) and after (new) it. A deleted or unknown
@@ -43,10 +44,11 @@ def change_activity(orders: DataFrame, changes: DataFrame) -> DataFrame:
     # Without a time of change, an extracted state sorts ahead of all changes.
     extracted = order_facts(changed_orders).groupBy(*keys).agg(F.max(state).alias("new"))
 
-    blocks = in_blocks(steps.unionByName(extracted, allowMissingColumns=True), keys, CHANGE_ORDER)
+    states = steps.unionByName(extracted, allowMissingColumns=True)
+    previous = {"previous": greatest(F.struct(*CHANGE_ORDER, "new"))}
     new_cents, old_cents = cent_parts(F.col("new.cents")), cent_parts(F.col("old.cents"))
     counts = (
-        fold_around(blocks, keys, CHANGE_ORDER, before={"previous": greatest(F.struct(*CHANGE_ORDER, "new"))})
+        fold_around(states, keys, CHANGE_ORDER, before=previous, split=has_heavy_key(changes, keys))
         .where("changed_at IS NOT NULL")
         .withColumn("old", F.col("previous.new"))
         .groupBy(F.expr("coalesce(new, old).site AS site"), month_start(F.col("changed_at")).alias("month"))

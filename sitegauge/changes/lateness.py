@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import elapsed_micros
 from sitegauge.operators.changes import CHANGE_ORDER
-from sitegauge.operators.ordered import fold_around, in_blocks, smallest
+from sitegauge.operators.ordered import fold_around, smallest
+from sitegauge.operators.skew import has_heavy_key
 from sitegauge.sources.tables import read_tables
 
 
@@ -15,9 +16,11 @@ def feed_lateness(order_changes: DataFrame, lot_changes: DataFrame) -> DataFrame
     deliveries = order_changes.selectExpr("'order_changes' AS feed", "order_id AS id", *timing).union(
         lot_changes.selectExpr("'lot_changes'", "prod_id", *timing)
     )
-    changes = in_blocks(deliveries.groupBy(*keys, *timing).count(), keys, CHANGE_ORDER)
+    split = has_heavy_key(deliveries, keys)
+    # Without a heavy id, one shuffle by id serves both the counting of copies and the window.
+    changes = (deliveries if split else deliveries.repartition(*keys)).groupBy(*keys, *timing).count()
     return (
-        fold_around(changes, keys, CHANGE_ORDER, after={"successor_arrival": smallest("received_at")})
+        fold_around(changes, keys, CHANGE_ORDER, after={"successor_arrival": smallest("received_at")}, split=split)
         .withColumn("delay_seconds", elapsed_micros(F.col("changed_at"), F.col("received_at")) / 1e6)
         .groupBy("feed", F.expr("date(changed_at) AS change_date"))
         .agg(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from sitegauge.functions.dates import add_days, format_date, time_literal
 from sitegauge.operators.changes import CHANGE_MARK, CHANGE_ORDER, NOT_DELETED, in_arrival_batches, update_where
 from sitegauge.operators.facts import time_of
-from sitegauge.operators.ordered import fold_around, greatest, in_blocks, smallest, total
+from sitegauge.operators.ordered import fold_around, greatest, smallest, total
+from sitegauge.operators.skew import has_heavy_key
 from sitegauge.sinks.files import stored
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import ORDERS_SCHEMA, read_orders, read_table, read_tables
-from sitegauge.storage import materialize, new_folder, observed
+from sitegauge.storage import new_folder, observed
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +52,21 @@ def close_stale_orders(
 def order_history(changes: DataFrame) -> DataFrame:
     """One row per version of an order, valid until the next change that alters or deletes it."""
     keys = ["order_id"]
-    distinct = changes.where("order_id IS NOT NULL").select(*keys, *CHANGE_ORDER, "op", *ORDER_VALUES).distinct()
-    blocks = in_blocks(distinct, keys, CHANGE_ORDER)
-    state = F.when(F.expr(NOT_DELETED), F.struct(*ORDER_VALUES)).alias("state")
-    compared = fold_around(blocks, keys, CHANGE_ORDER, before={"previous": greatest(F.struct(*CHANGE_ORDER, state))})
-    turning_points = materialize(compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"))
+    changes = changes.where("order_id IS NOT NULL").select(*keys, *CHANGE_ORDER, "op", *ORDER_VALUES)
+    split = has_heavy_key(changes, keys)
+    # Without a heavy order, one shuffle by order serves the removal of copies and both windows.
+    distinct = (changes if split else changes.repartition(*keys)).distinct()
+
+    state = F.when(F.expr(NOT_DELETED), F.struct(*ORDER_VALUES))
+    previous = {"previous": greatest(F.struct(*CHANGE_ORDER, state.alias("state")))}
+    compared = fold_around(distinct, keys, CHANGE_ORDER, before=previous, split=split)
     versions = fold_around(
-        turning_points,
+        compared.where(~state.eqNullSafe(F.col("previous.state"))).drop("previous"),
         keys,
         CHANGE_ORDER,
         before={"earlier_versions": total(F.expr(f"int({NOT_DELETED})"))},
         after={"valid_to": smallest("changed_at")},
+        split=split,
     )
     return versions.where(NOT_DELETED).selectExpr(
         "order_id",

@@ -6,24 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from sitegauge.session import shuffle_partitions
-from sitegauge.storage import checkpoint, checkpoint_measured
+from sitegauge.operators.skew import heavy_keys
+from sitegauge.storage import checkpoint_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# How many of the most frequent keys are considered for salting. Any other key holds less than a
-# ten-thousandth of the rows.
-SALTED_KEYS = 10_000
-
-# The share of rows from which key frequencies are estimated. It affects balance only, never results.
-FREQUENCY_SAMPLE = 0.02
-
 
 class Lookup:
     """A per-key table, computed once and measured, that large tables can be joined to.
 
     It is broadcast if its measured size is within :data:`BROADCAST_LIMIT_BYTES` and the session allows
-    broadcasts, so the large side is not shuffled at all. Otherwise the join shuffles, and frequent keys of
+    broadcasts, so the large side is not shuffled at all. Otherwise the join shuffles, and heavy keys of
     the large side are salted over as many tasks as their share of the rows calls for.
 
     ``measures`` are further aggregates over ``rows``; their values are in :attr:`measured`.
@@ -48,7 +41,7 @@ class Lookup:
         return self._salted_join(facts, how)
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        frequent = F.broadcast(_salt_counts(facts, self.keys))
+        heavy = F.broadcast(heavy_keys(facts, self.keys))
         # The input partition spreads identical rows. Doubles are left out: a retried task must choose the same
         # salts, and a recomputed sum may differ in its last digit.
         stable = [name for name, kind in facts.dtypes if "double" not in kind and "map<" not in kind]
@@ -57,14 +50,14 @@ class Lookup:
         keyless = " OR ".join(f"`{key}` IS NULL" for key in self.keys)
         salted_facts = (
             facts.withColumn("_scatter", scatter)
-            .join(frequent, self.keys, "left")
-            .withColumn("_salt", F.expr(f"if({keyless}, _scatter, pmod(_scatter, coalesce(_salts, 1)))"))
-            .drop("_scatter", "_salts")
+            .join(heavy, self.keys, "left")
+            .withColumn("_salt", F.expr(f"if({keyless}, _scatter, pmod(_scatter, coalesce(_parts, 1)))"))
+            .drop("_scatter", "_parts")
         )
         copies = (
-            self.rows.join(frequent, self.keys, "left")
-            .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
-            .drop("_salts")
+            self.rows.join(heavy, self.keys, "left")
+            .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))"))
+            .drop("_parts")
         )
         return salted_facts.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
@@ -85,14 +78,3 @@ def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, MapType):
         raise TypeError(f"The size of map column {value} cannot be measured")
     return "8"
-
-
-def _salt_counts(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """At most :data:`SALTED_KEYS` keys that would overfill a task, with ``_salts``, the tasks each needs."""
-    tasks = shuffle_partitions(facts.sparkSession)
-    counts = facts.select(*keys).sample(FREQUENCY_SAMPLE, seed=0).groupBy(*keys).count()
-    counts, measured = checkpoint_measured(counts, total=F.sum("count"))
-    # Several salts per task even out the chance that two of them hash to the same one.
-    salts = F.ceil(F.col("count") / (measured["total"] or 1) * tasks * 4)
-    frequent = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    return checkpoint(frequent.orderBy(F.desc("_salts")).limit(SALTED_KEYS))

@@ -15,6 +15,9 @@ from sitegauge.storage import materialize
 
 BLOCK = "_block"
 
+# F.asc or F.desc.
+Direction = Callable[[str], Column]
+
 
 class Fold(NamedTuple):
     """An aggregate over ``value`` whose partial results can be aggregated again or combined in pairs."""
@@ -48,24 +51,39 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def fold_around(
-    blocks: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Add to each row the named folds over the rows of its key that come strictly before or after it.
 
-    ``blocks`` comes from :func:`in_blocks` with the same ``keys`` and ``order``, which together must
-    identify a row. It may have been filtered since.
+    ``keys`` and ``order`` together must identify a row. A caller who has found no heavy key can turn ``split``
+    off, which saves a shuffle and a write.
     """
     folds = {name: (fold, F.asc) for name, fold in (before or {}).items()}
     folds |= {name: (fold, F.desc) for name, fold in (after or {}).items()}
+    if split:
+        partition, source = [*keys, BLOCK], _with_carried(in_blocks(rows, keys, order), keys, folds)
+    else:
+        partition, source = keys, rows
+
+    def folded(name: str) -> Column:
+        fold, direction = folds[name]
+        nearby = fold.aggregate(fold.value).over(_rows_passed(partition, order, direction))
+        return fold.combine(nearby, F.col(f"_carried_{name}") if split else F.lit(None)).alias(name)
+
+    return source.select(*rows.columns, *map(folded, folds))
+
 
-    def passed(partition: Sequence[str], columns: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(direction, columns))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+def _rows_passed(partition: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
+
+def _with_carried(blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, tuple[Fold, Direction]]) -> DataFrame:
+    """Add ``_carried_<name>``: each fold over the key's rows in the blocks that its direction has passed."""
     # Only a key that opens a block can lie in several, so both broadcasts have at most two rows per block.
     keyed = blocks.withColumn("_key", F.struct(*keys))
     opening_keys = keyed.groupBy(BLOCK).agg(F.min("_key").alias("_key")).drop(BLOCK)
@@ -74,21 +92,11 @@ def fold_around(
         .groupBy("_key", BLOCK)
         .agg(*[fold.aggregate(fold.value).alias(name) for name, (fold, _) in folds.items()])
     )
-    carried = summaries.select(
-        "_key",
-        BLOCK,
-        *[
-            fold.aggregate(name).over(passed(["_key"], [BLOCK], direction)).alias(f"_carried_{name}")
-            for name, (fold, direction) in folds.items()
-        ],
-    )
-
-    def folded(name: str) -> Column:
-        fold, direction = folds[name]
-        in_block = fold.aggregate(fold.value).over(passed([*keys, BLOCK], order, direction))
-        return fold.combine(in_block, F.col(f"_carried_{name}")).alias(name)
-
-    return keyed.join(F.broadcast(carried), ["_key", BLOCK], "left").select(*blocks.columns, *map(folded, folds))
+    carried = [
+        fold.aggregate(name).over(_rows_passed(["_key"], [BLOCK], direction)).alias(f"_carried_{name}")
+        for name, (fold, direction) in folds.items()
+    ]
+    return keyed.join(F.broadcast(summaries.select("_key", BLOCK, *carried)), ["_key", BLOCK], "left")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.functions.numbers import from_cents, to_cents
-from sitegauge.operators.ordered import fold_around, in_blocks, smallest
+from sitegauge.operators.ordered import fold_around, smallest
 from sitegauge.quality.checks import repeated_order_ids
 from sitegauge.sources.tables import read_orders, read_orders_and_lots
 
@@ -51,7 +51,7 @@ def id_gaps(ids: DataFrame) -> DataFrame:
         .selectExpr("table_name", "base + first AS first_id", "base + last AS last_id")
     )
     keys, order = ["table_name"], ["first_id"]
-    runs = fold_around(in_blocks(runs, keys, order), keys, order, after={"next_id": smallest("first_id")})
+    runs = fold_around(runs, keys, order, after={"next_id": smallest("first_id")})
     return runs.where("next_id - 1 > last_id").selectExpr(
         "table_name",
         "last_id + 1 AS gap_start",

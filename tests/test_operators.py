@@ -11,6 +11,7 @@ from sitegauge.operators import lookup, quantiles, sampling
 from sitegauge.operators.components import connected_components
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import BLOCK, first_rows, fold_around, greatest, in_blocks, smallest, total
+from sitegauge.operators.skew import has_heavy_key
 from tests.compare import assert_rows, physical_plan, tuples
 from tests.made_up import frame
 
@@ -20,6 +21,11 @@ def largest_share(rows, partition):
     return max(sizes) / sum(sizes)
 
 
+def test_heavy_keys_are_told_from_even_ones(spark):
+    assert not has_heavy_key(spark.range(100_000), ["id"])
+    assert has_heavy_key(spark.range(100_000).selectExpr("if(id < 10000, NULL, id) AS id"), ["id"])
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch):
     facts = spark.range(100)
     names = Lookup(spark.range(10).selectExpr("id", "repeat('x', 1000) AS name"), ["id"])
@@ -45,22 +51,23 @@ def test_a_salted_lookup_spreads_a_dominant_key(strained_spark, hot_key):
     assert largest_share(joined, F.spark_partition_id()) < 0.4
 
 
-def test_folds_cross_block_borders(strained_spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_folds_equal_brute_force_with_and_without_blocks(strained_spark, split):
     draw = random.Random(2)
     keys = ["hot"] * 8 + ["cold", None]
     rows = [(draw.choice(keys), place, draw.choice([None, draw.randint(-50, 50)])) for place in range(400)]
-    blocks = in_blocks(frame(strained_spark, rows, "key string, place bigint, value bigint"), ["key"], ["place"])
-    assert largest_share(blocks, BLOCK) < 0.3
+    table = frame(strained_spark, rows, "key string, place bigint, value bigint")
+    assert largest_share(in_blocks(table, ["key"], ["place"]), BLOCK) < 0.3
 
     before = {"sum": total("value"), "previous": greatest("place")}
-    folded = fold_around(blocks, ["key"], ["place"], before, after={"least": smallest("value")})
+    folded = fold_around(table, ["key"], ["place"], before, after={"least": smallest("value")}, split=split)
     expected = []
     for key, place, value in rows:
         earlier = [row for row in rows[:place] if row[0] == key]
         later = [row[2] for row in rows[place + 1 :] if row[0] == key and row[2] is not None]
         previous = earlier[-1][1] if earlier else None
         expected.append((key, place, value, sum(row[2] or 0 for row in earlier), previous, min(later, default=None)))
-    assert_rows(folded.drop(BLOCK), expected)
+    assert_rows(folded, expected)
 
 
 def test_first_rows_are_cut_before_the_shuffle(spark):

@@ -38,10 +38,13 @@ class Lookup:
             raise ValueError(f"A lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(facts, how)
+        heavy = heavy_keys(facts, self.keys)
+        if heavy is None:
+            return facts.join(self.rows.hint("merge"), self.keys, how)
+        return self._salted_join(facts, F.broadcast(heavy), how)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        heavy = F.broadcast(heavy_keys(facts, self.keys))
+    def _salted_join(self, facts: DataFrame, heavy: DataFrame, how: str) -> DataFrame:
+        """Deal the facts of each ``heavy`` key out to its parts, and give every part that key's rows."""
         # The input partition spreads identical rows. Doubles are left out: a retried task must choose the same
         # salts, and a recomputed sum may differ in its last digit.
         stable = [name for name, kind in facts.dtypes if "double" not in kind and "map<" not in kind]

@@ -6,36 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.session import shuffle_partitions
-from sitegauge.storage import checkpoint, checkpoint_measured
+from sitegauge.storage import checkpoint_measured
 
-# The share of rows from which key frequencies are estimated.
+# The share of rows from which key frequencies are estimated. Two sightings of a key may be chance.
 FREQUENCY_SAMPLE = 0.02
+CHANCE_SIGHTINGS = 2
 
-# A key is heavy if it holds more than this part of an average task's rows. Below 1, it leaves room for
-# several such keys hashing to the same task.
-HEAVY_SHARE_OF_TASK = 0.25
+# A key is heavy if it holds more than one such part of an average task's rows. That leaves room for
+# several keys, or parts of keys, that hash to the same task.
+PARTS_PER_TASK = 4
 
-# At most this many keys are reported. Any other holds less than a ten-thousandth of the rows.
-MAX_HEAVY_KEYS = 10_000
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The heavy values of ``keys``, null included, with the number of ``_parts`` each should be split into.
 
-def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*keys).sample(FREQUENCY_SAMPLE, seed=0).groupBy(*keys).count()
-
-
-def _heavy_share(rows: DataFrame) -> float:
-    return HEAVY_SHARE_OF_TASK / shuffle_partitions(rows.sparkSession)
+    There are fewer of them than :data:`PARTS_PER_TASK` times the shuffle partitions, however large ``rows`` is.
+    None if there are none. Only the key columns are read.
+    """
+    counts = rows.select(*keys).sample(FREQUENCY_SAMPLE, seed=0).groupBy(*keys).count()
+    counts, measured = checkpoint_measured(counts, total=F.sum("count"), largest=F.max("count"))
+    parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    part_size = max((measured["total"] or 0) / parts, CHANCE_SIGHTINGS)
+    if (measured["largest"] or 0) <= part_size:
+        return None
+    return counts.select(*keys, F.ceil(F.col("count") / part_size).alias("_parts")).where("_parts > 1")
 
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any value of ``keys``, null included, is heavy. Only the key columns are read."""
-    largest, total = _sampled_counts(rows, keys).agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest / total > _heavy_share(rows)
-
-
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most :data:`MAX_HEAVY_KEYS` heavy keys, each with ``_parts``, the number of parts to split it into."""
-    counts, measured = checkpoint_measured(_sampled_counts(rows, keys), total=F.sum("count"))
-    parts = F.ceil(F.col("count") / ((measured["total"] or 1) * _heavy_share(rows)))
-    heavy = counts.select(*keys, parts.alias("_parts")).where("_parts > 1")
-    return checkpoint(heavy.orderBy(F.desc("_parts")).limit(MAX_HEAVY_KEYS))
+    """Whether a shuffle of ``rows`` by ``keys`` would be unbalanced."""
+    return heavy_keys(rows, keys) is not None

@@ -12,6 +12,7 @@ from sitegauge.operators.components import connected_components
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import BLOCK, first_rows, fold_around, greatest, in_blocks, smallest, total
 from sitegauge.operators.skew import has_heavy_key
+from sitegauge.sources.tables import read_tables
 from tests.compare import assert_rows, physical_plan, tuples
 from tests.made_up import frame
 
@@ -26,6 +27,11 @@ def test_heavy_keys_are_told_from_even_ones(spark):
     assert has_heavy_key(spark.range(100_000).selectExpr("if(id < 10000, NULL, id) AS id"), ["id"])
 
 
+def test_the_awkward_tables_take_the_paths_for_heavy_keys(strained_spark, awkward_dir):
+    for table in read_tables(strained_spark, awkward_dir, "work_orders", "order_changes"):
+        assert has_heavy_key(table.where("order_id IS NOT NULL"), ["order_id"])
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch):
     facts = spark.range(100)
     names = Lookup(spark.range(10).selectExpr("id", "repeat('x', 1000) AS name"), ["id"])

@@ -7,6 +7,17 @@ from pyspark.sql import SparkSession
 from sitegauge.session import build_session
 from tests.made_up import AwkwardTables, write_tables
 
+# The tests run thousands of tiny jobs. These options cut what each costs to start; they change no plan.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SMALL_JOB_SETTINGS = {
+    "spark.broadcast.blockSize": "128k",
+    "spark.buffer.pageSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -14,15 +25,11 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The jobs are short here, so the JVM's optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
-            ),
-            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
+            **SMALL_JOB_SETTINGS,
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,113 +1,19 @@
-"""Bringing published KPIs up to date after changes, and showing what the changes did to them."""
+"""Correcting published order KPIs month by month, and showing what corrections do to them."""
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.functions.numbers import CENT_PARTS, cent_parts
-from sitegauge.operators.changes import (
-    CHANGE_MARK,
-    CHANGE_ORDER,
-    NOT_DELETED,
-    apply_changes,
-    before_and_after,
-    in_arrival_batches,
-)
-from sitegauge.operators.lookup import Lookup
-from sitegauge.operators.measures import (
-    KPIS,
-    LOT_TERMS,
-    ORDER_TERMS,
-    TERMS,
-    columns_ddl,
-    kpi_columns,
-    lot_terms,
-    order_terms,
-    sum_terms,
-    term_sums,
-    with_month_label,
-)
-from sitegauge.operators.ordered import last_row
+from sitegauge.operators.changes import apply_changes, before_and_after
+from sitegauge.operators.measures import order_terms, sum_terms, with_month_label
 from sitegauge.plans.mart import MART_KEY, order_kpis
 from sitegauge.session import run_together
 from sitegauge.sinks.files import stored, write_parquet
-from sitegauge.sinks.keyed_table import KeyedTable
-from sitegauge.sources.tables import read_orders_and_lots, read_tables
+from sitegauge.sources.tables import read_tables
 from sitegauge.storage import checkpoint, new_folder
 
-MONTH_CLOSES = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1), date(2026, 4, 1))
-
-
-class IncrementalKpis:
-    """A KPI table under ``folder`` that follows batches of order and lot changes without being rebuilt.
-
-    Two ledgers hold the terms that each order and each lot contributes. A batch is merged into them; the
-    terms it replaced are then subtracted from their site-months and the new ones added. Every table records
-    the batches it has taken, so a batch that stopped halfway is finished, not doubled, when it is rerun.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        def ledger(name: str, key: str, terms: Iterable[str]) -> KeyedTable:
-            entry = f"{key} bigint, site string, month date, {columns_ddl(terms)}, {CHANGE_MARK}"
-            return KeyedTable(spark, f"{folder}/{name}", entry, [key])
-
-        self.spark = spark
-        self.orders = ledger("orders", "order_id", ORDER_TERMS)
-        self.lots = ledger("lots", "prod_id", LOT_TERMS)
-        site_month = f"site string, year_month string, month date, {columns_ddl([*KPIS, *TERMS, *CENT_PARTS])}"
-        self.kpis = KeyedTable(spark, f"{folder}/kpis", site_month, MART_KEY)
-
-    def load(self, orders: DataFrame, lots: DataFrame) -> None:
-        """Build the table from the extracts, unless it has been built."""
-
-        def fill(ledger: KeyedTable, terms: DataFrame) -> DataFrame:
-            ledger.replace(terms.where("site IS NOT NULL"), version=0)
-            return ledger.read().withColumn("sign", F.lit(1))
-
-        self._book(fill, order_terms(orders), lot_terms(lots), version=0)
-
-    def apply(self, order_changes: DataFrame, lot_changes: DataFrame, batch_no: int) -> None:
-        """Take in batch ``batch_no``, counted from 1, and rewrite the site-months that it affects."""
-
-        def merge(ledger: KeyedTable, terms: DataFrame) -> DataFrame:
-            ledger.upsert_latest(terms, CHANGE_ORDER, batch_no)
-            return ledger.effect_of(batch_no)
-
-        mark = ["op", *CHANGE_ORDER]
-        self._book(merge, order_terms(order_changes, keep=mark), lot_terms(lot_changes, keep=mark), batch_no)
-
-    def _book(
-        self, enter: Callable[[KeyedTable, DataFrame], DataFrame], orders: DataFrame, lots: DataFrame, version: int
-    ) -> None:
-        """Have ``enter`` put the terms into both ledgers, and carry the signed entries it returns to the KPIs."""
-        if not self.kpis.has(version):
-            entries = run_together(self.spark, partial(enter, self.orders, orders), partial(enter, self.lots, lots))
-            self.kpis.upsert(self._corrected(DataFrame.unionByName(*entries, allowMissingColumns=True)), version)
-
-    def _corrected(self, entries: DataFrame) -> DataFrame:
-        """The site-months of ``entries`` after adding or, by their ``sign``, subtracting them."""
-        signed = (
-            entries.where(f"site IS NOT NULL AND {NOT_DELETED}")
-            .selectExpr("site", "month", "sign", *[f"sign * {term} AS {term}" for term in TERMS])
-            .withColumns(cent_parts(F.col("cost_cents")))
-        )
-        part_sums = [F.expr(f"coalesce(sum({part}), 0) AS {part}") for part in CENT_PARTS]
-        sums = (
-            signed.unionByName(self.kpis.read(), allowMissingColumns=True)
-            .groupBy("site", "month")
-            .agg(*term_sums(signed), *part_sums, F.count("sign").alias("corrections"))
-            .where("corrections > 0")
-            .withColumn("cost_cents", F.expr(" + ".join(CENT_PARTS)))
-        )
-        return with_month_label(sums).select("*", *kpi_columns([name for name in KPIS if name not in TERMS]))
-
-    def current(self) -> DataFrame:
-        """The stored KPIs of the site-months that still have an order or a lot."""
-        return self.kpis.read().where("order_rows + lot_rows > 0").select(*MART_KEY, *KPIS)
-
 
 def publish_order_kpis(orders: DataFrame, path: str) -> DataFrame:
     """Store the monthly order KPIs in one folder per month, so that single months can be rebuilt."""
@@ -117,7 +23,7 @@ def publish_order_kpis(orders: DataFrame, path: str) -> DataFrame:
 def backfill_months(orders: DataFrame, months: Sequence[str], path: str) -> DataFrame:
     """Rebuild the ``yyyy-MM`` months of the table at ``path`` from ``orders``, and return the whole table."""
     # Date text sorts like the dates it names, so this range reaches the scan and skips other months.
-    candidates = orders.where(F.col("created_at").between(min(months), f"{max(months)}-99"))
+    candidates = orders.where(F.col("created_at").cast("string").between(min(months), f"{max(months)}-99"))
     kpis = checkpoint(order_kpis(candidates).withColumn("rebuilt", F.lit(True)))
 
     # Dynamic partition overwrite would keep the old rows of a month that has lost all its orders.
@@ -154,58 +60,6 @@ def kpi_restatements(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def lot_progress_as_of(lots: DataFrame, changes: DataFrame, closes: Sequence[date] = MONTH_CLOSES) -> DataFrame:
-    """Each site's production figures as they stood at the start of each day in ``closes``.
-
-    Every state of a lot holds for a range of closes, so one pass over the lots serves all of them.
-    """
-    days = [f"DATE '{day}'" for day in sorted(set(closes))]
-    closes_passed = " + ".join(f"int(date(changed_at) >= {day})" for day in days)
-    values = ["prod_id", "site", "percent_complete", "defects"]
-    numbered = changes.where(f"prod_id IS NOT NULL AND date(changed_at) < {days[-1]}").selectExpr(
-        *values, "op", *CHANGE_ORDER, f"{closes_passed} AS first_close"
-    )
-    next_state = F.lead("first_close", default=len(days)).over(Window.partitionBy("prod_id").orderBy("first_close"))
-    states = checkpoint(last_row(numbered, ["prod_id", "first_close"], CHANGE_ORDER).withColumn("end", next_state))
-
-    first_changes = Lookup(states.groupBy("prod_id").agg(F.min("first_close").alias("end")), ["prod_id"])
-    extracted = first_changes.join(lots.select(*values), "left").fillna({"end": len(days)})
-    sums = (
-        states.where(NOT_DELETED)
-        .select(*values, "first_close", "end")
-        .unionByName(extracted.withColumn("first_close", F.lit(0)))
-        .where("site IS NOT NULL")
-        .groupBy("site", "first_close", "end")
-        .agg(
-            F.count("prod_id").alias("lots"),
-            F.expr("count_if(percent_complete < 100) AS unfinished"),
-            F.expr("sum(double(percent_complete)) AS percent_sum"),
-            F.count("percent_complete").alias("percent_count"),
-            F.sum("defects").alias("defects"),
-        )
-    )
-    return (
-        sums.selectExpr("*", f"explode(slice(array({', '.join(days)}), first_close + 1, end - first_close)) AS as_of")
-        .groupBy("as_of", "site")
-        .agg(
-            F.expr("sum(lots) AS production_count"),
-            F.expr("sum(unfinished) AS unfinished_count"),
-            F.expr("coalesce(try_divide(sum(percent_sum), sum(percent_count)), 0) AS avg_percent_complete"),
-            F.expr("coalesce(sum(defects), 0) AS defects_total"),
-        )
-    )
-
-
-def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the KPI table and bring it up to date from the change feeds, batch by batch."""
-    kpis = IncrementalKpis(spark, new_folder(spark, "kpis"))
-    kpis.load(*read_orders_and_lots(spark, data_dir))
-    feeds = map(in_arrival_batches, read_tables(spark, data_dir, "order_changes", "lot_changes"))
-    for batch_no, (order_changes, lot_changes) in enumerate(zip(*feeds), 1):
-        kpis.apply(order_changes, lot_changes, batch_no)
-    return kpis.current()
-
-
 def month_backfill_job(
     spark: SparkSession, data_dir: str, months: Sequence[str] = ("2025-10", "2025-11", "2025-12")
 ) -> DataFrame:
@@ -221,8 +75,3 @@ def month_backfill_job(
 def kpi_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which published monthly order figures were changed by late, corrected or deleted orders."""
     return kpi_restatements(*read_tables(spark, data_dir, "work_orders", "order_changes"))
-
-
-def lot_progress_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct each site's production KPIs as they stood at each month's close."""
-    return lot_progress_as_of(*read_tables(spark, data_dir, "production_lots", "lot_changes"))

@@ -1,6 +1,7 @@
 """The five standing checks on raw orders and lots. Findings are reported; they never stop a run."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,16 @@ log = logging.getLogger(__name__)
 NEGATIVE_COST = "cost < 0"
 PERCENT_OUT_OF_RANGE = "percent_complete NOT BETWEEN 0 AND 100 AND NOT isnan(percent_complete)"
 
+# Orders are checked in blocks of 64 neighbouring ids, with all null ids in a block of their own. The ids seen in a
+# block fit into one word, so counting distinct ids shuffles a row per block instead of a row per order.
+ID_BLOCK = "shiftright(order_id, 6)"
+_DISTINCT_IDS_IN_BLOCK = "bit_count(bit_or(shiftleft(1L, int(coalesce(order_id, 0) & 63))))"
+
 # The rules in report order: the message, and the aggregate that counts its violations.
 ORDER_RULES = {
     "Nulls in orders.order_id": "count_if(order_id IS NULL)",
     "Nulls in orders.created_at": "count_if(created_at IS NULL)",
-    "Duplicated order_id in orders": "count(*) - count(DISTINCT order_id) - least(count_if(order_id IS NULL), 1)",
+    "Duplicated order_id in orders": f"count(*) - {_DISTINCT_IDS_IN_BLOCK}",
     "Negative cost values found": f"count_if({NEGATIVE_COST})",
 }
 LOT_RULES = {
@@ -29,19 +35,32 @@ LOT_RULES = {
 }
 
 
-def check_rules(rows: DataFrame, rules: dict[str, str], first_rule_no: int = 1) -> DataFrame:
-    """One row per rule with its ``violations`` and whether it ``passed``, from a single scan of ``rows``."""
+def check_rules(
+    rows: DataFrame, rules: Mapping[str, str], first_rule_no: int = 1, blocks: Sequence[str] = ()
+) -> DataFrame:
+    """One row per rule with its ``violations`` and whether it ``passed``, from a single scan of ``rows``.
+
+    Violations are counted per value of the SQL expressions ``blocks``, and added up.
+    """
+    counts = [F.expr(count).alias(f"rule_{number}") for number, count in enumerate(rules.values(), first_rule_no)]
     findings = [
-        F.struct(F.lit(number).alias("rule_no"), F.lit(message).alias("message"), F.expr(count).alias("violations"))
-        for number, (message, count) in enumerate(rules.items(), first_rule_no)
+        F.struct(
+            F.lit(number).alias("rule_no"),
+            F.lit(message).alias("message"),
+            F.zeroifnull(F.sum(f"rule_{number}")).alias("violations"),
+        )
+        for number, message in enumerate(rules, first_rule_no)
     ]
-    counted = rows.agg(F.array(*findings).alias("findings")).selectExpr("inline(findings)")
-    return counted.selectExpr("*", "violations = 0 AS passed")
+    counted = rows.groupBy(*map(F.expr, blocks)).agg(*counts).agg(F.array(*findings).alias("findings"))
+    return counted.selectExpr("inline(findings)").selectExpr("*", "violations = 0 AS passed")
 
 
 def quality_report(orders: DataFrame, lots: DataFrame) -> DataFrame:
     """The five checks with their numbers of violations. All null ids count as one repeated id."""
-    return check_rules(orders, ORDER_RULES).union(check_rules(lots, LOT_RULES, len(ORDER_RULES) + 1))
+    # Some sources store ids as floating point, with NaN for a missing one.
+    orders = orders.withColumn("order_id", F.col("order_id").try_cast("bigint"))
+    on_orders = check_rules(orders, ORDER_RULES, blocks=[ID_BLOCK])
+    return on_orders.union(check_rules(lots, LOT_RULES, first_rule_no=len(ORDER_RULES) + 1))
 
 
 def log_findings(report: DataFrame) -> list[str]:

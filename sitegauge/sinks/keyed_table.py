@@ -34,9 +34,13 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
+    def version(self) -> int:
+        """The last version that the table has taken, or -1. A writer that restarts goes on with the next."""
+        return max(map(_version, self._commits()), default=-1)
+
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
-        return any(_version(commit) >= version for commit in self._commits()[-1:])
+        return self.version() >= version
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. Columns that they lack are null."""
@@ -103,7 +107,7 @@ class KeyedTable:
 
     def superseded_paths(self) -> list[str]:
         """Markers and folders of old or abandoned writes that neither a read nor a resumed batch needs."""
-        newest = max(map(_version, self._commits()), default=0)
+        newest = self.version()
         needed = set(chain(*self._live(), *self._live(before=newest)))
         return [
             f"{folder}/{name}"

@@ -26,6 +26,8 @@ PEOPLE_SCHEMA = "emp_id bigint, name string, site string"
 SUPPLIERS_SCHEMA = "supplier_id bigint, name string"
 UPLOADS_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 
+DATE_TEXT_COLUMNS = ("created_at", "completed_at", "start_date")
+
 SCHEMAS = {
     "work_orders": ORDERS_SCHEMA,
     "production_lots": LOTS_SCHEMA,

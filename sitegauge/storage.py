@@ -106,7 +106,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def rename_files(spark: SparkSession, folder: str, new_name: Callable[[str, str], str]) -> None:
-    """Rename the part files in ``folder`` and its partition folders to ``new_name(folder name, file name)``."""
+    """Rename the non-empty part files in ``folder`` and its partitions to ``new_name(folder name, file name)``."""
     file_system, root = _locate(spark, folder)
     path_class = _path_class(spark)
     folders = [(root, root.getName())]
@@ -114,7 +114,7 @@ def rename_files(spark: SparkSession, folder: str, new_name: Callable[[str, str]
         for entry in file_system.listStatus(location):
             path = entry.getPath()
             name = path.getName()
-            if name.startswith("part-"):
+            if name.startswith("part-") and entry.getLen():
                 if not file_system.rename(path, path_class(location, new_name(folder_name, name))):
                     raise OSError(f"Could not rename {path.toString()}")
             elif "=" in name:

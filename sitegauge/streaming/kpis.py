@@ -10,7 +10,10 @@ from sitegauge.streaming.job import StreamJob, replay
 
 
 class KpiStream(StreamJob):
-    """Runs the batch KPI plan on streams. Its state is one row of sums per site and month."""
+    """Runs the batch KPI plan on streams. Its state is one row of sums per site and month.
+
+    A row carries the staff and supplier counts of the batch that last changed it.
+    """
 
     output_mode = "update"
 

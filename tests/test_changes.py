@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from sitegauge.changes.kpis import IncrementalKpis, backfill_months, publish_order_kpis
+from sitegauge.changes.kpis import backfill_months, publish_order_kpis
 from sitegauge.changes.orders import StoredOrders, close_stale_orders, order_history
+from sitegauge.changes.refresh import IncrementalKpis
 from tests.compare import assert_rows, tuples
 from tests.made_up import change, frame
 

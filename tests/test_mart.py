@@ -138,6 +138,13 @@ def test_findings_are_logged_in_rule_order(tables, caplog):
     assert len(caplog.messages) == 5
 
 
+def test_repeated_ids_are_counted_across_the_whole_number_range(spark):
+    ids = [None, None, None, 0, 63, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), -(2**63), *range(128, 192)]
+    orders = frame(spark, [(order_id, "A", "", None, 1.0) for order_id in ids], "work_orders")
+    report = quality_report(orders, frame(spark, [], "production_lots"))
+    assert report.where("rule_no = 3").first().violations == len(ids) - len(set(ids))
+
+
 def test_clean_rows_pass_all_checks(spark):
     report = quality_report(frame(spark, ORDERS[:3], "work_orders"), frame(spark, LOTS[:2], "production_lots"))
     assert log_findings(report) == []

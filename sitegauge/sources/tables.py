@@ -76,9 +76,15 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A stream of the rows of the Parquet files that land anywhere under ``folder``."""
-    return file_stream_reader(spark).schema(schema).parquet(folder)
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that land anywhere under ``folder``.
+
+    A batch takes all new files, or at most ``files_per_batch`` so that a large backlog is worked off in steps.
+    """
+    reader = file_stream_reader(spark).schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

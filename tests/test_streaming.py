@@ -90,6 +90,20 @@ def test_a_late_change_withdraws_a_stall_alert(spark, tmp_path):
     assert alerts_after((4, 7, 14), (5, None, 28.001)) == [3]
 
 
+def test_a_late_insert_makes_an_earlier_completion_count(spark, tmp_path):
+    job, inbox = OrderCompletions(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    arrivals = [
+        change(2, 7, "U", 3, "Early", "2026-01-01", "2026-01-04", 1.0),
+        change(3, 7, "I", 9, "Late", "2026-01-01", "2026-01-10", 1.0),
+        change(1, 7, "I", 0, "Early", "2026-01-01", None, 1.0),
+    ]
+    for arrival in arrivals:
+        frame(spark, [arrival], "order_changes").write.mode("append").parquet(inbox)
+    job.start(read_inbox(spark, inbox, SCHEMAS["order_changes"], files_per_batch=1)).awaitTermination()
+    assert_rows(job.matches.read(before=3).select("site", "lead_days"), [("Late", 9)])
+    assert_rows(job.result().select("site", "lead_days"), [("Early", 3)])
+
+
 def test_headcounts_follow_files_in_a_folder_across_a_stop(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

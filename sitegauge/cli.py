@@ -18,12 +18,14 @@ from sitegauge.sinks.files import write_parquet
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+REPORTING_PACKAGES = ("analytics", "changes", "models", "plans", "quality", "sources", "streaming")
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name. A job is a function ``<name>_job(spark, data_dir)`` in one of the subpackages."""
+
+def find_jobs(packages: Sequence[str] = REPORTING_PACKAGES) -> dict[str, Job]:
+    """The jobs of these subpackages by name. A job is a function ``<name>_job(spark, data_dir)``."""
     jobs = {}
-    for module in pkgutil.walk_packages(sitegauge.__path__, "sitegauge."):
-        if module.name.count(".") == 2:
+    for package in (importlib.import_module(f"sitegauge.{name}") for name in packages):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             jobs |= {name.removesuffix("_job"): job for name, job in functions if name.endswith("_job")}
     return dict(sorted(jobs.items()))

@@ -3,14 +3,14 @@
 from datetime import datetime
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitegauge.operators.facts import in_calendar, lot_facts, order_facts
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.measures import with_month_label
 from sitegauge.operators.ordered import first_rows
-from sitegauge.operators.quantiles import exact_median, values_reaching
+from sitegauge.operators.quantiles import values_reaching
 from sitegauge.sources.tables import EXTRACTED_AT, read_orders_and_lots
 from sitegauge.storage import checkpoint
 
@@ -24,9 +24,11 @@ ORDER_MEASURES = {
 }
 LOT_MEASURES = {"defects_per_lot": "defects", "avg_percent_complete": "percent_complete"}
 
-# A mean needs this many rows, and a site this many such months, to say what is usual.
-MIN_ROWS = 10
-MIN_MONTHS = 6
+# What is usual in the company says as much about a site as this many of the site's own rows.
+COMPANY_ROWS = 2
+
+# The least scale of a measure's residuals, for one that hardly ever varies.
+MIN_SCALE = 0.05
 
 # Completion and lead time of a month are final only this many of the site's usual lead times after its end.
 SETTLING_MEASURES = ("avg_lead_days", "completion_rate")
@@ -47,40 +49,105 @@ def _observations(orders: DataFrame, lots: DataFrame) -> DataFrame:
     return rows.union(stacked(lot_facts(lots), "prod_id", LOT_MEASURES)).where("row_value IS NOT NULL")
 
 
-def measure_deviations(observations: DataFrame, as_of: datetime) -> DataFrame:
-    """Per site, month and measure: the ``actual`` and ``expected`` value, and their robust ``deviation``.
+def _cells(observations: DataFrame) -> DataFrame:
+    """Per site, month and measure, its ``rows`` and ``actual`` value.
+
+    Volume is 0 in a month without orders, from the site's first month to the one after its last, so that a
+    site that falls silent is noticed once. No month is added after the last of the whole company.
+    """
+    actual = F.expr(f"if(measure = '{VOLUME}', count(*), avg(row_value)) AS actual")
+    filled = checkpoint(observations.groupBy(*_CELL).agg(F.count("*").alias("rows"), actual))
+    spans = filled.groupBy("site").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = spans.withColumn("end", filled.agg(F.max("month")).scalar()).selectExpr(
+        "site", "explode(sequence(first, least(add_months(last, 1), end), INTERVAL 1 MONTH)) AS month"
+    )
+    zeros = months.selectExpr("*", f"'{VOLUME}' AS measure", "0L AS rows", "0D AS actual")
+    return filled.unionByName(zeros.join(filled, _CELL, "left_anti"))
+
 
-    On a logarithmic scale, the expected value is the site's median month plus the median shift of all sites
-    in that month, which is its season. Residuals are weighted by the root of their number of rows, so that
-    small sites are not flagged for chance alone.
+def _with_site_levels(cells: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the logarithmic ``level``, the site's usual one, the cell's ``weight`` in rows, and why it is ``unscored``.
+
+    A site's median month is shrunk towards the company's by how few rows its other months have. The weight allows
+    for chance both in the cell and in that usual level.
     """
-    site = Window.partitionBy("site", "measure")
-    usual_lead = "max(if(measure = 'avg_lead_days', sinh(site_level), 0)) OVER (PARTITION BY site)"
-    is_settled = f"datediff(DATE '{as_of.date()}', last_day(month)) >= {SETTLING_LEADS} * {usual_lead}"
-    cells = checkpoint(
-        observations.groupBy(*_CELL)
-        .agg(F.count("*").alias("rows"), F.avg("row_value").alias("mean"))
-        .where(f"rows >= {MIN_ROWS} OR measure = '{VOLUME}'")
-        .withColumn("actual", F.expr(f"if(measure = '{VOLUME}', rows, mean)"))
-        .withColumn("level", F.asinh("actual"))
-        .withColumns({"site_level": F.median("level").over(site), "months": F.count("*").over(site)})
-        .withColumn("rows", F.expr(f"if(measure = '{VOLUME}', sinh(site_level), rows)"))
-        .withColumn("is_settled", F.expr(is_settled) | ~F.col("measure").isin(*SETTLING_MEASURES))
-        .where(f"is_settled AND months >= {MIN_MONTHS} AND rows >= {MIN_ROWS}")
+    site = "OVER (PARTITION BY site, measure)"
+    usual_lead = "max(if(measure = 'avg_lead_days', sinh(own_level), 0)) OVER (PARTITION BY site)"
+    age = f"datediff(DATE '{as_of.date()}', last_day(month))"
+    unscored = f"""CASE WHEN measure IN {SETTLING_MEASURES} AND {age} < {SETTLING_LEADS} * {usual_lead}
+                        THEN 'not_settled'
+                        WHEN measure = '{VOLUME}' AND other_rows = 0 THEN 'no_other_orders' END"""
+    cells = cells.withColumn("level", F.asinh("actual"))
+    company = values_reaching(cells, ["measure"], "level", {"middle": "total / 2"})
+    shrunk = f"(other_rows * own_level + {COMPANY_ROWS} * company_level) / (other_rows + {COMPANY_ROWS})"
+    weight = f"rows * (other_rows + {COMPANY_ROWS}) / (rows + other_rows + {COMPANY_ROWS})"
+    # One company level per measure.
+    return (
+        cells.join(F.broadcast(company.selectExpr("measure", "value AS company_level")), "measure")
+        .selectExpr(
+            "*",
+            f"coalesce(median(if(rows > 0, level, NULL)) {site}, 0) AS own_level",
+            f"sum(rows) {site} - rows AS other_rows",
+        )
+        .selectExpr(
+            *_CELL,
+            "actual",
+            "level",
+            f"if(measure = '{VOLUME}', own_level, {shrunk}) AS site_level",
+            f"if(measure = '{VOLUME}', sinh(own_level), {weight}) AS weight",
+            f"{unscored} AS unscored",
+        )
     )
+
+
+def measure_deviations(observations: DataFrame, as_of: datetime) -> DataFrame:
+    """Per site, month and measure: ``actual``, ``expected`` and their robust ``deviation``, or why it is ``unscored``.
+
+    On a logarithmic scale, the expected value is the site's usual level plus the weighted median shift of all sites
+    in that month, which is its season. Residuals of means grow with the root of their weight, and volumes are
+    compared by their roots, so that small sites are not flagged for chance alone.
+    """
+    cells = checkpoint(_with_site_levels(_cells(observations), as_of))
+    scored, season = cells.where("unscored IS NULL"), ["month", "measure"]
+    shifts = values_reaching(scored, season, "level - site_level", {"middle": "total / 2"}, "ceil(sqrt(weight))")
     # A site alone in a month would be compared with itself.
-    shifts = exact_median(cells, ["month", "measure"], "level - site_level", "shift").where("value_count >= 3")
+    shifts = shifts.selectExpr(*season, "value AS shift").join(scored.groupBy(*season).count(), season)
+    residual = f"""if(measure = '{VOLUME}', 2 * (sqrt(actual + 0.375) - sqrt(expected + 0.375)),
+                      (level - asinh(expected)) * sqrt(weight))"""
     residuals = checkpoint(
-        cells.join(shifts, ["month", "measure"], "left")
-        .withColumn("expected_level", F.expr("site_level + coalesce(shift, 0)"))
-        .withColumn("residual", F.expr("(level - expected_level) * sqrt(rows)"))
+        scored.join(shifts.where("count >= 3"), season, "left")
+        .withColumn("expected", F.expr("sinh(site_level + coalesce(shift, 0))"))
+        .withColumn("expected", F.expr(f"if(measure = '{VOLUME}', greatest(expected, 0), expected)"))
+        .withColumn("residual", F.expr(residual))
     )
     # The fitted medians pull the small residuals towards 0, so the scale is read further out.
-    scales = values_reaching(residuals, ["measure"], "abs(residual)", {"usual": "total * 0.9"}).where("value > 1e-9")
-    scales = scales.selectExpr("measure", f"value / {NormalDist().inv_cdf(0.95)}D AS scale")
+    scales = values_reaching(residuals, ["measure"], "abs(residual)", {"usual": "total * 0.9"}, "ceil(sqrt(weight))")
+    scales = scales.selectExpr("measure", f"greatest(value / {NormalDist().inv_cdf(0.95)}D, {MIN_SCALE}D) AS scale")
     # One scale per measure.
-    return residuals.join(F.broadcast(scales), "measure").selectExpr(
-        *_CELL, "actual", "sinh(expected_level) AS expected", "residual / scale AS deviation"
+    deviations = residuals.join(F.broadcast(scales), "measure").selectExpr(
+        *_CELL, "actual", "expected", "residual / scale AS deviation"
+    )
+    unscored = cells.where("unscored IS NOT NULL").select(*_CELL, "actual", "unscored")
+    return deviations.unionByName(unscored, allowMissingColumns=True)
+
+
+def _with_month_scores(deviations: DataFrame) -> DataFrame:
+    """Add the site-month's number of scored ``measures``, the sum of their ``squares``, and its ``anomaly_score``."""
+    month = "OVER (PARTITION BY site, month)"
+    # The Wilson-Hilferty transformation of a chi-square variable.
+    score = "(cbrt(squares / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
+    return deviations.selectExpr(
+        "*", f"sum(deviation * deviation) {month} AS squares", f"count(deviation) {month} AS measures"
+    ).selectExpr("*", f"if(measures > 0, {score}, NULL) AS anomaly_score")
+
+
+def anomaly_scores(orders: DataFrame, lots: DataFrame, as_of: datetime = EXTRACTED_AT) -> DataFrame:
+    """Every site-month with its ``anomaly_score``, the number of scored measures, and the others with the reason."""
+    scores = _with_month_scores(measure_deviations(_observations(orders, lots), as_of))
+    return with_month_label(scores).groupBy("site", "year_month").agg(
+        F.max("anomaly_score").alias("anomaly_score"),
+        F.max("measures").alias("scored_measures"),
+        F.expr("array_join(sort_array(collect_list(measure || ': ' || unscored)), ', ') AS unscored"),
     )
 
 
@@ -93,33 +160,29 @@ def explain_anomalies(
     with different numbers of measures compare. ``contribution`` is a measure's share of that sum. A
     measure is named if its share is above average or it would be unusual on its own. The examples are the
     rows that pull furthest in the unusual direction; volume has none.
+
+    These rows have the ``finding`` ``unusual``. A measure that cannot be judged gets a row with the reason
+    instead: ``not_settled`` while its orders are still being completed, or ``no_other_orders`` to compare with.
     """
     observations = _observations(orders, lots)
-    month = "OVER (PARTITION BY site, month)"
-    # The Wilson-Hilferty transformation of a chi-square variable.
-    score = "(cbrt(squares / measures) - 1 + 2 / (9 * measures)) / sqrt(2 / (9 * measures))"
+    scores = checkpoint(_with_month_scores(measure_deviations(observations, as_of)))
     causes = Lookup(
-        measure_deviations(observations, as_of)
-        .selectExpr("*", f"sum(deviation * deviation) {month} AS squares", f"count(*) {month} AS measures")
-        .where(f"{score} >= {min_score}")
-        .where(f"deviation * deviation >= squares / measures OR abs(deviation) >= {min_score}")
-        .selectExpr(
-            *_CELL,
-            f"{score} AS anomaly_score",
-            "actual",
-            "expected",
-            "deviation",
-            "try_divide(deviation * deviation, squares) AS contribution",
-        ),
+        scores.where(f"anomaly_score >= {min_score}")
+        .where(f"deviation * deviation * measures >= squares OR abs(deviation) >= {min_score}")
+        .withColumn("contribution", F.expr("try_divide(deviation * deviation, squares)")),
         _CELL,
     )
     pull = F.expr("row_value * sign(deviation)")
     behind = causes.join(observations.where(f"measure <> '{VOLUME}'")).withColumn("pull", pull)
-    evidence = first_rows(behind, _CELL, [F.desc("pull"), F.asc_nulls_last("row_id")], examples)
-    explained = evidence.unionByName(causes.rows.where(f"measure = '{VOLUME}'"), allowMissingColumns=True)
+    explained = (
+        first_rows(behind, _CELL, [F.desc("pull"), F.asc_nulls_last("row_id")], examples)
+        .unionByName(causes.rows.where(f"measure = '{VOLUME}'"), allowMissingColumns=True)
+        .unionByName(scores.where("unscored IS NOT NULL"), allowMissingColumns=True)
+    )
     return with_month_label(explained).select(
         "site",
         "year_month",
+        F.expr("coalesce(unscored, 'unusual') AS finding"),
         "anomaly_score",
         "measure",
         "actual",
@@ -132,6 +195,11 @@ def explain_anomalies(
     )
 
 
+def anomaly_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how unusual every site-month is, also those without orders, and name what could not be judged."""
+    return anomaly_scores(*read_orders_and_lots(spark, data_dir))
+
+
 def anomaly_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find site-months whose KPIs are jointly unusual, and name the measures and rows behind each."""
     return explain_anomalies(*read_orders_and_lots(spark, data_dir))

@@ -1,9 +1,14 @@
 """Peer groups of sites with similar lead time, cost and defects, by k-means."""
 
+import json
+from collections import defaultdict
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.functions.draws import uniform
 from sitegauge.operators.facts import order_facts, priced_orders
 from sitegauge.operators.quantiles import exact_median
 from sitegauge.sources.tables import read_orders_and_lots
@@ -11,10 +16,9 @@ from sitegauge.storage import checkpoint_measured
 
 PROFILE = ("avg_lead_days", "median_cost", "defects_per_lot")
 
-# Starting centres are the best of several tries on at most this many profiles. The groups themselves are
-# always formed from all sites.
-SEED_PROFILES = 2_000
-SEED_TRIES = 25
+# So many k-means runs share each pass over all sites. After the first steps, only the best goes on.
+TRIES = 32
+SHARED_STEPS = 5
 
 
 def site_profiles(orders: DataFrame, lots: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -36,27 +40,24 @@ def site_profiles(orders: DataFrame, lots: DataFrame, min_rows: int = 30) -> Dat
 def peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Add ``peer_group``, numbered from 1 by each group's first site. Every site is nearest to its own mean."""
     points = _standardized(profiles)
-    sample = points.groupBy("point").agg(F.xxhash64(F.min("site")).alias("draw")).orderBy("draw").limit(SEED_PROFILES)
-    seeds = np.array([row.point for row in sample.collect()])
-    if not seeds.size:
+    tries = _starting_centers(points, groups)
+    if not tries.size:
         return points.select(*profiles.columns, F.lit(1).alias("peer_group"))
 
-    centers = _starting_centers(seeds, groups)
-    while True:
-        assigned = points.withColumn("nearest", _nearest(centers))
-        summary = assigned.groupBy("nearest.center").agg(
-            F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(PROFILE))]).alias("mean"),
-            F.min("site").alias("first_site"),
-            F.max(F.struct("nearest.distance", "point")).alias("farthest"),
-        )
-        members = {row.center: row for row in summary.collect()}
-        centers, previous = _moved_centers(members, len(centers)), centers
-        if np.allclose(centers, previous, rtol=0, atol=1e-11):
+    for step in count(1):
+        summaries = _group_summaries(points, tries)
+        if step == SHARED_STEPS:
+            best = np.argmin([sum(row.cost for row in members.values()) for members in summaries])
+            tries, summaries = tries[[best]], [summaries[best]]
+        moved = np.array([_moved_centers(members, tries.shape[1]) for members in summaries])
+        if step >= SHARED_STEPS and np.allclose(moved, tries, rtol=0, atol=1e-11):
             break
+        tries = moved
 
+    (members,) = summaries
     by_first_site = sorted(members, key=lambda center: members[center].first_site)
     number = F.array_position(F.lit(by_first_site), F.col("nearest.center")).cast("int")
-    return assigned.select(*profiles.columns, number.alias("peer_group"))
+    return _with_nearest(points, tries).select(*profiles.columns, number.alias("peer_group"))
 
 
 def _standardized(profiles: DataFrame) -> DataFrame:
@@ -73,40 +74,52 @@ def _standardized(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("point", F.array(*map(axis, PROFILE)))
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    """The squared ``distance`` from ``point`` to the nearest of ``centers``, and the number of that ``center``."""
-    distances = [
-        " + ".join(f"pow(point[{axis}] - {value:.17g}D, 2)" for axis, value in enumerate(center)) for center in centers
-    ]
-    options = [f"struct({distance} AS distance, {number} AS center)" for number, distance in enumerate(distances)]
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _moved_centers(members: dict[int, Row], count: int) -> np.ndarray:
-    """Each group's mean. A group that lost all its sites starts again at the worst-fitting site."""
-    worst_fit = max(row.farthest for row in members.values()).point
-    return np.array([members[center].mean if center in members else worst_fit for center in range(count)])
+def _with_nearest(points: DataFrame, tries: np.ndarray) -> DataFrame:
+    """Each point once per ``try_no``, with that try's ``nearest`` ``center`` and the squared ``distance`` to it."""
+    all_centers = F.from_json(F.lit(json.dumps(tries.tolist())), "array<array<array<double>>>")
+    distance = " + ".join(f"pow(point[{axis}] - place[{axis}], 2)" for axis in range(len(PROFILE)))
+    nearest = f"array_min(transform(centers, (place, number) -> struct({distance} AS distance, number AS center)))"
+    tried = points.select("*", F.posexplode(all_centers).alias("try_no", "centers"))
+    return tried.withColumn("nearest", F.expr(nearest))
 
 
-def _starting_centers(points: np.ndarray, groups: int) -> np.ndarray:
-    """The best centres that repeated k-means++ finds for a small set of distinct points."""
-    random = np.random.default_rng(0)
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centers) ** 2).sum(axis=2)
+def _group_summaries(points: DataFrame, tries: np.ndarray) -> list[dict[int, Row]]:
+    """For each try, by centre: the ``mean``, ``cost``, ``first_site`` and ``farthest`` point of its sites."""
+    groups = _with_nearest(points, tries).groupBy("try_no", "nearest.center")
+    summary = groups.agg(
+        F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(PROFILE))]).alias("mean"),
+        F.sum("nearest.distance").alias("cost"),
+        F.min("site").alias("first_site"),
+        F.max(F.struct("nearest.distance", "point")).alias("farthest"),
+    )
+    members = defaultdict(dict)
+    for row in summary.collect():
+        members[row.try_no][row.center] = row
+    return [members[try_no] for try_no in range(len(tries))]
 
-    def one_try() -> np.ndarray:
-        centers = random.choice(points, 1)
-        while len(centers) < groups and (gaps := distances(centers).min(axis=1)).any():
-            centers = np.vstack([centers, random.choice(points, p=gaps / gaps.sum())])
-        previous, nearest = None, distances(centers).argmin(axis=1)
-        while not np.array_equal(previous, nearest):
-            for number in np.unique(nearest):
-                centers[number] = points[nearest == number].mean(axis=0)
-            previous, nearest = nearest, distances(centers).argmin(axis=1)
-        return centers
 
-    return min((one_try() for _ in range(SEED_TRIES)), key=lambda centers: distances(centers).min(axis=1).sum())
+def _moved_centers(members: dict[int, Row], groups: int) -> np.ndarray:
+    """Each group's mean. A group that lost all its sites starts again at the worst-fitting site."""
+    worst_fit = max(row.farthest for row in members.values()).point
+    return np.array([members[center].mean if center in members else worst_fit for center in range(groups)])
+
+
+def _starting_centers(points: DataFrame, groups: int) -> np.ndarray:
+    """The k-means++ centres of every try, fewer than ``groups`` only if there are fewer distinct points.
+
+    A site is drawn in proportion to its squared distance from the earlier centres: each gets an exponential
+    waiting time at that rate, and the shortest wins.
+    """
+    tries = np.empty((TRIES, 0, len(PROFILE)))
+    for number in range(groups):
+        rate = F.coalesce("nearest.distance", F.lit(1.0))
+        wait = -F.log1p(-uniform(number, "center", "try_no", "site")) / rate
+        candidates = _with_nearest(points, tries).where(rate > 0)
+        drawn = candidates.groupBy("try_no").agg(F.min_by("point", wait)).collect()
+        if len(drawn) < TRIES:
+            break
+        tries = np.concatenate([tries, [[point] for _, point in sorted(drawn)]], axis=1)
+    return tries
 
 
 def peer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,8 @@ LINKS = {
     "poisson": ("ln(greatest({}, 1e-9))", "exp(greatest(least({}, 50), -50))"),
 }
 
-# The feature is rounded to this step to form cells. Further than MAX_DEVIATION from its site's mean it is
-# taken for a placeholder or a keying error, and treated as missing.
+# The feature is rounded to this step to form cells.
 FEATURE_STEP = 0.125
-MAX_DEVIATION = 2
 
 TERMS = {
     "site_level": "level",
@@ -52,7 +50,10 @@ _SITE_KEY = "lower(trim(site)) AS site_key"
 
 @dataclass(frozen=True)
 class SiteModel:
-    """A fitted model. The rows it is given need ``site``, ``month`` and a nullable numeric ``feature``."""
+    """A fitted model. The rows it is given need ``site``, ``month`` and a nullable numeric ``feature``.
+
+    If it predicts from the site means alone, ``fallback_reason`` says why.
+    """
 
     family: str
     overall_mean: float
@@ -60,10 +61,16 @@ class SiteModel:
     intercept: float
     coefficients: dict[str, float]
     sites: Lookup
+    max_deviation: float = 2
+    fallback_reason: str | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, family: str, prior_rows: float) -> "SiteModel":
-        """Learn the ``outcome`` of ``rows``. Each site also gets ``prior_rows`` rows at the overall mean."""
+    def fit(cls, rows: DataFrame, family: str, prior_rows: float, max_deviation: float = 2) -> "SiteModel":
+        """Learn the ``outcome`` of ``rows``. Each site also gets ``prior_rows`` rows at the overall mean.
+
+        A feature further than ``max_deviation`` from its site's mean is taken for a placeholder or a keying
+        error. Its row still counts, as one whose feature is missing.
+        """
         step = f"rint(feature / {FEATURE_STEP}D) * {FEATURE_STEP}D AS feature"
         cells, overall = checkpoint_measured(
             rows.groupBy("site", F.month("month").alias("month_of_year"), F.expr(step))
@@ -78,13 +85,17 @@ class SiteModel:
             F.expr(f"(sum(label * weight) + {prior_rows * mean}D) / (sum(weight) + {prior_rows}D) AS site_mean"),
             F.expr("try_divide(sum(feature * weight), sum(feature_weight)) AS site_feature"),
         )
-        site_means = cls(family, mean, feature, 0.0, {"site_level": 1.0}, Lookup(sites, ["site_key"]))
-        if not overall["varies"] or overall["row_count"] <= len(TERMS):
-            return site_means
-        model = site_means._refined(cells)
-        if model is site_means:
-            log.warning("The regression did not improve on the site means; predicting from those alone")
-        return model
+        site_means = cls(family, mean, feature, 0.0, {"site_level": 1.0}, Lookup(sites, ["site_key"]), max_deviation)
+        if overall["row_count"] <= len(TERMS):
+            reason = "there are no more cells than coefficients"
+        elif not overall["varies"]:
+            reason = "the outcome does not vary"
+        elif (model := site_means._refined(cells)) is site_means:
+            reason = "the regression did not improve on them"
+        else:
+            return model
+        log.warning("Predicting from the site means alone, because %s", reason)
+        return replace(site_means, fallback_reason=reason)
 
     def _refined(self, cells: DataFrame) -> "SiteModel":
         """This model with coefficients fitted to ``cells``, unless the fit diverges and does worse than it."""
@@ -128,7 +139,7 @@ class SiteModel:
         """Add the :data:`TERMS`, from the site's level on the linear scale and the feature's deviation there."""
         level = LINKS[self.family][0].format(f"coalesce(site_mean, {self.overall_mean}D)")
         deviation = f"feature - coalesce(site_feature, {self.overall_feature}D)"
-        plausible = f"if(abs({deviation}) <= {MAX_DEVIATION}, {deviation}, NULL)"
+        plausible = f"if(abs({deviation}) <= {self.max_deviation}, {deviation}, NULL)"
         return (
             self.sites.join(rows, "left")
             .selectExpr("*", f"{level} AS level", f"{plausible} AS offset")

@@ -1,6 +1,7 @@
 """Fitted models against brute force, planted answers and held-out rows."""
 
 import itertools
+import json
 import math
 import random
 from datetime import date, datetime, timedelta
@@ -112,13 +113,18 @@ def test_peer_groups_reach_the_best_split_of_a_few_sites(spark):
     assert spread_within_groups(points, sites.peer_group.to_numpy()) == pytest.approx(best)
 
 
-def test_peer_groups_settle_on_all_sites_when_started_from_a_few(spark, monkeypatch):
-    monkeypatch.setattr(peers, "SEED_PROFILES", 6)
+def test_peer_groups_settle_on_sites_without_clear_groups(spark):
     draw = random.Random(7)
     values = [(draw.random(), draw.random(), draw.random()) for _ in range(60)]
     assert_settled_groups(peers.peer_groups(profiles(spark, values)).toPandas())
 
 
+def test_three_outliers_among_very_many_sites_get_groups_of_their_own(spark):
+    values = np.vstack([np.random.default_rng(0).random((20_000, 3)), 300 * np.eye(3)])
+    sites = peers.peer_groups(profiles(spark, values.tolist())).toPandas()
+    assert sorted(sites.peer_group.value_counts()) == [1, 1, 1, 20_000]
+
+
 def test_two_distinct_profiles_make_two_groups(spark):
     sites = peers.peer_groups(profiles(spark, [(2.0, 1.0, 1.0), (1.0, 1.0, 1.0)] * 3))
     assert [row[-1] for row in tuples(sites)] == [1, 2] * 3
@@ -227,10 +233,33 @@ def test_planted_anomalies_are_found_but_not_a_season_or_a_young_month(spark):
             defects = draw.randint(0, 2) + 4 * ((site, month) == (5, 9))
             lots.append((len(lots), f"S{site}", str(day), draw.randint(50, 100), defects))
     orders.append((-1, "S2", "2024-03-09", None, 250_000.0))
+    orders = [order for order in orders if order[1:3] != ("S3", "2024-05-01")]
+    small_site = {"01": 900.0, "02": 1100.0, "03": 9_000_000.0}
+    orders += [(-2, "Small", f"2024-{month}-01", f"2024-{month}-28", cost) for month, cost in small_site.items()]
 
     tables = frame(spark, orders, "work_orders"), frame(spark, lots, "production_lots")
     found = anomalies.explain_anomalies(*tables, as_of=as_of)
     first = {(row.site, row.year_month, row.measure): row for row in found.collect() if row.example_no in (1, None)}
-    assert set(first) == {("S2", "2024-03", "avg_cost"), ("S5", "2024-09", "defects_per_lot")}
+    assert {cell for cell, row in first.items() if row.finding == "unusual"} == {
+        ("S2", "2024-03", "avg_cost"),
+        ("S3", "2024-05", "orders_count"),
+        ("S5", "2024-09", "defects_per_lot"),
+        ("Small", "2024-03", "avg_cost"),
+    }
+    assert first["S0", "2024-12", "completion_rate"].finding == "not_settled"
     assert first["S2", "2024-03", "avg_cost"].row_id == -1
     assert first["S5", "2024-09", "defects_per_lot"].expected == pytest.approx(1, abs=0.2)
+
+
+def test_every_site_month_has_an_anomaly_score(spark, sample_dir):
+    scores = {row[:2]: row for row in anomalies.anomaly_scores_job(spark, sample_dir).collect()}
+    site_months = query("SELECT DISTINCT site, year_month FROM dated_rows", sample_dir)
+    assert set(site_months.itertuples(index=False)) < scores.keys()
+    assert all(row.anomaly_score is not None or row.unscored for row in scores.values())
+    assert 0 < np.mean([(row.anomaly_score or 0) >= 4 for row in scores.values()]) < 0.05
+
+
+def test_a_model_without_a_regression_says_so(spark, tmp_path, caplog):
+    orders = frame(spark, [(n, "A", "2024-01-01", f"2024-01-0{n}", None) for n in (2, 3)], "work_orders")
+    predictions.train_lead_time(orders).save(str(tmp_path))
+    assert json.loads((tmp_path / "model.json").read_text())["fallback_reason"] in caplog.text

@@ -10,7 +10,7 @@ from sitegauge.operators.changes import apply_changes, before_and_after
 from sitegauge.operators.measures import order_terms, sum_terms, with_month_label
 from sitegauge.plans.mart import MART_KEY, order_kpis
 from sitegauge.session import run_together
-from sitegauge.sinks.files import stored, write_parquet
+from sitegauge.sinks.files import stored, swap_in_parquet
 from sitegauge.sources.tables import read_tables
 from sitegauge.storage import checkpoint, new_folder
 
@@ -28,7 +28,7 @@ def backfill_months(orders: DataFrame, months: Sequence[str], path: str) -> Data
 
     # Dynamic partition overwrite would keep the old rows of a month that has lost all its orders.
     def replace_month(month: str) -> None:
-        write_parquet(kpis.where(F.col("year_month") == month).drop("year_month"), f"{path}/year_month={month}")
+        swap_in_parquet(kpis.where(F.col("year_month") == month).drop("year_month"), f"{path}/year_month={month}")
 
     spark = orders.sparkSession
     run_together(spark, *[partial(replace_month, month) for month in set(months)])

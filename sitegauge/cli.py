@@ -7,12 +7,13 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 import sitegauge
-from sitegauge.plans.run import run_basic, run_from_file
-from sitegauge.plans.settings import Settings
+from sitegauge.plans.run import run_basic, run_full
+from sitegauge.plans.settings import Settings, load_settings
 from sitegauge.session import build_session
 from sitegauge.sinks.files import write_parquet
 
@@ -36,7 +37,9 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("run", help="the whole reporting run, with locations from a settings file")
     run.add_argument("settings", nargs="?", default=os.environ.get("CONFIG_PATH", "config.json"))
-    commands.add_parser("run-basic", help="the run without side files, with locations from the environment")
+    basic = commands.add_parser("run-basic", help="the run without side files, with locations from the environment")
+    for command in (run, basic):
+        command.add_argument("--seed", action="store_true", help="first fill an empty source with made-up data")
     commands.add_parser("jobs", help="list the jobs")
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=job_names, metavar="name")
@@ -58,9 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sitegauge").setLevel(logging.INFO)
     spark = build_session()
     if options.command == "run":
-        run_from_file(spark, options.settings)
+        settings = load_settings(spark, options.settings)
+        run_full(spark, replace(settings, seed_empty_source=True) if options.seed else settings)
     elif options.command == "run-basic":
-        run_basic(spark, Settings().overridden_by(os.environ))
+        run_basic(spark, Settings(seed_empty_source=options.seed).overridden_by(os.environ))
     elif options.output:
         write_parquet(jobs[options.name](spark, options.data_dir), options.output)
     else:

@@ -1,13 +1,15 @@
 """Parquet, CSV and named-file exports. All go through Spark's writers and replace the previous export."""
 
+import posixpath
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitegauge.storage import list_names, observed, rename_files
+from sitegauge.storage import list_names, make_folder, observed, rename, rename_files
 
 # Exports that people open are cut into files of at most this many rows.
 ROWS_PER_FILE = 250_000
@@ -31,11 +33,14 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
     A mistyped setting must not cost anyone their files, so a path that holds anything else is refused.
     """
-    names = list_names(rows.sparkSession, path)
-    foreign = [name for name in names if not _WRITER_OUTPUT.match(name)]
+    _refuse_foreign_files(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    foreign = [name for name in list_names(spark, path) if not _WRITER_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier output")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
@@ -45,6 +50,23 @@ def write_parquet(rows: DataFrame, path: str) -> int:
     return observation.get["row_count"]
 
 
+def swap_in_parquet(rows: DataFrame, path: str) -> int:
+    """Like :func:`write_parquet`, but the earlier table stays readable until the new one is complete.
+
+    It is then kept in the sibling folder ``_replaced``, for a rollback or until a retention rule expires it.
+    """
+    spark = rows.sparkSession
+    _refuse_foreign_files(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    staged, replaced = [posixpath.join(parent, kind, f"{name}-{uuid.uuid4().hex}") for kind in ("_staged", "_replaced")]
+    row_count = write_parquet(rows, staged)
+    if name in list_names(spark, parent or "."):
+        make_folder(spark, posixpath.dirname(replaced))
+        rename(spark, path, replaced)
+    rename(spark, staged, path)
+    return row_count
+
+
 def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
     replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)

@@ -3,7 +3,8 @@
 import json
 import uuid
 from collections import Counter
-from dataclasses import replace
+from dataclasses import asdict, replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,6 +17,7 @@ from sitegauge.plans.run import (
     extract,
     full_run_job,
     lake_settings,
+    load_warehouse,
     read_warehouse,
     run_basic,
     run_full,
@@ -23,7 +25,7 @@ from sitegauge.plans.run import (
 from sitegauge.plans.settings import Settings, load_settings
 from tests import brute_force
 from tests.compare import assert_rows, run_sql, tuples
-from tests.made_up import supplier_workbook, write_tables
+from tests.made_up import frame, supplier_workbook, write_tables
 
 ORDER = (1, "A", "2024-01-05", "2024-01-15", 10.5)
 LOT = (1, "B", "2024-02-03", 50, 1)
@@ -52,7 +54,7 @@ def test_a_first_run_from_the_command_line_seeds_a_sql_source(spark, tmp_path, m
     for variable in ("SOURCE_DB_URI", "DW_DB_URI"):
         monkeypatch.setenv(variable, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
 
-    cli.main(["run"])
+    cli.main(["run", "--seed"])
 
     kpis = read_warehouse(spark, load_settings(spark, str(path)))
     totals = ("sum(orders_count)", "sum(completed_count)", "sum(production_count)")
@@ -126,3 +128,32 @@ def test_jobs_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert "site_headcount" in capsys.readouterr().out
     cli.main(["job", "site_headcount", awkward_dir, "--output", str(tmp_path)])
     assert_rows(spark.read.parquet(str(tmp_path)), run_sql(definition("site_headcount"), awkward_dir))
+
+
+@pytest.mark.parametrize("command", ["run", "run-basic"])
+def test_a_mistyped_source_fails_and_touches_nothing(spark, tmp_path, monkeypatch, command):
+    given = asdict(lake_settings(str(tmp_path / "mistyped"), str(tmp_path / "outputs")))
+    del given["seed_empty_source"]
+    (tmp_path / "settings.json").write_text(json.dumps(given))
+    monkeypatch.setenv("CONFIG_PATH", str(tmp_path / "settings.json"))
+    monkeypatch.setenv("SOURCE_DB_URI", given["source"])
+    monkeypatch.setenv("DW_DB_URI", given["warehouse"])
+    with pytest.raises(AnalysisException, match="mistyped"):
+        cli.main([command])
+    assert [path.name for path in tmp_path.iterdir()] == ["settings.json"]
+
+
+def test_a_failed_load_leaves_the_old_table_readable(spark, tmp_path):
+    settings = Settings(warehouse=str(tmp_path))
+    load_warehouse(frame(spark, [ORDER], "work_orders"), settings)
+    with pytest.raises(PySparkException):
+        load_warehouse(spark.range(4).selectExpr("if(id < 3, id, raise_error('stop')) AS id"), settings)
+    assert_rows(read_warehouse(spark, settings), [ORDER])
+
+
+def test_rejected_files_are_reported_even_if_an_export_fails(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", work_orders=[ORDER], staff_files=[("bad.csv", datetime(2026, 1, 1), b"")])
+    settings = replace(lake_settings(tables, str(tmp_path / "out")), csv_export=tables)
+    with pytest.raises(FileExistsError):
+        run_full(spark, settings)
+    assert_rows(spark.read.parquet(f"{settings.rejected_files}/staff"), [("bad.csv", "no_site")])

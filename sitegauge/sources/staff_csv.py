@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ RECORD_ORDER = ("modified_at", "path", "record_no")
 INTEGER_SHAPE = r"\A[+-]?\d+\z"
 DECIMAL_SHAPE = r"\A[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+# The CSV reader would end a record at a lone carriage return, so it is given this character, which UTF-8 cannot hold.
+_LONE_RETURN = "\ud800"
+
 
 def split_roster(content: bytes) -> tuple[str | None, list[str], list[list[str]]]:
     """One roster file's problem (``unreadable``, ``no_site``, ``malformed`` or None), header and records."""
@@ -29,8 +33,11 @@ def split_roster(content: bytes) -> tuple[str | None, list[str], list[list[str]]
     except UnicodeDecodeError:
         return "unreadable", [], []
     csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
+    text, lone_returns = re.subn("\r(?!\n)", _LONE_RETURN, text)
     # The added empty line comes back as an empty record, unless an open quote swallows it.
     lines = list(csv.reader(io.StringIO(text + "\n\n", newline="")))
+    if lone_returns:
+        lines = [[field.replace(_LONE_RETURN, "\r") for field in line] for line in lines]
     header, *records = [line for line in lines if line] or [[]]
     if "site" not in header:
         return "no_site", [], []
@@ -44,7 +51,8 @@ def decode_rosters(files: DataFrame) -> DataFrame:
     return decode_uploads(files, split_roster, "string")
 
 
-def _value(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field's text, or null if it stands for a missing value."""
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
@@ -52,6 +60,16 @@ def _integer(field: Column) -> Column:
     return F.when(field.rlike(INTEGER_SHAPE), field.try_cast("bigint"))
 
 
+def narrowest_type(value: Column) -> Column:
+    """An aggregate: ``bigint``, ``double`` or ``string``, whichever first holds every value; ``double`` for none."""
+    values = F.count(value)
+    return (
+        F.when((values > 0) & (F.count(_integer(value)) == values), "bigint")
+        .when(F.count_if(value.rlike(DECIMAL_SHAPE)) == values, "double")
+        .otherwise("string")
+    )
+
+
 def roster_records(decoded: DataFrame) -> DataFrame:
     """The typed records of the usable rosters, each with its file's ``path`` and ``modified_at``."""
     return records_of(decoded).select(
@@ -59,8 +77,8 @@ def roster_records(decoded: DataFrame) -> DataFrame:
         "modified_at",
         "record_no",
         _integer(cell("emp_id")).alias("emp_id"),
-        _value(cell("name")).alias("name"),
-        _value(cell("site")).alias("site"),
+        field_value(cell("name")).alias("name"),
+        field_value(cell("site")).alias("site"),
     )
 
 
@@ -87,22 +105,12 @@ def infer_roster_schema(files: DataFrame) -> DataFrame:
             "posexplode_outer(transform(records, r -> get(r, int(array_position(header, column_name)) - 1)))",
         )
     )
-    value = _value(F.col("col"))
-    counts = columns.groupBy("column_name").agg(
+    value = field_value(F.col("col"))
+    return columns.groupBy("column_name").agg(
+        narrowest_type(value).alias("inferred_type"),
         F.expr("count_if(records_before + coalesce(pos, 0) = 0) AS file_count"),
-        F.count("pos").alias("field_count"),
         F.count(value).alias("value_count"),
-        F.count(_integer(value)).alias("integers"),
-        F.count_if(value.rlike(DECIMAL_SHAPE)).alias("decimals"),
-    )
-    return counts.selectExpr(
-        "column_name",
-        """CASE WHEN value_count > 0 AND integers = value_count THEN 'bigint'
-                WHEN decimals = value_count THEN 'double'
-                ELSE 'string' END AS inferred_type""",
-        "file_count",
-        "value_count",
-        "field_count - value_count AS null_count",
+        (F.count("pos") - F.count(value)).alias("null_count"),
     )
 
 

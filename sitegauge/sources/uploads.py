@@ -7,6 +7,7 @@ typing values and everything after that is ordinary DataFrame work.
 
 import logging
 from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from sitegauge.sinks.files import write_parquet
 from sitegauge.sources.tables import UPLOADS_SCHEMA, file_stream_reader
+from sitegauge.storage import unscanned_files
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +33,9 @@ _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 def read_uploads(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """Files as rows of ``path``, ``modified_at`` and ``content``.
 
-    ``location`` is a file, a folder or a glob. If it ends in ``.parquet`` it is a table of such rows. Spark
-    does not list files of zero bytes, so in a folder these are skipped without being reported.
+    ``location`` is a file, a folder or a glob. If it ends in ``.parquet`` it is a table of such rows.
+    A file whose name starts with ``_`` or ``.`` is not opened, and has a null ``content``. A stream does not see
+    such files, which is how uploads in progress are kept from it, nor empty ones.
     """
     reader = file_stream_reader(spark) if streaming else spark.read
     if location.endswith(".parquet"):
@@ -40,7 +43,13 @@ def read_uploads(spark: SparkSession, location: str, streaming: bool = False) ->
     files = reader.format("binaryFile").schema(_FOLDER_SCHEMA).option("recursiveFileLookup", True).load(location)
     # In UTC, so that uploads keep their order when the clocks go back.
     modified_at = "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(modificationTime)"
-    return files.selectExpr("path", f"{modified_at} AS modified_at", "content")
+    files = files.selectExpr("path", f"{modified_at} AS modified_at", "content")
+    passed_over = [
+        (path, datetime(1970, 1, 1) + timedelta(milliseconds=modified), None if size else b"")
+        for path, size, modified in ([] if streaming else unscanned_files(spark, location))
+        if not path.endswith("/_SUCCESS")
+    ]
+    return files.union(spark.createDataFrame(passed_over, UPLOADS_SCHEMA).coalesce(1)) if passed_over else files
 
 
 def decode_uploads(files: DataFrame, decode: Decoder, cell_type: str) -> DataFrame:
@@ -56,9 +65,10 @@ def decode_uploads(files: DataFrame, decode: Decoder, cell_type: str) -> DataFra
 
     def chunks_of(file: dict) -> Iterator[dict]:
         content = file.pop("content")
-        problem, header, records = decode(content)
+        problem, header, records = ("hidden", [], []) if content is None else decode(content)
         status = problem or ("ok" if records else "empty")
-        file |= {"byte_count": len(content), "status": status, "row_count": len(records), "header": header}
+        byte_count = None if content is None else len(content)
+        file |= {"byte_count": byte_count, "status": status, "row_count": len(records), "header": header}
         for start in range(0, max(len(records), 1), RECORDS_PER_CHUNK):
             yield file | {"records_before": start, "records": records[start : start + RECORDS_PER_CHUNK]}
 

@@ -23,8 +23,14 @@ SUPPLIER_SHEET = "supplier_id bigint, name string, listed_on date"
 # How a sheet writes a character that XML cannot hold. Halves of surrogate pairs are left as they are.
 _ESCAPED_CHARACTER = re.compile("_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
-# A cell's text, and whether the sheet stores it as a number.
-Cell = tuple[str, bool] | None
+# The built-in number formats that show a date or a time.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+
+# The parts of a format code that say nothing about the value: quoted or escaped text, padding and [conditions].
+_FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+
+# A cell's text, whether the sheet stores it as a number, and whether it shows that number as a date.
+Cell = tuple[str, bool, bool] | None
 
 
 def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -52,7 +58,17 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[Cell]:
+def _date_styles(styles: ElementTree.Element) -> set[str]:
+    """The numbers of the cell styles that show a date or a time."""
+    is_date = {str(number): True for number in _DATE_FORMAT_IDS}
+    for own in styles.findall("{*}numFmts/{*}numFmt"):
+        code = _FORMAT_DECORATION.sub("", own.get("formatCode", ""))
+        is_date[own.get("numFmtId")] = not set(code.lower()).isdisjoint("ymdhs")
+    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in cell_styles if is_date.get(style.get("numFmtId"))}
+
+
+def _row_cells(row: ElementTree.Element, shared: list[str], date_styles: set[str]) -> list[Cell]:
     """A row's cells by position, up to the last one that holds a value."""
     namespace = row.tag.removesuffix("row")
     cells, position = {}, 0
@@ -66,7 +82,7 @@ def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[Cell]:
         elif kind == "b" and text:
             text = "FALSE" if text == "0" else "TRUE"
         if text:
-            cells[position] = (text, kind == "n")
+            cells[position] = (text, kind == "n", kind == "n" and element.get("s", "0") in date_styles)
     return [cells.get(position) for position in range(1, max(cells, default=0) + 1)]
 
 
@@ -78,13 +94,16 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, list[Cell]]]
     shared = []
     if parts.get("sharedStrings") in book.namelist():
         shared = [_string_text(string) for string in ElementTree.fromstring(book.read(parts["sharedStrings"]))]
+    date_styles = set()
+    if parts.get("styles") in book.namelist():
+        date_styles = _date_styles(ElementTree.fromstring(book.read(parts["styles"])))
     number = 0
     for _, element in ElementTree.iterparse(book.open(sheet)):
         if element.tag.endswith("}row"):
             number = int(element.get("r", number + 1))
             if not 1 <= number <= SHEET_ROWS:
                 raise ValueError(f"No sheet has a row {number}")
-            yield number, _row_cells(element, shared)
+            yield number, _row_cells(element, shared, date_styles)
             element.clear()
 
 
@@ -104,7 +123,7 @@ def split_workbook(content: bytes) -> tuple[str | None, list[str | None], list[l
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Workbooks as chunks of sheet rows; see :func:`~sitegauge.sources.uploads.decode_uploads`."""
-    return decode_uploads(files, split_workbook, "struct<text: string, is_number: boolean>")
+    return decode_uploads(files, split_workbook, "struct<text: string, is_number: boolean, is_date: boolean>")
 
 
 def _typed(content: Column, kind: str) -> Column:
@@ -129,6 +148,19 @@ def _typed(content: Column, kind: str) -> Column:
     return day.cast(kind) + F.expr("INTERVAL '86400' SECOND") * (serial - days)
 
 
+def cell_time(content: Column) -> Column:
+    """The time, to the nearest second, of a number that its sheet shows as a date; else null."""
+    moment = F.when(content["is_date"], _typed(content, "timestamp_ntz")) + F.expr("INTERVAL '0.5' SECOND")
+    return F.substring(moment.cast("string"), 1, 19).try_cast("timestamp_ntz")
+
+
+def cell_text(content: Column) -> Column:
+    """A cell as one would read it: a date as ``yyyy-MM-dd HH:mm:ss``, a whole number in plain digits, else as stored."""
+    number = F.when(content["is_number"], content["text"])
+    whole = F.when(number.try_cast("double") % 1 == 0, number.try_cast("decimal(38, 0)"))
+    return F.coalesce(cell_time(content).cast("string"), whole.cast("string"), content["text"])
+
+
 def sheet_rows(decoded: DataFrame, schema: StructType | str) -> DataFrame:
     """The decoded rows typed by ``schema``, with ``path``, ``modified_at`` and the sheet's ``row_no``."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

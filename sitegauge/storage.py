@@ -4,14 +4,21 @@ Nothing here deletes a file. Intermediate results go to the folder named by ``sp
 which every executor can reach, so they outlive the executor that wrote them.
 """
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+RENAMES_AT_ONCE = 16
+
+# The names in a path that Spark's readers take for bookkeeping or for unfinished copies.
+_HIDDEN_NAME = re.compile(r"/\.|/_[^=/]*(/|$)|\._COPYING_$")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a single-machine session may fall back to a temporary one."""
@@ -91,6 +98,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def unscanned_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
+    """The files under ``pattern`` that Spark's readers pass over, with their sizes and times in epoch milliseconds.
+
+    These are the empty ones, and those hidden by their own name or that of a folder below the match.
+    """
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location) or []:
+        own_name_at = match.getPath().toString().rindex("/") if match.isFile() else len(match.getPath().toString())
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            path, size = file.getPath().toString(), file.getLen()
+            if not size or _HIDDEN_NAME.search(path, own_name_at):
+                yield path, size, file.getModificationTime()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -109,16 +132,24 @@ def rename_files(spark: SparkSession, folder: str, new_name: Callable[[str, str]
     """Rename the non-empty part files in ``folder`` and its partitions to ``new_name(folder name, file name)``."""
     file_system, root = _locate(spark, folder)
     path_class = _path_class(spark)
-    folders = [(root, root.getName())]
-    for location, folder_name in folders:
+
+    def rename_parts(location: Any) -> list[Any]:
+        """Rename the files of one folder, and return its partitions."""
+        partitions = []
         for entry in file_system.listStatus(location):
             path = entry.getPath()
             name = path.getName()
             if name.startswith("part-") and entry.getLen():
-                if not file_system.rename(path, path_class(location, new_name(folder_name, name))):
+                if not file_system.rename(path, path_class(location, new_name(location.getName(), name))):
                     raise OSError(f"Could not rename {path.toString()}")
             elif "=" in name:
-                folders.append((path, name))
+                partitions.append(path)
+        return partitions
+
+    folders = [root]
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        while folders:
+            folders = [partition for partitions in pool.map(rename_parts, folders) for partition in partitions]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -17,6 +17,7 @@ from sitegauge.sources.staff_csv import (
     staff_csv_ingest_job,
     staff_csv_schema_job,
 )
+from sitegauge.sources.typed_uploads import load_rosters, load_workbooks, stored_cells, typed_side_files_job
 from sitegauge.sources.uploads import RECORDS_PER_CHUNK, read_uploads
 from sitegauge.sources.workbooks import ingest_supplier_workbooks, split_workbook, supplier_workbook_ingest_job
 from sitegauge.streaming.staff import staff_headcount_job
@@ -117,6 +118,7 @@ def test_job_equals_brute_force(setting, upload_results, job):
         (b"site\nA,", "malformed", []),
         (b'\xef\xbb\xbf\r\n"site"\r\n', None, []),
         (b'site,id\n\n""\n \n"a"b,5" pipe\n"\r\n"', None, [[""], [" "], ["ab", '5" pipe'], ["\r\n"]]),
+        (b"id,name,site\r\n1,Ann\rLee,A\r", None, [["1", "Ann\rLee", "A\r"]]),
         (b"site\n" + b"x" * 200_000, None, [["x" * 200_000]]),
     ],
     ids=lambda value: repr(value)[:30],
@@ -196,7 +198,7 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
 @settings(derandomize=True, deadline=None)
 @given(st.lists(st.text(min_size=1) | st.text("_x0041D\r", min_size=1), min_size=1, max_size=30))
 def test_any_text_survives_a_workbook(texts):
-    assert split_workbook(workbook_bytes(texts, [texts])) == (None, texts, [[(text, False) for text in texts]])
+    assert split_workbook(workbook_bytes(texts, [texts])) == (None, texts, [[(text, False, False) for text in texts]])
 
 
 @settings(derandomize=True, deadline=None, max_examples=500)
@@ -216,3 +218,44 @@ def test_workbooks_can_be_merged_in_any_order_and_again(spark, tmp_path):
         master.merge(frame(spark, files, "supplier_workbooks"), batch_no)
     expected = [(1, "New", "updated", "a.xlsx"), (2, "Added", "inserted", "z.xlsx"), (3, None, "unchanged", None)]
     assert_rows(master.current(), expected)
+
+
+def test_the_audit_of_a_folder_lists_empty_and_hidden_files(spark, tmp_path):
+    for name, text in {"a.csv": "site\nA\n", "zero.csv": "", "_b.csv": "site\nB\n"}.items():
+        (tmp_path / name).write_text(text)
+    files = read_uploads(spark, str(tmp_path))
+    audit = audit_side_files(files, files.limit(0)).selectExpr("substring_index(path, '/', -1)", "status")
+    assert_rows(audit, [("a.csv", "ok"), ("zero.csv", "no_site"), ("_b.csv", "hidden")])
+
+
+def test_unforeseen_roster_columns_arrive_typed(spark, tmp_path):
+    load_rosters(uploads(spark, one=b"site,Site,path,a.`b,,site\nA,1,2,NA,x,y", two=b"site,path\n,.5"), str(tmp_path))
+    assert_rows(
+        stored_cells(spark, str(tmp_path)).drop("row_no", "timestamp_value"),
+        [
+            ("one", "site", "string", None, None, "A"),
+            ("one", "Site", "bigint", 1, None, None),
+            ("one", "path", "double", None, 2.0, None),
+            ("one", "a.`b", "double", None, None, None),
+            ("two", "site", "string", None, None, None),
+            ("two", "path", "double", None, 0.5, None),
+        ],
+    )
+
+
+def test_a_workbook_column_is_a_timestamp_only_if_all_its_values_are_dates(spark, tmp_path):
+    moment = datetime(2025, 3, 30, 2, 30, 7)
+    book = workbook_bytes(["dates", "mixed"], [[moment, date(2024, 2, 29)], ["N/A", 1200.0]])
+    load_workbooks(uploads(spark, book=book, broken=b"x"), str(tmp_path))
+    rows = spark.read.parquet(str(tmp_path / "rows")).select("row_no", "dates", "mixed")
+    assert_rows(rows, [(2, moment, "2024-02-29 00:00:00"), (3, None, "1200")])
+    assert_rows(spark.read.parquet(str(tmp_path / "rejected_files")), [("broken", "unreadable")])
+
+
+def test_the_typed_load_of_the_sample_has_every_column_and_record(spark, sample_dir):
+    cells = typed_side_files_job(spark, sample_dir)
+    expected = [(name, kind, values + nulls) for name, kind, _, values, nulls in expected_schema(sample_dir)]
+    assert_rows(cells.where("folder = 'staff'").groupBy("column_name", "column_type").count(), expected)
+    names = cells.where("folder = 'suppliers' AND column_name = 'name'").select("path", "row_no")
+    assert_rows(names, [row[:2] for row in brute_force.supplier_rows(sample_dir)])
+    assert {"hours", "grade", "remark"} <= {row.column_name for row in cells.select("column_name").distinct().collect()}

@@ -3,35 +3,22 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitegauge.functions.dates import format_time, is_malformed
+from sitegauge.functions.dates import format_time, parse_time
+from sitegauge.functions.free_dates import date_readings
+from sitegauge.operators.facts import with_time
 from sitegauge.operators.lookup import Lookup
 from sitegauge.quality.profiles import DATE_COLUMNS, read_dated_tables
 from sitegauge.sinks.files import stored
-from sitegauge.sources.tables import read_orders
+from sitegauge.sources.tables import read_table
 from sitegauge.storage import checkpoint, new_folder
 
-# The day formats that are tried: a pattern with three groups, and these groups as year-month-day.
-DAY_FORMATS = {
-    "yyyy-M-d": (r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$2-$3"),
-    "yyyy/M/d": (r"(\d{4})/(\d\d?)/(\d\d?)", "$1-$2-$3"),
-    "yyyy.M.d": (r"(\d{4})\.(\d\d?)\.(\d\d?)", "$1-$2-$3"),
-    "yyyyMMdd": (r"(19\d\d|20\d\d)(\d\d)(\d\d)", "$1-$2-$3"),
-    "d.M.yyyy": (r"(\d\d?)\. ?(\d\d?)\. ?(\d{4})", "$3-$2-$1"),
-    "M.d.yyyy": (r"(\d\d?)\. ?(\d\d?)\. ?(\d{4})", "$3-$1-$2"),
-    "d/M/yyyy": (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1"),
-    "M/d/yyyy": (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"),
-    "d-M-yyyy": (r"(\d\d?)-(\d\d?)-(\d{4})", "$3-$2-$1"),
-    "M-d-yyyy": (r"(\d\d?)-(\d\d?)-(\d{4})", "$3-$1-$2"),
-    "d.M.yy": (r"(\d\d?)\.(\d\d?)\.(\d\d)", "20$3-$2-$1"),
-    "d/M/yy": (r"(\d\d?)/(\d\d?)/(\d\d)", "20$3-$2-$1"),
-    "M/d/yy": (r"(\d\d?)/(\d\d?)/(\d\d)", "20$3-$1-$2"),
-}
-
-# Any of them may be followed by a time of day.
-TIME_OF_DAY = r"((?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+# The layouts that are read without any context. Of the two lists with an open order, month first is preferred.
+PLAIN_LAYOUTS = ("yyyy-M-d", "yyyy/M/d", "d MMM yyyy", "d-MMM-yyyy", "MMM d, yyyy")
+MONTH_FIRST_LAYOUTS = ("M/d/yyyy", "M.d.yyyy", "M-d-yyyy", "M/d/yy", "M.d.yy", "M-d-yy")
+DAY_FIRST_LAYOUTS = ("d/M/yyyy", "d.M.yyyy", "d-M-yyyy", "d/M/yy", "d.M.yy", "d-M-yy")
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -39,14 +26,51 @@ _COLUMN = ["table_name", "column_name"]
 _SITE = [*_COLUMN, "_site"]
 
 
-def _readings(text: Column) -> Column:
-    """A map from each format in which ``text`` names a real time to that time."""
-    entries = []
-    for name, (day, as_iso) in DAY_FORMATS.items():
-        pattern = rf"\A\s*{day}{TIME_OF_DAY}\s*\z"
-        moment = F.regexp_replace(text, pattern, f"{as_iso}$4").try_cast("timestamp_ntz")
-        entries += [F.lit(name), F.when(text.rlike(pattern), moment)]
-    return F.map_filter(F.create_map(*entries), lambda _, moment: F.year(moment) >= 1)
+def _date_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    columns = [
+        table.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "site", f"{column} AS date_text")
+        for name, table in tables.items()
+        for column in DATE_COLUMNS[name]
+    ]
+    return reduce(DataFrame.union, columns).where("date_text IS NOT NULL")
+
+
+def free_form_dates(tables: Mapping[str, DataFrame], first_year: int = 1976) -> DataFrame:
+    """Every distinct date text of each column with its ``row_count``, read on its own as ``parsed_ts``.
+
+    A text such as ``3/4/2025`` is read month first, and its other reading is ``day_first_ts``. Two-digit years lie
+    in the hundred years from ``first_year`` on. What names no real time in one of the layouts above gives null.
+    """
+    text = F.col("date_text")
+    texts = _date_texts(tables).groupBy(*_COLUMN, "date_text").agg(F.count("*").alias("row_count"))
+    readings = F.when(parse_time(text).isNull(), date_readings(text, F.lit(first_year)))
+    preferred, day_first = [
+        F.coalesce(*[F.col("readings")[layout] for layout in layouts])
+        for layouts in (PLAIN_LAYOUTS + MONTH_FIRST_LAYOUTS, DAY_FIRST_LAYOUTS)
+    ]
+    return texts.withColumn("readings", readings).select(
+        *texts.columns,
+        F.coalesce(parse_time(text), preferred, day_first).alias("parsed_ts"),
+        F.when(day_first != preferred, day_first).alias("day_first_ts"),
+    )
+
+
+def infer_date_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of :func:`recover_dates`, and per column and site one row for all texts that are in source form.
+
+    ``format_share`` is the share of the site's non-empty texts in that column that have the row's format.
+    """
+    texts = _counted_texts(tables)
+    in_source_form = texts.where("date_text IS NULL").groupBy(*_COLUMN, "_site.site")
+    usual = in_source_form.agg(F.sum("row_count").alias("row_count")).selectExpr(
+        "*", "'yyyy-MM-dd' AS inferred_format", "'source_form' AS decided_by"
+    )
+    found = checkpoint(_recovered(texts).unionByName(usual, allowMissingColumns=True))
+    found = found.withColumn("_format", F.struct(*_COLUMN, "site", "inferred_format"))
+    site = Window.partitionBy(F.col("_format").dropFields("inferred_format"))
+    formats = found.groupBy("_format").agg(F.sum("row_count").alias("rows"))
+    shares = formats.select("_format", (F.col("rows") / F.sum("rows").over(site)).alias("format_share"))
+    return Lookup(shares, ["_format"]).join(found).drop("_format")
 
 
 def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,20 +79,28 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     A text that fits a single format, such as ``31.01.2025``, is read in it and counts as a vote for it. One
     that fits several, such as ``03.04.2025``, follows the votes of its site, then those of its column.
     ``decided_by`` is accordingly ``text``, ``site`` or ``column``; with ``ambiguous`` and ``not_a_date``
-    nothing is recovered.
+    nothing is recovered. A two-digit year is the one nearest to the commonest year of the column's valid dates,
+    and ambiguous if there are none.
     """
-    columns = [
-        table.selectExpr(f"'{name}' AS table_name", f"'{column}' AS column_name", "site", f"{column} AS date_text")
-        for name, table in tables.items()
-        for column in DATE_COLUMNS[name]
-    ]
+    return _recovered(_counted_texts(tables))
+
+
+def _counted_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column and site, the ``row_count`` of each malformed ``date_text`` and of each ``year`` of valid ones."""
+    texts = with_time(_date_texts(tables).where("date_text <> ''"), "date_text", "valid").selectExpr(
+        *_COLUMN, "struct(site) AS _site", "if(valid IS NULL, date_text, NULL) AS date_text", "year(valid) AS year"
+    )
+    return checkpoint(texts.groupBy(*texts.columns).agg(F.count("*").alias("row_count")))
+
+
+def _recovered(counted: DataFrame) -> DataFrame:
+    years = counted.where("year IS NOT NULL").groupBy(*_COLUMN, "year").agg(F.sum("row_count").alias("rows"))
+    usual_years = years.groupBy(*_COLUMN).agg(F.expr("max(struct(rows, year)).year AS usual_year"))
+    # One year per column.
     texts = checkpoint(
-        reduce(DataFrame.union, columns)
-        .where(is_malformed(F.col("date_text")))
-        .withColumn("_site", F.struct("site"))
-        .groupBy(*_SITE, "date_text")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("readings", _readings(F.col("date_text")))
+        counted.where("date_text IS NOT NULL")
+        .join(F.broadcast(usual_years), _COLUMN, "left")
+        .withColumn("readings", date_readings(F.col("date_text"), F.expr("coalesce(usual_year, 2000) - 50")))
     )
     options = texts.selectExpr("*", "size(readings) = 1 AS is_vote", "explode_outer(readings) AS (format, moment)")
     options = options.drop("readings")
@@ -81,6 +113,7 @@ def recover_dates(tables: Mapping[str, DataFrame]) -> DataFrame:
     same_text = Window.partitionBy(*_SITE, "date_text")
     by_votes = same_text.orderBy(F.desc("site_votes"), F.desc("column_votes"), F.desc("format"))
     decided_by = """CASE WHEN format IS NULL THEN 'not_a_date'
+                         WHEN usual_year IS NULL AND NOT contains(format, 'yyyy') THEN 'ambiguous'
                          WHEN rival IS NULL OR rival.moment = moment THEN 'text'
                          WHEN site_votes > rival.site_votes THEN 'site'
                          WHEN column_votes > rival.column_votes THEN 'column'
@@ -122,11 +155,24 @@ def repair_dates(table_name: str, rows: DataFrame, recovered: DataFrame) -> Data
 
 def date_format_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the formats of free-form date text per column and site, and recover the dates behind it."""
-    return recover_dates(read_dated_tables(spark, data_dir))
+    return infer_date_formats(read_dated_tables(spark, data_dir))
+
+
+def free_form_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every date text without a given format, and show which texts have two readings."""
+    return free_form_dates(read_dated_tables(spark, data_dir))
+
+
+def _store_repaired(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = read_table(spark, data_dir, name)
+    return stored(repair_dates(name, rows, recover_dates({name: rows})), new_folder(spark, "repaired"))
 
 
 def repaired_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders with recoverable dates rewritten, so that completed orders stop counting as open."""
-    orders = read_orders(spark, data_dir)
-    repaired = repair_dates("work_orders", orders, recover_dates({"work_orders": orders}))
-    return stored(repaired, new_folder(spark, "repaired-orders"))
+    return _store_repaired(spark, data_dir, "work_orders")
+
+
+def repaired_lots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the production lots with recoverable start dates rewritten, so that they stop failing a run."""
+    return _store_repaired(spark, data_dir, "production_lots")

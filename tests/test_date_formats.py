@@ -4,9 +4,17 @@ import re
 from datetime import datetime
 
 from sitegauge.definitions import definition
-from sitegauge.quality.date_formats import date_format_inference_job, recover_dates, repair_dates, repaired_orders_job
+from sitegauge.quality.date_formats import (
+    date_format_inference_job,
+    free_form_dates,
+    infer_date_formats,
+    recover_dates,
+    repair_dates,
+    repaired_lots_job,
+    repaired_orders_job,
+)
 from tests.compare import assert_rows, run_sql, tuples
-from tests.made_up import frame
+from tests.made_up import frame, write_tables
 
 
 def test_ambiguous_dates_follow_their_site_and_then_their_column(spark):
@@ -20,6 +28,13 @@ def test_ambiguous_dates_follow_their_site_and_then_their_column(spark):
         ("Bristol", "31/01/2025", "d/M/yyyy", datetime(2025, 1, 31), "text"),
         ("Bristol", "03/04/2025", "d/M/yyyy", datetime(2025, 4, 3), "site"),
         ("", " 2025-1-5T10:00:00 ", "yyyy-M-d", datetime(2025, 1, 5, 10), "text"),
+        ("", "31 Jan 2025", "d MMM yyyy", datetime(2025, 1, 31), "text"),
+        ("", "Jan 31, 2025", "MMM d, yyyy", datetime(2025, 1, 31), "text"),
+        ("", "31-Jan-2025", "d-MMM-yyyy", datetime(2025, 1, 31), "text"),
+        ("", "1/31/2025 3:00 PM", "M/d/yyyy", datetime(2025, 1, 31, 15), "text"),
+        ("", "2025-01-31T10:00:00Z", "yyyy-M-d", datetime(2025, 1, 31, 10), "text"),
+        ("", "20250131", "yyyyMd", datetime(2025, 1, 31), "text"),
+        ("", "31.12.99", None, None, "ambiguous"),
         ("", "03-04-2025", None, None, "ambiguous"),
         ("", "2024-02-30", None, None, "not_a_date"),
         ("", "tbd", None, None, "not_a_date"),
@@ -30,7 +45,8 @@ def test_ambiguous_dates_follow_their_site_and_then_their_column(spark):
 
 
 def test_every_malformed_value_is_accounted_for(spark, awkward_dir):
-    found = date_format_inference_job(spark, awkward_dir).groupBy("table_name", "column_name").sum("row_count")
+    malformed = date_format_inference_job(spark, awkward_dir).where("decided_by <> 'source_form'")
+    found = malformed.groupBy("table_name", "column_name").sum("row_count")
     audit = run_sql(definition("date_text_audit"), awkward_dir).select(["table_name", "column_name", "malformed_count"])
     assert_rows(found, [row for row in tuples(audit) if row[-1]])
 
@@ -49,3 +65,29 @@ def test_the_samples_dotted_dates_are_read_day_first(spark, sample_dir):
         expected.append((*start, dotted.expand(r"\3-\2-\1") if dotted else completed_at, cost, bool(dotted)))
     assert any(row[-1] for row in expected)
     assert_rows(repaired_orders_job(spark, sample_dir), expected)
+
+
+def test_the_century_and_the_shares_of_formats_come_from_the_column(spark, tmp_path):
+    lots = [(1, "A", start, 0, 0) for start in ("2025-01-01", "2024-01-01 08:00:00", "31.12.99", "30.12.26", "tbd", "")]
+    found = infer_date_formats({"production_lots": frame(spark, lots, "production_lots")})
+    shares = [("yyyy-MM-dd", 0.4), ("d.M.yy", 0.4), (None, 0.2)]
+    assert_rows(found.select("inferred_format", "format_share").distinct(), shares)
+    repaired = repaired_lots_job(spark, write_tables(tmp_path, production_lots=lots)).where("was_repaired")
+    assert_rows(repaired.select("start_date"), [("1999-12-31",), ("2026-12-30",)])
+
+
+def test_free_form_dates_are_read_on_their_own(strained_spark):
+    readings = {
+        "2025-03-30 02:30:00": (datetime(2025, 3, 30, 2, 30), None),
+        " 2025/1/31t1:02:03.1234567 -05:00 ": (datetime(2025, 1, 31, 1, 2, 3, 123456), None),
+        "1 SEPTEMBER 2025 12:05am": (datetime(2025, 9, 1, 0, 5), None),
+        "may 2, 2025 12:05 PM": (datetime(2025, 5, 2, 12, 5), None),
+        "3.4.76": (datetime(1976, 3, 4), datetime(1976, 4, 3)),
+        "13-4-75": (datetime(2075, 4, 13), None),
+        "4/4/2025": (datetime(2025, 4, 4), None),
+    }
+    unreadable = ["", "0000-01-01", "2/30/2025", "1/2-2025", "1 Janu 2025", "1/2/2025 13:00 PM", "2025-01-01 24:00"]
+    readings |= dict.fromkeys([*unreadable, "2025-01-01 1:00:60", "1/2/202", "20250131"], (None, None))
+    lots = frame(strained_spark, [(1, "A", text, 0, 0) for text in [*readings, None] * 2], "production_lots")
+    expected = [("production_lots", "start_date", text, 2, *times) for text, times in readings.items()]
+    assert_rows(free_form_dates({"production_lots": lots}), expected)

@@ -74,13 +74,13 @@ def distinct_orders(sketches: DataFrame) -> DataFrame:
 
 def sample_orders(orders: DataFrame, share: float = 0.8, seed: int = 1) -> DataFrame:
     """Exactly ``share`` of the order rows. The same seed picks the same rows however they are stored."""
-    return exact_sample(orders, share_of_total(share), seed).select(*orders.columns)
+    return exact_sample(orders, share_of_total(share), seed, row_id="order_id").select(*orders.columns)
 
 
 def sample_each_site(orders: DataFrame, one_in: int = 20, at_least: int = 200, seed: int = 1) -> DataFrame:
     """A sample of each site's orders, large enough for small sites too; ``weight`` scales it back up."""
     size = f"least(total, greatest({at_least}, (total + {one_in - 1}) div {one_in}))"
-    sample = exact_sample(orders.where("site IS NOT NULL"), size, seed, strata=["site"])
+    sample = exact_sample(orders.where("site IS NOT NULL"), size, seed, strata=["site"], row_id="order_id")
     return sample.withColumn("weight", F.expr("stratum_rows / sample_size"))
 
 

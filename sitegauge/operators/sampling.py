@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from sitegauge.functions.draws import uniform
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.quantiles import values_reaching
-from sitegauge.storage import materialize_measured
+from sitegauge.storage import materialize, materialize_measured
 
 # A row with more copies than this is numbered by several tasks.
 COPIES_PER_TASK = 10_000
 
+# A stratum's shortlist is expected to exceed its sample by this many standard deviations.
+SHORTLIST_MARGIN = 6
 
-def numbered_copies(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``copy_no``, which tells identical rows apart whatever their order or partitioning."""
+
+def numbered_copies(rows: DataFrame, row_id: str | None = None) -> DataFrame:
+    """``rows`` with ``copy_no``, which tells identical rows apart whatever their order or partitioning.
+
+    If ``row_id`` names an integer column, only the rows in which it is null or may be repeated are shuffled.
+    """
+    if row_id:
+        flagged = Lookup(_suspect_ids(rows, row_id).withColumn("_suspect", F.lit(True)), [row_id]).join(rows, "left")
+        is_single = F.isnotnull(row_id) & F.isnull("_suspect")
+        single = flagged.where(is_single).select(*rows.columns, F.lit(1))
+        return numbered_copies(flagged.where(~is_single).select(*rows.columns)).union(single)
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     counted, measured = materialize_measured(counted, most=F.max("_copies"))
     runs = counted.selectExpr("*", "1L AS _first")
@@ -29,6 +40,21 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
     return runs.select(*rows.columns, numbers.alias("copy_no"))
 
 
+def _suspect_ids(rows: DataFrame, row_id: str) -> DataFrame:
+    """All repeated ids and a few of their neighbours, found from one row per block of 64 ids.
+
+    The ids that occur an even number of times show in the bits. If taking them twice does not explain a block's
+    rows, some id occurs more often, and the whole block is suspect.
+    """
+    bit = f"shiftleft(1L, int({row_id} & 63))"
+    blocks = rows.groupBy(F.expr(f"{row_id} & ~63 AS base")).agg(
+        F.expr(f"bit_or({bit}) AS seen"), F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS even"), F.count("*").alias("rows")
+    )
+    suspects = blocks.selectExpr("base", "if(rows = bit_count(seen) + bit_count(even), even, seen) AS bits")
+    places = suspects.where("bits <> 0").selectExpr("*", "explode(sequence(0, 63)) AS place")
+    return places.where("getbit(bits, place) = 1").selectExpr(f"base + place AS {row_id}")
+
+
 def mark_sample(
     rows: DataFrame, identity: Sequence[str], size: str, seed: int, strata: Sequence[str] = ()
 ) -> DataFrame:
@@ -60,14 +86,32 @@ def mark_sample(
     return marked.select(*rows.columns, "sampled", "stratum_rows", "sample_size")
 
 
-def exact_sample(rows: DataFrame, size: str, seed: int, strata: Sequence[str] = ()) -> DataFrame:
+def exact_sample(
+    rows: DataFrame, size: str, seed: int, strata: Sequence[str] = (), row_id: str | None = None
+) -> DataFrame:
     """Exactly ``size`` of ``rows`` per stratum, with ``stratum_rows`` and ``sample_size``.
 
-    Identical rows are separate candidates. See :func:`mark_sample` for the arguments.
+    Identical rows are separate candidates. One scan keeps the rows whose draw is under a generous bound, and the
+    exact cut is made among those. The bound rises if a stratum falls short, so it never changes the sample.
+    See :func:`mark_sample` and :func:`numbered_copies` for the arguments.
     """
-    candidates = numbered_copies(rows)
-    marked = mark_sample(candidates, candidates.columns, size, seed, strata)
-    return marked.where("sampled").drop("copy_no", "sampled")
+    numbered = numbered_copies(rows, row_id)
+    totals = rows.groupBy(*strata).agg(F.count("*").alias("total"))
+    sizes = totals.selectExpr(*strata, "total AS _rows", f"least(bigint({size}), total) AS _size")
+    sizes = Lookup(sizes, strata, _rows=F.sum("_rows"), _size=F.expr("coalesce(sum(_size), 0)"))
+    whole = {name: F.lit(sizes.measured[name]).cast("bigint") for name in ("_rows", "_size")}
+    sized = sizes.join(numbered) if strata else numbered.withColumns(whole)
+
+    margin = SHORTLIST_MARGIN
+    while True:
+        bound = F.expr(f"_size + {margin} * sqrt(_size + {margin})")
+        shortlist = materialize(sized.where(uniform(seed, "sample", *numbered.columns) * F.col("_rows") < bound))
+        found = shortlist.groupBy(*strata, "_size").count().selectExpr("coalesce(sum(least(count, _size)), 0)")
+        if found.first()[0] == sizes.measured["_size"]:
+            break
+        margin = 2 * margin + 1
+    sample = mark_sample(shortlist, numbered.columns, "_size", seed, [*strata, "_size"]).where("sampled")
+    return sample.select(*rows.columns, F.col("_rows").alias("stratum_rows"), "sample_size")
 
 
 def share_of_total(share: float) -> str:

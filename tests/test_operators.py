@@ -135,3 +135,10 @@ def test_a_long_chain_does_not_inflate_the_size_estimate(spark):
     assert [row["count"] for row in components.groupBy("component").count().collect()] == [3_001]
     estimate = components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert int(str(estimate)) < 10**500
+
+
+def test_a_shortlist_that_falls_short_is_widened_to_the_same_sample(spark, monkeypatch):
+    rows = spark.range(2_000).selectExpr("id", "id % 20 AS stratum")
+    usual = tuples(sampling.exact_sample(rows, "7", 1, ["stratum"]))
+    monkeypatch.setattr(sampling, "SHORTLIST_MARGIN", 0)
+    assert tuples(sampling.exact_sample(rows, "7", 1, ["stratum"])) == usual and len(usual) == 140

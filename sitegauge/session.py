@@ -17,24 +17,30 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# These apply only where the cluster has no setting of its own.
-DEFAULT_SQL_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Some streams remember every change id they have seen, which belongs on disk and not on the heap.
+# Some streams remember every change id they have seen, which belongs on disk and not on the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These apply only where the cluster has no setting of its own.
+DEFAULT_SQL_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true", **STATE_STORE_SETTINGS}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings above, overridden by ``settings``."""
     spark = SparkSession.builder.appName("sitegauge").config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    for name, value in DEFAULT_SQL_SETTINGS.items():
+    set_unless_configured(spark, DEFAULT_SQL_SETTINGS)
+    return spark
+
+
+def set_unless_configured(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Give the session those of ``settings`` for which it has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitegauge.operators.key_ranges import KeyRanges
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.sources.tables import no_rows
-from sitegauge.storage import list_names, write_text
+from sitegauge.storage import checkpoint, list_names, write_text
 
-# After this many upserts they are merged into a new full copy, which keeps reads cheap.
+# After this many batches they are merged into a new full copy, which keeps reads cheap.
 UPSERTS_BEFORE_COMPACTION = 16
+APPENDS_BEFORE_COMPACTION = 100
+
+# A page is the least that a scan for a few keys has to read.
+ROWS_PER_PAGE = 2_000
 
 
 class KeyedTable:
@@ -25,14 +30,25 @@ class KeyedTable:
     at any moment leaves the previous version readable, and a version that is written again is ignored. An
     upsert stores just the rows that changed. There must be one writer at a time.
 
+    Rows are stored in the order of ``sorted_by``, by default the keys, so a batch reads only near its own keys.
+
     Nothing is ever deleted; :meth:`superseded_paths` lists what a retention policy may expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.sorted_by = list(sorted_by or keys)
+        self._rows_before: dict[int, DataFrame] = {}
 
     def version(self) -> int:
         """The last version that the table has taken, or -1. A writer that restarts goes on with the next."""
@@ -72,9 +88,9 @@ class KeyedTable:
         """
         if self.has(version):
             return
-        latest = last_row(rows.select(*self.schema.names).dropna(subset=self.keys), self.keys, order)
-        # Replaced rows need not be sorted out first: what replaced them is later still.
-        stored = self._scan(list(chain(*self._live()))).where(F.col(order[0]).isNotNull())
+        latest = checkpoint(last_row(rows.select(*self.schema.names).dropna(subset=self.keys), self.keys, order))
+        self._rows_before = {version: checkpoint(self.rows_with(latest.select(*self.keys)))}
+        stored = self._rows_before[version].where(F.col(order[0]).isNotNull())
         same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
         new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
         self.upsert(latest.alias("new").join(stored.alias("old"), [*same_key, old >= new], "left_anti"), version)
@@ -90,19 +106,36 @@ class KeyedTable:
         full, batches = self._live(before)
         if not self.keys or len(full + batches) <= 1:
             return self._scan(full + batches)
-        changed = self._scan(batches)
-        if len(batches) > 1:
-            versions = [self._scan([batch]).withColumn("_version", F.lit(_version(batch))) for batch in batches]
-            changed = last_row(reduce(DataFrame.union, versions), self.keys, ["_version"]).drop("_version")
+        changed = self._scan(batches) if len(batches) == 1 else self._newest(self._with_versions(batches))
         if not full:
             return changed
         changed_keys = Lookup(self._scan(batches).select(*self.keys), self.keys)
         return changed.unionByName(changed_keys.join(self._scan(full), "left_anti"))
 
+    def rows_with(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that match one of ``values``, whose columns are the first of ``sorted_by``.
+
+        Only the parts of the table near these values are read, and versions are merged for the matches alone.
+        """
+        full, batches = self._live(before)
+        if not full + batches:
+            return self._scan([])
+        wanted = KeyRanges(values)
+        if not self.keys or len(full + batches) == 1:
+            return wanted.pick(self._scan(full + batches))
+        changed = wanted.pick(self._with_versions(batches))
+        if not full:
+            return self._newest(changed)
+        unchanged = Lookup(changed.select(*self.keys), self.keys).join(wanted.pick(self._scan(full)), "left_anti")
+        return self._newest(changed).unionByName(unchanged)
+
     def effect_of(self, version: int) -> DataFrame:
         """What an upsert did: the rows it wrote with ``sign`` 1, and those it replaced with ``sign`` -1."""
         written = self._scan([name for name in self._commits() if _version(name) == version and "-batch-" in name])
-        replaced = Lookup(written.select(*self.keys), self.keys).join(self.read(before=version), "left_semi")
+        if version in self._rows_before:
+            replaced = Lookup(written.select(*self.keys), self.keys).join(self._rows_before[version], "left_semi")
+        else:
+            replaced = self.rows_with(written.select(*self.keys), before=version)
         return written.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
 
     def superseded_paths(self) -> list[str]:
@@ -132,10 +165,24 @@ class KeyedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{commit}" for commit in commits])
 
+    def _with_versions(self, batches: list[str]) -> DataFrame:
+        versions = [self._scan([batch]).withColumn("_version", F.lit(_version(batch))) for batch in batches]
+        return reduce(DataFrame.union, versions)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_row(versions, self.keys, ["_version"]).drop("_version")
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         # By name, a version's compacted "full" copy sorts after its "batch".
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{name}")
+        rows = rows.select(*self.schema.names)
+        if self.sorted_by:
+            if kind == "full":
+                # The input partition lets the rows of one heavy key fall into several ranges.
+                tagged = rows.withColumn("_part", F.spark_partition_id())
+                rows = tagged.repartitionByRange(*self.sorted_by, "_part").drop("_part")
+            rows = rows.sortWithinPartitions(*self.sorted_by)
+        rows.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(f"{self.path}/{name}")
         write_text(self.spark, f"{self.path}/_commits/{name}", "")
 
 

@@ -1,16 +1,18 @@
 """Alerts from the change streams: bad data, and lots that have gone silent."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitegauge.functions.dates import time_literal
 from sitegauge.operators.changes import CHANGE_MARK, CHANGE_ORDER, NOT_DELETED
-from sitegauge.operators.lookup import Lookup
-from sitegauge.operators.ordered import last_row
 from sitegauge.quality.checks import NEGATIVE_COST, PERCENT_OUT_OF_RANGE
+from sitegauge.session import run_together
+from sitegauge.sinks.keyed_table import APPENDS_BEFORE_COMPACTION
 from sitegauge.sources.tables import read_table, read_tables
-from sitegauge.storage import new_folder
+from sitegauge.storage import checkpoint, new_folder
 from sitegauge.streaming.job import StreamJob, replay
 
 log = logging.getLogger(__name__)
@@ -69,12 +71,14 @@ class StalledLots(StreamJob):
     Time is cut into spans of that length. No such silence fits inside a span, so a lot's first and last
     change per span are all the state needed, however often it reports. A late change updates its span, which
     withdraws the alert of a silence that it fills.
+
+    A batch looks only at the lots that it mentions, and at those whose deadline the clock has just passed.
     """
 
     output_mode = "update"
 
     # Changes without an id move the clock too; they are kept together as one unidentified lot.
-    LOT = ("is_identified", "prod_id")
+    LOT = ("prod_id", "is_identified")
 
     def __init__(self, spark: SparkSession, folder: str, silent_days: int = 14) -> None:
         super().__init__(spark, folder)
@@ -82,8 +86,11 @@ class StalledLots(StreamJob):
         state = "site string, percent_complete bigint"
         span = f"is_identified boolean, prod_id bigint, span bigint, first_at timestamp_ntz, {CHANGE_MARK}, {state}"
         alert = f"change_id bigint, prod_id bigint, {state}, silent_since timestamp_ntz"
-        self.spans = self.table("spans", f"{span}, resumed_at timestamp_ntz", [*self.LOT, "span"])
-        self.alerts = self.table("alerts", f"{alert}, resumed_at timestamp_ntz")
+        outcome = "resumed_at timestamp_ntz, is_alert boolean"
+        self.spans = self.table("spans", f"{span}, {outcome}", [*self.LOT, "span"])
+        self.alerts = self.table("alerts", f"{alert}, {outcome}, span bigint", ["prod_id", "span"])
+        self.deadlines = self.table("deadlines", "deadline timestamp_ntz, prod_id bigint", sorted_by=["deadline"])
+        self.clock = self.table("clock", "changed_at timestamp_ntz")
 
     def transform(self, changes: DataFrame) -> DataFrame:
         last = F.max(F.struct(*CHANGE_ORDER, "op", "site", "percent_complete"))
@@ -98,24 +105,49 @@ class StalledLots(StreamJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        mentioned = Lookup(batch.select(*self.LOT).distinct(), self.LOT)
-        known = mentioned.join(self.spans.read(before=version).drop("resumed_at"), "left_semi")
-        both = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        resumed_at = F.lead("first_at").over(Window.partitionBy(*self.LOT).orderBy("span"))
-        spans = last_row(both.repartition(*self.LOT), self.spans.keys, ["is_new"])
-        self.spans.upsert(spans.withColumn("resumed_at", resumed_at), version)
-
-        # The clock moves for every lot, so open-ended silences are checked again by a scan of all spans.
-        spans = self.spans.read()
-        alerts = (
-            spans.withColumn("clock", spans.agg(F.max("changed_at")).scalar())
-            .where(f"is_identified AND {NOT_DELETED} AND percent_complete < 100")
-            .where(f"coalesce(resumed_at, clock) - changed_at > INTERVAL {self.silent_days} DAYS")
+        clock = self.clock.read(before=version)
+        times = clock.selectExpr("changed_at", "changed_at AS earlier").unionByName(batch.select("changed_at"), True)
+        earlier, now = times.agg(F.max("earlier"), F.max("changed_at")).first()
+        if now is None:
+            return
+        due = self.deadlines.read(before=version).where(F.col("deadline") < time_literal(now))
+        due = due.where(F.col("deadline") >= time_literal(earlier or now)).selectExpr("prod_id", "true")
+        known = self.spans.rows_with(batch.select(*self.LOT).union(due), before=version)
+        changed = checkpoint(self._changed_spans(known, batch, time_literal(now)))
+
+        alerts = changed.where("is_alert OR was_alert").withColumnRenamed("changed_at", "silent_since")
+        waiting = changed.where("deadline IS NOT NULL AND resumed_at IS NULL AND NOT is_alert")
+        run_together(
+            self.spark,
+            partial(self.spans.upsert, changed, version),
+            partial(self.alerts.upsert, alerts, version),
+            partial(self.deadlines.append, waiting, version),
+            partial(self.clock.replace, self.spark.range(1).select(time_literal(now).alias("changed_at")), version),
         )
-        self.alerts.replace(alerts.withColumnRenamed("changed_at", "silent_since"), version)
+        self.deadlines.compact(APPENDS_BEFORE_COMPACTION)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("is_alert").select(*self.alerts.schema.names).drop("is_alert", "span")
+
+    def _changed_spans(self, known: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
+        """The spans of ``batch``, and those ``known`` ones whose next change or alert is no longer the stored one."""
+        both = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)), True)
+        values = [name for name in batch.columns if name not in self.spans.keys]
+        is_unfinished = f"is_identified AND {NOT_DELETED} AND percent_complete < 100"
+        return (
+            both.repartition(*self.LOT)
+            .groupBy(*self.spans.keys)
+            .agg(
+                F.max(F.struct("is_new", *values)).alias("latest"),
+                F.max("resumed_at").alias("was_resumed_at"),
+                F.max("is_alert").alias("was_alert"),
+            )
+            .select(*self.spans.keys, "latest.*", "was_resumed_at", "was_alert")
+            .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy(*self.LOT).orderBy("span")))
+            .withColumn("deadline", F.expr(f"if({is_unfinished}, changed_at + INTERVAL {self.silent_days} DAYS, NULL)"))
+            .withColumn("is_alert", (F.coalesce("resumed_at", now) > F.col("deadline")).eqNullSafe(True))
+            .where("is_new OR is_alert <> was_alert OR NOT resumed_at <=> was_resumed_at")
+        )
 
 
 def quality_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

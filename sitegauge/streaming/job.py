@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitegauge.operators.changes import REPLAY_BATCHES, arrival_batch
-from sitegauge.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
+from sitegauge.session import (
+    SHUFFLE_PARTITIONS,
+    STATE_STORE_SETTINGS,
+    run_together,
+    set_unless_configured,
+    shuffle_partitions,
+)
 from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import read_inbox
 from sitegauge.storage import checkpoint, list_names, make_folder, new_folder, rename
@@ -44,15 +50,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables hold now."""
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> KeyedTable:
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), sorted_by: Sequence[str] = ()) -> KeyedTable:
         """One of the job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, sorted_by)
 
     def start(self, *feeds: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start or resume on streaming ``feeds``. Without a ``trigger`` it stops once it has caught up.
 
         The first start fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
+        State is kept in RocksDB unless the session names another provider.
         """
+        set_unless_configured(self.spark, STATE_STORE_SETTINGS)
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)

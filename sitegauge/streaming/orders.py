@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.functions.numbers import from_cents
+from sitegauge.functions.numbers import CENT_PARTS, cent_parts, from_cents
 from sitegauge.operators.changes import CHANGE_MARK, CHANGE_ORDER, NOT_DELETED
 from sitegauge.operators.facts import order_facts
 from sitegauge.operators.lookup import Lookup
 from sitegauge.quality.checks import NEGATIVE_COST
 from sitegauge.session import run_together
+from sitegauge.sinks.keyed_table import APPENDS_BEFORE_COMPACTION
 from sitegauge.sources.tables import SCHEMAS, read_table, read_tables
-from sitegauge.storage import new_folder
+from sitegauge.storage import checkpoint, new_folder
 from sitegauge.streaming.job import StreamJob, replay
 
 CHANGE_STATUS = f"""CASE WHEN (op IN ('I', 'U', 'D')) IS NOT TRUE THEN 'bad_op'
@@ -51,39 +52,58 @@ class ChangeIngest(StreamJob):
 class OpenBacklog(StreamJob):
     """Each site's open orders, following completions, reopenings, transfers and deletes.
 
-    Of the extract only the open orders are kept, since a change carries its whole row. The view is summed
-    from those after each batch: a site's oldest order cannot be found by subtraction once it is closed.
+    Of the extract only the open orders are kept, since a change carries its whole row. A batch adds what it opens
+    to the view and subtracts what it closes. The oldest order cannot be found that way once it is closed, so a
+    journal counts openings and closings per site and creation time, and is read for just the sites concerned.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        order = "order_id bigint, site string, created_ts timestamp_ntz, cents double, is_open boolean"
+        moment = "site string, created_ts timestamp_ntz"
+        order = f"order_id bigint, {moment}, cents double, is_open boolean"
+        cents = ", ".join(f"{part} double" for part in CENT_PARTS)
         self.orders = self.table("orders", f"{order}, {CHANGE_MARK}", ["order_id"])
-        self.view = self.table("view", "site string, open_count bigint, open_cost double, oldest_created timestamp_ntz")
+        self.journal = self.table("journal", f"{moment}, open_count bigint", sorted_by=["site"])
+        self.view = self.table("view", f"{moment}, open_count bigint, priced_count bigint, {cents}")
 
     def load(self, orders: DataFrame) -> None:
         """Start from an extract, unless already started."""
         self.orders.replace(self.transform(orders).where("is_open"), version=0)
-        self._update_view(version=0)
+        if not self.view.has(0):
+            self._book(self.orders.read().withColumn("sign", F.lit(1)), version=0)
 
     def transform(self, changes: DataFrame) -> DataFrame:
         return order_facts(changes).withColumn("is_open", F.expr("site IS NOT NULL AND completed_ts IS NULL"))
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.orders.upsert_latest(batch, CHANGE_ORDER, version)
-        self._update_view(version)
+        self._book(self.orders.effect_of(version), version)
 
     def result(self) -> DataFrame:
-        return self.view.read()
-
-    def _update_view(self, version: int) -> None:
-        sites = self.orders.read().where(f"is_open AND {NOT_DELETED}").groupBy("site")
-        view = sites.agg(
-            F.count("*").alias("open_count"),
-            from_cents(F.sum("cents")).alias("open_cost"),
-            F.min("created_ts").alias("oldest_created"),
+        cents = F.expr(f"if(priced_count > 0, {' + '.join(CENT_PARTS)}, 0)")
+        oldest = F.col("created_ts").alias("oldest_created")
+        return self.view.read().select("site", "open_count", from_cents(cents).alias("open_cost"), oldest)
+
+    def _book(self, entries: DataFrame, version: int) -> None:
+        """Carry orders that came, or by their ``sign`` went, into the journal and the view."""
+        terms = {"open_count": F.lit(1), "priced_count": F.isnotnull("cents").cast("int"), **cent_parts(F.col("cents"))}
+        sums = [F.zeroifnull(F.sum(F.col("sign") * term)).alias(name) for name, term in terms.items()]
+        net = checkpoint(entries.where(f"is_open AND {NOT_DELETED}").groupBy("site", "created_ts").agg(*sums))
+        self.journal.append(net.where("open_count <> 0"), version)
+        self.journal.compact(APPENDS_BEFORE_COMPACTION)
+
+        closed = net.where("open_count < 0").selectExpr("site", "created_ts", "true AS lost_oldest")
+        before = checkpoint(self.view.read(before=version).join(closed, ["site", "created_ts"], "left"))
+        history = self.journal.rows_with(before.where("lost_oldest").select("site"))
+        still_open = history.groupBy("site", "created_ts").agg(F.sum("open_count").alias("left_open"))
+        view = (
+            before.withColumn("created_ts", F.expr("if(lost_oldest, NULL, created_ts)"))
+            .unionByName(net.withColumn("created_ts", F.expr("if(open_count > 0, created_ts, NULL)")), True)
+            .unionByName(still_open.where("left_open > 0"), True)
+            .groupBy("site")
+            .agg(F.min("created_ts").alias("created_ts"), *[F.sum(name).alias(name) for name in terms])
         )
-        self.view.replace(view, version)
+        self.view.replace(view.where("open_count > 0"), version)
 
 
 class OrderCompletions(StreamJob):
@@ -97,7 +117,7 @@ class OrderCompletions(StreamJob):
         super().__init__(spark, folder)
         milestone = f"order_id bigint, {CHANGE_MARK}, is_report boolean, site string, lead_days bigint"
         match = "order_id bigint, site string, entered_at timestamp_ntz, reported_at timestamp_ntz, lead_days bigint"
-        self.milestones = self.table("milestones", milestone)
+        self.milestones = self.table("milestones", milestone, sorted_by=["order_id"])
         self.matches = self.table("matches", match, ["order_id"])
 
     def transform(self, changes: DataFrame) -> DataFrame:
@@ -106,11 +126,10 @@ class OrderCompletions(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.milestones.append(batch, version)
-        self.milestones.compact(min_batches=100)
-        milestones = self.milestones.read()
+        self.milestones.compact(APPENDS_BEFORE_COMPACTION)
+        milestones = checkpoint(self.milestones.rows_with(batch.select("order_id")))
         position = F.struct(*CHANGE_ORDER)
-        mentioned = Lookup(batch.select("order_id").distinct(), ["order_id"])
-        inserts = mentioned.join(milestones.where("op = 'I'"), "left_semi")
+        inserts = milestones.where("op = 'I'")
         entries = Lookup(inserts.groupBy("order_id").agg(F.min(position).alias("entry")), ["order_id"])
         matches = (
             entries.join(milestones.where("is_report"))

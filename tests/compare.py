@@ -1,6 +1,7 @@
 """Comparing results with expected rows, whatever their order."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
@@ -8,7 +9,7 @@ from typing import TypeVar
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sitegauge.sources.tables import SCHEMAS, table_path
 
@@ -75,3 +76,18 @@ def assert_table(actual: pa.Table, expected: pa.Table) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start ``rows`` with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the jobs of ``action`` read from storage, and how many they shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = list(map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

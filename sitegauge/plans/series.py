@@ -9,9 +9,6 @@ from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders_and_lots
 from sitegauge.storage import checkpoint, new_folder
 
-# The wide form holds this many sites side by side; further sites continue on further pages.
-SITES_PER_PAGE = 10_000
-
 
 def chart_points(kpis: DataFrame, *columns: str) -> DataFrame:
     """``site``, ``year_month_date`` and ``columns`` of the KPI rows that have a place on a time axis."""
@@ -30,8 +27,8 @@ def series_points(series: DataFrame) -> DataFrame:
     return series.selectExpr("site", "posexplode(points)").selectExpr("site", "pos + 1 AS point_no", "col.*")
 
 
-def sites_side_by_side(kpis: DataFrame, measure: str, sites_per_page: int = SITES_PER_PAGE) -> DataFrame:
-    """One row per month and ``page`` with a bar for every site; its ``measure`` is null without data.
+def sites_side_by_side(kpis: DataFrame, measure: str) -> DataFrame:
+    """One row per month with a bar for every site; its ``measure`` is null without data.
 
     Sites are numbered in code point order, so a site has the same position in every month.
     """
@@ -42,7 +39,7 @@ def sites_side_by_side(kpis: DataFrame, measure: str, sites_per_page: int = SITE
         sites.select("site", F.explode("months").alias("year_month_date"))
         .join(points, ["site", "year_month_date"], "left")
         .withColumn("site_no", F.row_number().over(Window.partitionBy("year_month_date").orderBy("site")))
-        .groupBy("year_month_date", F.expr(f"int((site_no - 1) div {sites_per_page} + 1) AS page"))
+        .groupBy("year_month_date")
         .agg(F.sort_array(F.collect_list(F.struct("site", "site_no", measure))).alias("bars"))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegauge.functions.numbers import from_cents, to_cents
+from sitegauge.functions.numbers import cent_parts, from_cents, to_cents
 from sitegauge.operators.ordered import fold_around, smallest
 from sitegauge.quality.checks import repeated_order_ids
 from sitegauge.sources.tables import read_orders, read_orders_and_lots
@@ -18,6 +18,8 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
     versions = repeated_order_ids(orders).join(orders, "left_semi").groupBy(*orders.columns).count()
     # Inside a struct null is a value like any other, so the extremes differ exactly if the values do.
     differing = [F.expr(f"if(min(struct({name})) = max(struct({name})), NULL, '{name}')") for name in values]
+    greatest = cent_parts(F.max("cents"))
+    excess = sum(F.sum(part * F.col("count")) - greatest[name] for name, part in cent_parts(F.col("cents")).items())
     return (
         versions.withColumn("cents", to_cents(F.col("cost")))
         .groupBy("order_id")
@@ -25,7 +27,7 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
             F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
             F.concat_ws(",", *differing).alias("differing"),
-            from_cents(F.expr("sum(cents * count) - max(cents)")).alias("excess_cost"),
+            from_cents(excess).alias("excess_cost"),
         )
     )
 

@@ -127,7 +127,7 @@ class Grammar:
         return cls(next_states, np.array(written, np.uint8).reshape(-1, len(Role)))
 
     def match(self, roles: np.ndarray, offsets: np.ndarray) -> Hits:
-        """The hits among the ``roles`` of several texts. Only clauses with an insulting or violent word can have any."""
+        """The hits among the ``roles`` of several texts. Only a clause with an insult or violence can have any."""
         edges = np.union1d(offsets, np.flatnonzero(roles == Role.END) + 1)
         cues = np.flatnonzero((roles == Role.INSULT) | (roles == Role.VIOLENCE))
         clauses = np.unique(np.searchsorted(edges, cues, side="right") - 1)

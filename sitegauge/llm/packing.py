@@ -162,7 +162,7 @@ def _numbered(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Packed pieces as one row per ``sequence_id``: ``n_tokens``, their ``doc_ids`` and ``offsets``, and all ``ids``."""
+    """One row per ``sequence_id``: ``n_tokens``, its pieces' ``doc_ids`` and ``offsets``, and all ``ids``."""
     parts = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     )

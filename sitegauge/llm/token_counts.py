@@ -111,7 +111,8 @@ def _touched_regions(tree: SegmentTree, edits: list[dict]) -> list[_Region]:
         if not regions or first >= regions[-1].nodes.stop:
             regions.append(_Region(range(first, first), first_start, first_start))
         region = regions[-1]
-        region.nodes, region.end = range(region.nodes.start, max(region.nodes.stop, last + 1)), max(region.end, last_end)
+        region.nodes = range(region.nodes.start, max(region.nodes.stop, last + 1))
+        region.end = max(region.end, last_end)
         region.edits.append((start, end, edit["inserted"]))
     return regions
 

@@ -47,7 +47,8 @@ def test_links_and_groups_equal_brute_force(strained_spark, small_blocks):
 def test_recall_just_above_the_threshold(spark, shift, chunk_errors):
     random = np.random.default_rng(1)
     vectors = unit_rows(random.standard_normal((1000, 64)) + shift)
-    rows = [(row, vector, 0) for row, vector in enumerate([*vectors.tolist(), *turned(vectors, 0.9801, random).tolist()])]
+    both = np.vstack([vectors, turned(vectors, 0.9801, random)])
+    rows = [(row, vector, 0) for row, vector in enumerate(both.tolist())]
     groups = embedding_duplicate_groups(embeddings(spark, rows), max_training_vectors=300, chunk_errors=chunk_errors)
     links = groups.toArrow()["n_links"].to_numpy()
     assert links.max() == 1 and links.mean() >= 0.99

@@ -83,8 +83,8 @@ def test_a_large_group_of_near_copies_is_compared_in_linear_time(spark, small_bl
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = [Writer(seed).text(40) for seed in range(3)]
-    rows = [(5, first), (5, first), (None, first), (7, first), (5, second), (None, third), (8, None), (8, None), (9, "")]
-    source = documents(spark, rows)
+    rows = [(5, first), (5, first), (None, first), (7, first), (5, second), (None, third)]
+    source = documents(spark, [*rows, (8, None), (8, None), (9, "")])
     kept = drop_near_duplicates(source)
     assert_rows(kept.select("doc_id", "text"), [(5, first), (5, second), (None, third), (8, None), (9, "")])
     assert has_own_columns(kept, source)

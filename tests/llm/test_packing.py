@@ -46,7 +46,8 @@ def test_the_plan_uses_every_piece_and_rivals_best_fit_decreasing(bounds):
     for length in sorted(lengths, reverse=True):
         gap = min([gap for gap in gaps if gap >= length], default=None)
         gaps.append((100 if gap is None else gaps.pop(gaps.index(gap))) - length)
-    plan = [list(pattern.elements()) for pattern, repeats in best_two_fit(Counter(lengths), 100) for _ in range(repeats)]
+    patterns = best_two_fit(Counter(lengths), 100)
+    plan = [list(pattern.elements()) for pattern, repeats in patterns for _ in range(repeats)]
     assert sorted(sum(plan, [])) == sorted(lengths) and max(map(sum, plan)) <= 100
     assert len(plan) <= len(gaps)
 
@@ -60,7 +61,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer, library):
     writer = Writer()
     rows = [(size, " a" * size) for size in (30, 31, 32, 63, 64)] + [(1, None), (2, ""), (3, writer.text(3000))]
     rows += [(None, "no id"), *[(4, "again")] * 40, *[(100 + size, writer.text(size)) for size in range(30)]]
-    placed = pack(cut_into_pieces(documents(spark, rows), tokenizer, 32).selectExpr("*", "-1 AS offset", "1 AS row"), 32)
+    pieces = cut_into_pieces(documents(spark, rows), tokenizer, 32)
+    placed = pack(pieces.selectExpr("*", "-1 AS offset", "1 AS row"), 32)
     assert_rows(placed.select("doc_id", "piece", "start", "length", "ids"), expected_pieces(library, rows, 32))
 
     def assembled(pieces):

@@ -51,7 +51,8 @@ def test_word_vectors_cover_every_document_however_it_is_partitioned(spark):
 def test_junk_and_blank_texts_go_and_prose_stays(spark, model):
     writer = Writer(1)
     good = [(doc_id, writer.prose(sentences)) for doc_id, sentences in [(1, 5), (None, 9), (2, 30_000)]] * 2
-    bad = [(3, None), (4, ""), (5, " \n"), (6, writer.prose(5) + " | x" * 50_000), *[(7, junk(writer)) for _ in range(9)]]
+    bad = [(3, None), (4, ""), (5, " \n"), (6, writer.prose(5) + " | x" * 50_000)]
+    bad += [(7, junk(writer)) for _ in range(9)]
     source = documents(spark, good + bad)
     kept = drop_low_quality(source, model)
     assert_rows(kept.select("doc_id", "text"), good)
@@ -66,7 +67,8 @@ def test_a_model_without_examples_is_undecided(spark):
 
 def test_the_sample_is_bounded_and_has_each_id_once(spark):
     source = documents(spark, [(doc_id % 20, "text") for doc_id in range(60)] + [(None, "text")])
-    labels = spark.createDataFrame([(doc_id % 10, doc_id // 10) for doc_id in range(30)] + [(None, 1), (11, None)], LABELS)
+    marks = [(doc_id % 10, doc_id // 10) for doc_id in range(30)]
+    labels = spark.createDataFrame([*marks, (None, 1), (11, None)], LABELS)
     assert_rows(labelled_sample(source, labels, 99), [(doc_id, 1, "text") for doc_id in range(10)])
     assert labelled_sample(source, labels, 4).count() == 4
 

@@ -40,7 +40,8 @@ def test_cuts_equal_brute_force(strained_spark, small_blocks):
         for passage in [exact, exact.replace("ba", "BA"), too_short, too_short, verse, verse.replace("\n", " ")]
     ]
     texts += [f"{writer.text(size)} {common} {writer.text(40)}" for size in range(1, 40)]
-    texts += [texts[5], "\n".join([writer.text(55)] * 2), "so " * 80, "so " * 60, writer.text(200), "", "short", "short"]
+    texts += [texts[5], "\n".join([writer.text(55)] * 2), "so " * 80, "so " * 60]
+    texts += [writer.text(200), "", "short", "short"]
     writer.random.shuffle(texts)
 
     expected = words_left(dict(enumerate(texts)), 50)

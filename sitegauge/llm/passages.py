@@ -8,7 +8,6 @@ anchors, so one row per stretch is enough to find where single windows have to b
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +51,16 @@ class _Windows:
         chosen = np.isin(self.words.starts[self.first_words[firsts]], wanted + self.words.text_starts[rows_of(offsets)])
         return ranges(firsts[chosen], np.diff(self.stretches)[chosen])
 
+    def overlapping_equals(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last of each chain of equal ``chosen`` windows that overlap, in the order of their hashes.
+
+        A chain is mostly one window. In text that says a few words over and over, it stands for thousands.
+        """
+        chosen = chosen[np.argsort(self.hashes[chosen], kind="stable")]
+        gaps = np.cumsum(np.diff(self.first_words[chosen], prepend=0) > self.width)
+        chains = run_offsets(self.hashes[chosen], self.texts[chosen], gaps)
+        return chosen[chains[:-1]], chosen[chains[1:] - 1]
+
 
 def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """For rows of a ``document`` key and its ``text``: spans of bytes, as ``document``, ``start`` and ``end``.
@@ -87,11 +96,12 @@ def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced_rows(batches):
             windows = _Windows(rows, min_words)
-            chosen = windows.in_stretches_at(rows["starts"])
-            found = pd.DataFrame({"hash": windows.hashes[chosen].view(np.int64), **windows.places(chosen, chosen)})
+            firsts, lasts = windows.overlapping_equals(windows.in_stretches_at(rows["starts"]))
+            hashes, places = windows.hashes[firsts].view(np.int64), windows.places(firsts, lasts)
             # What the batch itself shows to be a repeat need not meet the other copies, and is salted.
-            known = found["id"] > found.groupby("hash", sort=False)["id"].transform("min")
-            yield pa.record_batch(found.assign(salt=np.where(known, found.index + 1, 0)))
+            equal = run_offsets(hashes)
+            known = places["id"] > np.repeat(np.minimum.reduceat(places["id"], equal[:-1]), np.diff(equal))
+            yield pa.record_batch({"hash": hashes, **places, "salt": known * np.arange(1, len(known) + 1)})
 
     windows = texts.mapInArrow(single_windows, f"hash bigint, {_PLACE}, salt bigint")
     owned = windows.withColumn("owner", F.min("id").over(Window.partitionBy("hash", "salt")))

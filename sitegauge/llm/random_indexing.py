@@ -41,9 +41,10 @@ class WordVectors:
     @classmethod
     def learn(cls, documents: DataFrame) -> Self:
         """Add up the contexts over every word of every ``text``. No label is used."""
-        places, signs = _index_vectors()
 
         def add_contexts(contexts: np.ndarray, batch: pa.RecordBatch) -> None:
+            # Made in the task, because np.add.at leaves its fast path for arrays that have been pickled.
+            places, signs = _index_vectors()
             for words in map(Words.of, sliced_texts([batch["text"]])):
                 terms, pairs = _terms(words), np.flatnonzero(np.diff(rows_of(words.offsets)) == 0)
                 before, after = terms[:, pairs].ravel(), terms[:, pairs + 1].ravel()
@@ -52,6 +53,7 @@ class WordVectors:
                         np.add.at(contexts, own + place[neighbours], sign[neighbours])
 
         contexts = count_over(documents.select("text"), TERM_ROWS * DIMENSIONS, add_contexts)
+        places, signs = _index_vectors()
         indexes = np.zeros((TERM_ROWS, DIMENSIONS))
         indexes[np.arange(TERM_ROWS), places] = signs
         return cls((unit_rows(indexes) + unit_rows(contexts.reshape(TERM_ROWS, DIMENSIONS))).astype(np.float32))

@@ -11,7 +11,7 @@ from sitegauge.operators.ordered import first_rows, fold_around, total
 from sitegauge.operators.quantiles import exact_median, values_reaching
 from sitegauge.sinks.files import stored
 from sitegauge.sources.tables import read_orders
-from sitegauge.storage import new_folder
+from sitegauge.storage import cached, new_folder
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
@@ -65,15 +65,13 @@ def summarize_cost_classes(classed_orders: DataFrame) -> DataFrame:
 def cost_outliers(orders: DataFrame, min_score: float = 5) -> DataFrame:
     """Orders more than ``min_score`` robust deviations from their site's exact median cost."""
     used = priced_orders(orders).select("order_id", "site", "cost")
-    medians = Lookup(exact_median(used, ["site"], "cost", "site_median").drop("value_count"), ["site"])
-    spreads = exact_median(medians.join(used), ["site", "site_median"], "abs(cost - site_median)", "site_mad")
+    with cached(used.drop("order_id")) as costs:
+        medians = Lookup(exact_median(costs, ["site"], "cost", "site_median").drop("value_count"), ["site"])
+        spreads = exact_median(medians.join(costs), ["site", "site_median"], "abs(cost - site_median)", "site_mad")
+        scales = Lookup(spreads.where("site_mad > 0"), ["site"])
     score = f"(cost - site_median) / ({MAD_TO_DEVIATION}D * site_mad) AS score"
-    return (
-        Lookup(spreads.where("site_mad > 0"), ["site"])
-        .join(used)
-        .selectExpr("order_id", "site", "cost", "site_median", "site_mad", score)
-        .where(F.abs("score") > min_score)
-    )
+    scored = scales.join(used).selectExpr("order_id", "site", "cost", "site_median", "site_mad", score)
+    return scored.where(F.abs("score") > min_score)
 
 
 def cost_drift(orders: DataFrame) -> DataFrame:

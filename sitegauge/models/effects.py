@@ -14,13 +14,16 @@ from sitegauge.storage import checkpoint_measured
 # The fit is done when no month's mean residual, in days, exceeds this.
 TOLERANCE_DAYS = 1e-10
 
+# The equations of up to so many months are aggregated once; their number of terms is at most the square of it.
+MONTHS_AT_ONCE = 500
+
 
 def site_month_effects(orders: DataFrame) -> DataFrame:
     """Per site and month, the mean lead time and its least-squares fit as site effect plus month effect.
 
     Given the month effects, each site's effect is just a weighted mean. That leaves one equation per
-    calendar month, solved by conjugate gradients. Each step is an aggregation of the site-month sums, and
-    only one number per month leaves the cluster.
+    calendar month, solved by conjugate gradients. The equations are aggregated once from the site-month sums.
+    If the calendar is too long for that, each step aggregates one number per month instead.
     """
     cells, calendar = checkpoint_measured(
         in_calendar(order_facts(orders))
@@ -45,9 +48,12 @@ def site_month_effects(orders: DataFrame) -> DataFrame:
         rest = cells.select("month_no", ((value - site_mean(value)) * F.col("order_count")).alias("rest"))
         return np.array([rest for _, rest in sorted(rest.groupBy("month_no").sum("rest").collect())])
 
+    def one_step(values: np.ndarray) -> np.ndarray:
+        return left_to_months(per_month(values))
+
     actual = F.col("avg_lead_days")
     effects = _conjugate_gradients(
-        lambda values: left_to_months(per_month(values)),
+        _month_equations(cells, [month for month, _ in months]).dot if len(months) <= MONTHS_AT_ONCE else one_step,
         left_to_months(actual),
         np.array([weight for _, weight in months], float),
         TOLERANCE_DAYS * max(1.0, (calendar["longest"] or 0) / 1000),
@@ -58,6 +64,19 @@ def site_month_effects(orders: DataFrame) -> DataFrame:
     )
 
 
+def _month_equations(cells: DataFrame, months: list[int]) -> np.ndarray:
+    """The matrix of the equations of the sorted ``months``. Two months are tied by the sites that they share."""
+    shares = cells.selectExpr(
+        "site", "month_no AS other_month", "order_count / sum(order_count) OVER (PARTITION BY site) AS share"
+    )
+    pairs = cells.join(shares, "site").where("month_no < other_month").groupBy("month_no", "other_month")
+    earlier, later, strengths = map(np.asarray, pairs.agg(F.expr("sum(order_count * share)")).toArrow().columns)
+    ties = np.zeros((len(months), len(months)))
+    ties[np.searchsorted(months, earlier), np.searchsorted(months, later)] = strengths
+    ties += ties.T
+    return np.diag(ties.sum(axis=1)) - ties
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, weights: np.ndarray, tolerance: float
 ) -> np.ndarray:

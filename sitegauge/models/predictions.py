@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import time_literal
 from sitegauge.models.site_model import SiteModel
-from sitegauge.operators.facts import lot_facts, order_facts
+from sitegauge.operators.facts import dated_before, dated_from, lot_facts, order_facts
 from sitegauge.sources.tables import read_lots, read_orders
 from sitegauge.storage import new_folder
 
@@ -24,25 +24,26 @@ ORDER_COLUMNS = ("order_id", "site", "created_at", "cost")
 
 
 def _order_features(orders: DataFrame) -> DataFrame:
-    """Order facts whose feature is the logarithm of a positive cost."""
-    return order_facts(orders).withColumn("feature", F.expr("if(cents > 0, ln(cost), NULL)"))
+    """The facts of dated orders, whose feature is the logarithm of a positive cost."""
+    dated = order_facts(orders).where("created_ts IS NOT NULL")
+    return dated.withColumn("feature", F.expr("if(cents > 0, ln(cost), NULL)"))
 
 
 def _lot_features(lots: DataFrame) -> DataFrame:
-    """Lot facts whose feature is a valid progress, from 0 to 1."""
+    """The facts of dated lots, whose feature is a valid progress, from 0 to 1."""
     progress = "if(percent_complete BETWEEN 0 AND 100, percent_complete / 100, NULL)"
-    return lot_facts(lots).withColumn("feature", F.expr(progress))
+    return lot_facts(lots).where("start_ts IS NOT NULL").withColumn("feature", F.expr(progress))
 
 
 def train_lead_time(orders: DataFrame, before: datetime = SCORED_FROM) -> SiteModel:
     """Learn lead times on a logarithmic scale, so that a prediction is a typical lead and not a mean."""
-    known = _order_features(orders).where(F.col("created_ts") < time_literal(before)).where("lead_days >= 0")
+    known = _order_features(dated_before(orders, "created_at", before)).where("lead_days >= 0")
     return SiteModel.fit(known.withColumn("outcome", F.log1p("lead_days")), "gaussian", prior_rows=0.5)
 
 
 def predict_lead_time(model: SiteModel, orders: DataFrame, since: datetime = SCORED_FROM) -> DataFrame:
     """The orders created from ``since`` on, with their actual and predicted lead time."""
-    scored = model.predict(_order_features(orders).where(F.col("created_ts") >= time_literal(since)))
+    scored = model.predict(_order_features(dated_from(orders, "created_at", since)))
     return scored.selectExpr(*ORDER_COLUMNS, "lead_days", "expm1(greatest(least(prediction, 50), 0)) AS predicted_days")
 
 
@@ -53,7 +54,7 @@ def _with_lateness(orders: DataFrame) -> DataFrame:
 
 def train_late_risk(orders: DataFrame, before: datetime = RISK_TRAINED_BEFORE) -> SiteModel:
     """Learn the chance that an order is not completed in time."""
-    known = _with_lateness(orders).where(F.col("created_ts") < time_literal(before))
+    known = _with_lateness(dated_before(orders, "created_at", before))
     return SiteModel.fit(known.withColumn("outcome", F.expr("double(is_late)")), "binomial", prior_rows=3)
 
 
@@ -61,20 +62,20 @@ def predict_late_risk(
     model: SiteModel, orders: DataFrame, since: datetime = SCORED_FROM, known_before: datetime = RISK_KNOWN_BEFORE
 ) -> DataFrame:
     """The orders created from ``since`` on, with their ``risk`` and, if old enough, whether they were late."""
-    scored = model.predict(_with_lateness(orders).where(F.col("created_ts") >= time_literal(since)))
+    scored = model.predict(_with_lateness(dated_from(orders, "created_at", since)))
     was_late = F.when(F.col("created_ts") < time_literal(known_before), F.col("is_late"))
     return scored.select(*ORDER_COLUMNS, was_late.alias("was_late"), F.col("prediction").alias("risk"))
 
 
 def train_defects(lots: DataFrame, before: datetime = SCORED_FROM) -> SiteModel:
     """Learn how many defects a lot has, given its progress."""
-    known = _lot_features(lots.where("defects >= 0")).where(F.col("start_ts") < time_literal(before))
+    known = _lot_features(dated_before(lots.where("defects >= 0"), "start_date", before))
     return SiteModel.fit(known.withColumn("outcome", F.expr("double(defects)")), "poisson", prior_rows=15)
 
 
 def predict_defects(model: SiteModel, lots: DataFrame, since: datetime = SCORED_FROM) -> DataFrame:
     """The lots started from ``since`` on, with the defects to be expected."""
-    scored = model.predict(_lot_features(lots).where(F.col("start_ts") >= time_literal(since)))
+    scored = model.predict(_lot_features(dated_from(lots, "start_date", since)))
     return scored.selectExpr(*lots.columns, "prediction AS expected_defects")
 
 

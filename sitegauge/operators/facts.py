@@ -1,5 +1,6 @@
 """Raw orders and lots with the typed columns that reports work on."""
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from sitegauge.functions.dates import (
     parse_time,
     parse_time_strict,
     reject_malformed,
+    time_literal,
 )
 from sitegauge.functions.numbers import is_finite, to_cents
 
@@ -53,6 +55,21 @@ def with_time(rows: DataFrame, column: str, name: str, strict: bool = False) ->
     return rows.withColumn(name, F.explode(F.array(time_of(rows, column, strict))))
 
 
+def dated_before(rows: DataFrame, column: str, end: datetime) -> DataFrame:
+    """The rows whose ``column`` is a time before ``end``, and some malformed ones, by a filter that reaches the scan."""
+    return rows.where(F.col(column) < _bound(rows, column, end))
+
+
+def dated_from(rows: DataFrame, column: str, start: datetime) -> DataFrame:
+    """Like :func:`dated_before`, for the times from ``start`` on."""
+    return rows.where(F.col(column) >= _bound(rows, column, start))
+
+
+def _bound(rows: DataFrame, column: str, time: datetime) -> Column:
+    """Date text sorts like the times it names, and a bare day comes first among the ways to write midnight."""
+    return F.lit(time.isoformat(" ").removesuffix(" 00:00:00")) if _is_text(rows, column) else time_literal(time)
+
+
 def created_facts(orders: DataFrame, strict: bool = False) -> DataFrame:
     """Orders with ``created_ts``, its ``month`` and ``cents``, for reports that ignore completion."""
     facts = with_time(orders, "created_at", "created_ts", strict)

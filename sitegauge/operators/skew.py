@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.session import shuffle_partitions
-from sitegauge.storage import checkpoint_measured
+from sitegauge.storage import checkpoint, observed
 
 # The share of rows from which key frequencies are estimated. Two sightings of a key may be chance.
 FREQUENCY_SAMPLE = 0.02
@@ -24,7 +24,9 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     None if there are none. Only the key columns are read.
     """
     counts = rows.select(*keys).sample(FREQUENCY_SAMPLE, seed=0).groupBy(*keys).count()
-    counts, measured = checkpoint_measured(counts, total=F.sum("count"), largest=F.max("count"))
+    counts, observation = observed(counts, total=F.sum("count"), largest=F.max("count"))
+    counts = checkpoint(counts.where(F.col("count") > CHANCE_SIGHTINGS))
+    measured = observation.get
     parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     part_size = max((measured["total"] or 0) / parts, CHANCE_SIGHTINGS)
     if (measured["largest"] or 0) <= part_size:

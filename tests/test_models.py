@@ -64,7 +64,9 @@ def test_effects_equal_dense_least_squares(setting):
     assert_least_squares(cells.to_pandas())
 
 
-def test_effects_of_sites_that_share_no_month(spark):
+@pytest.mark.parametrize("months_at_once", [2, 500])
+def test_effects_of_sites_that_share_no_month(spark, monkeypatch, months_at_once):
+    monkeypatch.setattr(effects, "MONTHS_AT_ONCE", months_at_once)
     leads = {("A", 1): 3, ("A", 2): 9, ("B", 1): 20, ("B", 2): 4, ("B", 3): 1, ("C", 7): 5, ("C", 8): 25, ("D", 12): 0}
     rows = [
         (1, site, str(date(2024, month, 1)), str(date(2024, month, 1 + lead)), 1.0)

@@ -3,16 +3,19 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitegauge.operators import lookup, quantiles, sampling
 from sitegauge.operators.components import connected_components
+from sitegauge.operators.facts import dated_before, dated_from
 from sitegauge.operators.lookup import Lookup
 from sitegauge.operators.ordered import BLOCK, first_rows, fold_around, greatest, in_blocks, smallest, total
 from sitegauge.operators.skew import has_heavy_key
 from sitegauge.sources.tables import read_tables
+from sitegauge.storage import materialize
 from tests.compare import assert_rows, physical_plan, tuples
 from tests.made_up import frame
 
@@ -22,6 +25,18 @@ def largest_share(rows, partition):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("column", ["text", "time"])
+def test_a_range_of_dates_is_exact_and_reaches_the_scan(spark, column):
+    texts = ["2024-12-31 23:59:59", "2025-01-01", "2025-01-01 00:00:00", "2025-01-01 00:00:01", "2025-01-02", None]
+    dates = spark.createDataFrame(enumerate(texts), "id int, text string")
+    dates = materialize(dates.withColumn("time", F.col("text").cast("timestamp_ntz")))
+    for bound, first in [(datetime(2025, 1, 1), 1), (datetime(2025, 1, 1, 0, 0, 1), 3)]:
+        before, after = dated_before(dates, column, bound), dated_from(dates, column, bound)
+        assert_rows(before.select("id"), zip(range(first)))
+        assert_rows(after.select("id"), zip(range(first, 5)))
+        assert f"GreaterThanOrEqual({column}," in physical_plan(after)
+
+
 def test_heavy_keys_are_told_from_even_ones(spark):
     assert not has_heavy_key(spark.range(100_000), ["id"])
     assert has_heavy_key(spark.range(100_000).selectExpr("if(id < 10000, NULL, id) AS id"), ["id"])

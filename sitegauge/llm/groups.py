@@ -13,7 +13,7 @@ from sitegauge.operators.lookup import Lookup
 # A group with more rows than this is never brought together in one task.
 LARGEST_GATHERED_GROUP = 256
 
-KEY_COLUMNS = "key bigint, salt int, repeated boolean"
+KEY_COLUMNS = "salted_key bigint, salt int, repeated boolean"
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Column, **totals: Column) -> DataFrame:
@@ -43,11 +43,13 @@ def keyed_batch(keys: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Record
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
     salts = np.where(is_first, 0, np.arange(len(keys), dtype=np.int32))
     return pa.record_batch(
-        {"key": keys.view(np.int64), "salt": salts, "repeated": np.bincount(codes)[codes] > 1, **columns}
+        {"salted_key": keys.view(np.int64) ^ salts, "salt": salts, "repeated": np.bincount(codes)[codes] > 1, **columns}
     )
 
 
 def having_shared_key(rows: DataFrame) -> DataFrame:
-    """Of rows made by :func:`keyed_batch`, those whose key occurs more than once."""
-    counted = rows.withColumn("_met", F.count("*").over(Window.partitionBy("key", "salt")))
-    return counted.where("repeated OR _met > 1").drop("salt", "repeated", "_met")
+    """Of rows made by :func:`keyed_batch`, those whose ``key`` occurs more than once."""
+    # Key and salt are one number, because Spark sorts a single number much faster than a pair.
+    counted = rows.withColumn("_met", F.count("*").over(Window.partitionBy("salted_key")))
+    shared = counted.where("repeated OR _met > 1").withColumn("key", F.expr("salted_key ^ salt"))
+    return shared.drop("salted_key", "salt", "repeated", "_met")

@@ -15,6 +15,7 @@ from sitegauge.llm.components import components_of
 from sitegauge.llm.groups import with_group_totals
 from sitegauge.llm.hashing import hash_windows, mix
 from sitegauge.llm.multi_index import MultiIndex
+from sitegauge.llm.prefilter import likely_matches
 from sitegauge.llm.ragged import from_binary, matrix_to_binary, offsets_of, ranges, row_sums, rows_of, run_offsets
 from sitegauge.llm.steps import store
 from sitegauge.llm.words import Words, sliced_rows
@@ -102,9 +103,9 @@ def similar_text_groups(texts: DataFrame, search: ShingleSearch, min_words: int
     distinct = filled.groupBy("digest").agg(F.min("node").alias("node"), F.first("signature").alias("signature"))
 
     def with_texts(nodes: DataFrame) -> DataFrame:
-        named = nodes.join(sketches.select("node", "unit", "signature"), "node")
-        found = named.join(texts, "unit").dropDuplicates(["unit", "node"])
-        return found.drop("unit").withColumn("bytes", F.octet_length("text"))
+        named = likely_matches(sketches.select("node", "unit", "signature"), nodes, "node")
+        found = likely_matches(texts, named, "unit").dropDuplicates(["unit"])
+        return nodes.join(named, "node").join(found, "unit").drop("unit").withColumn("bytes", F.octet_length("text"))
 
     similar = Buckets(distinct, search.keys, with_texts).spanning_links(search.comparison)
     equal = with_group_totals(filled.select("digest", "node"), ["digest"], F.col("node"), other=F.min("node"))
@@ -121,13 +122,13 @@ def _sketches(texts: DataFrame, search: ShingleSearch, min_words: int) -> DataFr
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced_rows(batches):
-            if min_words:
-                rows = rows.filter(Words.of(rows["text"]).counts >= min_words)
-            offsets, shingles = shingle_sets(Words.of(rows["text"]), search.shingle_words)
+            words = Words.of(rows["text"])
+            is_long = words.counts >= min_words
+            offsets, shingles = shingle_sets(words.in_texts(is_long), search.shingle_words)
             digests = np.column_stack([row_sums(shingles, offsets), row_sums(mix(shingles), offsets)])
             yield pa.record_batch(
                 {
-                    "unit": rows["unit"],
+                    "unit": rows["unit"].filter(is_long),
                     "n_shingles": np.diff(offsets),
                     "digest": matrix_to_binary(digests),
                     "signature": matrix_to_binary(signatures_of(offsets, shingles, search.index.length, search.bits)),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sitegauge.llm.groups import KEY_COLUMNS, having_shared_key, keyed_batch, with_group_totals
 from sitegauge.llm.hashing import hash_windows, over_windows
+from sitegauge.llm.prefilter import likely_matches
 from sitegauge.llm.ragged import from_lists, offsets_of, ranges, row_sums, rows_of, run_offsets
 from sitegauge.llm.steps import store
 from sitegauge.llm.words import Words, sliced_rows
@@ -86,7 +87,8 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     suspects = shared.where("id > owner OR least < greatest")
     suspects = store(suspects.selectExpr(document, "start", "end", "id > owner AS whole"))
     doubtful = suspects.where("NOT whole").groupBy("document").agg(F.collect_set("start").alias("starts"))
-    partial = _repeated_windows(texts.join(doubtful, "document"), min_words)
+    their_texts = likely_matches(texts, suspects.where("NOT whole"), "document").dropDuplicates(["document"])
+    partial = _repeated_windows(their_texts.join(doubtful, "document"), min_words)
     return suspects.where("whole").drop("whole").union(partial.selectExpr(document, "start", "end"))
 
 
@@ -101,8 +103,9 @@ def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
             # What the batch itself shows to be a repeat need not meet the other copies, and is salted.
             equal = run_offsets(hashes)
             known = places["id"] > np.repeat(np.minimum.reduceat(places["id"], equal[:-1]), np.diff(equal))
-            yield pa.record_batch({"hash": hashes, **places, "salt": known * np.arange(1, len(known) + 1)})
+            salts = known * np.arange(1, len(known) + 1)
+            yield pa.record_batch({"salted_hash": hashes ^ salts, **places, "known": known})
 
-    windows = texts.mapInArrow(single_windows, f"hash bigint, {_PLACE}, salt bigint")
-    owned = windows.withColumn("owner", F.min("id").over(Window.partitionBy("hash", "salt")))
-    return owned.where("salt > 0 OR id > owner")
+    windows = texts.mapInArrow(single_windows, f"salted_hash bigint, {_PLACE}, known boolean")
+    owned = windows.withColumn("owner", F.min("id").over(Window.partitionBy("salted_hash")))
+    return owned.where("known OR id > owner")

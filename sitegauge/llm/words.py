@@ -58,6 +58,12 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def in_texts(self, is_chosen: np.ndarray) -> Self:
+        """The words of some of the texts."""
+        kept = np.repeat(is_chosen, self.counts)
+        text_starts = self.text_starts[np.append(is_chosen, True)]
+        return Words(self.data, text_starts, self.starts[kept], self.ends[kept], offsets_of(self.counts[is_chosen]))
+
     def hashes(self) -> np.ndarray:
         """A hash of each word, with A to Z read as lower case."""
         is_upper = (self.data >= ord("A")) & (self.data <= ord("Z"))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.llm.groups import KEY_COLUMNS, having_shared_key, keyed_batch, with_group_totals
@@ -20,6 +20,7 @@ from sitegauge.llm.steps import store
 from sitegauge.llm.words import Words, sliced_rows
 
 _PLACE = "id bigint, text_hash bigint, start int, end int"
+_DOCUMENT = "struct(id, text_hash)"
 
 
 class _Windows:
@@ -45,6 +46,11 @@ class _Windows:
             "end": (self.words.ends[self.first_words[last] + self.width - 1] - before).astype(np.int32),
         }
 
+    def document_ranks(self, chosen: np.ndarray) -> np.ndarray:
+        """For each ``chosen`` window, the place of its document in the order of these documents."""
+        ids, text_hashes = map(np.asarray, self.rows["document"].flatten())
+        return np.lexsort([text_hashes, ids]).argsort()[self.texts[chosen]]
+
     def in_stretches_at(self, starts: pa.ListArray) -> np.ndarray:
         """The windows of the stretches that begin at the given bytes of each text."""
         offsets, wanted = from_lists(starts)
@@ -67,7 +73,7 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """For rows of a ``document`` key and its ``text``: spans of bytes, as ``document``, ``start`` and ``end``.
 
     The spans may overlap. Together they cover exactly the runs of ``min_words`` words that a document with a
-    smaller id has too, whatever the white space between the words.
+    smaller key has too, whatever the white space between the words.
     """
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,22 +84,22 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
             yield keyed_batch(windows.anchors[firsts], content=content, **windows.places(firsts, lasts))
 
     shared = store(having_shared_key(texts.mapInArrow(stretches, f"{KEY_COLUMNS}, content bigint, {_PLACE}")))
-    spread = F.xxhash64("id", "text_hash", "start")
+    shared = shared.selectExpr("key", "content", f"{_DOCUMENT} AS document", "start", "end")
+    spread = F.xxhash64("document", "start")
     shared = with_group_totals(shared, ["key"], spread, least=F.min("content"), greatest=F.max("content"))
-    shared = with_group_totals(shared, ["content"], spread, owner=F.min("id"))
+    shared = with_group_totals(shared, ["content"], spread, owner=F.min("document"))
 
     # A later copy of a stretch repeats as a whole. A first one may repeat in part, if its anchor has other stretches.
-    document = "struct(id, text_hash) AS document"
-    suspects = shared.where("id > owner OR least < greatest")
-    suspects = store(suspects.selectExpr(document, "start", "end", "id > owner AS whole"))
+    suspects = shared.where("document > owner OR least < greatest")
+    suspects = store(suspects.selectExpr("document", "start", "end", "document > owner AS whole"))
     doubtful = suspects.where("NOT whole").groupBy("document").agg(F.collect_set("start").alias("starts"))
     their_texts = likely_matches(texts, suspects.where("NOT whole"), "document").dropDuplicates(["document"])
     partial = _repeated_windows(their_texts.join(doubtful, "document"), min_words)
-    return suspects.where("whole").drop("whole").union(partial.selectExpr(document, "start", "end"))
+    return suspects.where("whole").drop("whole").union(partial)
 
 
 def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """Of the windows in the stretches at ``starts``, those that are also among them under a smaller id."""
+    """Of the windows in the stretches at ``starts``, the spans of those that an earlier document has among them."""
 
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced_rows(batches):
@@ -101,11 +107,11 @@ def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
             firsts, lasts = windows.overlapping_equals(windows.in_stretches_at(rows["starts"]))
             hashes, places = windows.hashes[firsts].view(np.int64), windows.places(firsts, lasts)
             # What the batch itself shows to be a repeat need not meet the other copies, and is salted.
-            equal = run_offsets(hashes)
-            known = places["id"] > np.repeat(np.minimum.reduceat(places["id"], equal[:-1]), np.diff(equal))
+            equal, ranks = run_offsets(hashes), windows.document_ranks(firsts)
+            known = ranks > np.repeat(np.minimum.reduceat(ranks, equal[:-1]), np.diff(equal))
             salts = known * np.arange(1, len(known) + 1)
             yield pa.record_batch({"salted_hash": hashes ^ salts, **places, "known": known})
 
     windows = texts.mapInArrow(single_windows, f"salted_hash bigint, {_PLACE}, known boolean")
-    owned = windows.withColumn("owner", F.min("id").over(Window.partitionBy("salted_hash")))
-    return owned.where("known OR id > owner")
+    owned = windows.withColumn("owner", F.expr(f"min({_DOCUMENT}) OVER (PARTITION BY salted_hash)"))
+    return owned.where(f"known OR {_DOCUMENT} > owner").selectExpr(f"{_DOCUMENT} AS document", "start", "end")

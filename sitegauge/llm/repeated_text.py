@@ -39,12 +39,12 @@ def repeated_text(documents: DataFrame, min_words: int = MIN_WORDS, search: Shin
 
     A paragraph is a line. Those of ``min_words`` words or more are linked as ``search`` says, and of each
     connected group only the first stays, by id and line. A passage may also start and end inside paragraphs or
-    span short ones, so every run of ``min_words`` words that a document with a smaller id has goes too.
+    span short ones, so every run of ``min_words`` words that an earlier document has goes too.
     Where a cut leaves white space on both sides, only the side with more line breaks stays.
 
     Texts of any length are read whole. One without repeats, also a null or empty one, comes back unchanged. Every
-    row gets a result and other columns are ignored. A null id counts as the greatest, and rows that repeat both
-    id and text are one document, not copies of each other.
+    row gets a result and other columns are ignored. A null id counts as the greatest, and texts that share an id
+    are ordered by their hashes. Rows that repeat both id and text are one document, not copies of each other.
     """
     return _with_cuts(documents.select("doc_id", "text"), min_words, search).selectExpr(
         "row.doc_id",

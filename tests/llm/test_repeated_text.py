@@ -66,5 +66,14 @@ def test_odd_rows_keep_their_columns(spark):
     assert has_own_columns(kept, source)
 
 
+def test_one_of_many_documents_without_an_id_keeps_a_passage(spark, small_blocks):
+    writer = Writer()
+    passage = writer.text(70)
+    rows = [(None, f"{writer.text(30)} before{number} {passage} after{number}") for number in range(40)]
+    result = repeated_text(documents(spark, rows)).collect()
+    assert sorted(row.removed_chars for row in result) == [0] + [len(passage) + 1] * 39
+    assert sum(passage in row.text for row in result) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert repeated_text(documents(spark, [])).isEmpty()

@@ -37,8 +37,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of at most 1,024 tokens, with its ids and the documents in it. Every row is packed."""
-    return assemble_sequences(pack(cut_into_pieces(docs, Tokenizer(tokenizer_path(BYTE_BPE_FILE)))))
+    """One row per sequence of at most 1,024 tokens, with its 16-bit ids and its documents. Every row is packed."""
+    return assemble_sequences(pack(cut_into_pieces(docs, Tokenizer(tokenizer_path(BYTE_BPE_FILE)), id_bytes=2)))
 
 
 STAGES = [

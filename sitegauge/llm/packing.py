@@ -32,14 +32,20 @@ _SLOT_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "per_
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer: Tokenizer, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT_ID
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_DOCUMENT_ID,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Each document's tokens and a final ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     Only a document longer than ``capacity`` is cut: its first piece takes the remainder, and the others are full.
-    ``ids`` are little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Every row is a
-    document, also a repeated one or one without an id, and other columns are ignored.
+    ``ids`` are little-endian unsigned numbers of ``id_bytes`` bytes. A null or empty text is just ``end_id``. Every
+    row is a document, also a repeated one or one without an id, and other columns are ignored.
     """
+    if id_bytes not in (2, 4) or max(tokenizer.rules.size - 1, end_id) >= 256**id_bytes:
+        raise ValueError(f"Token ids take 2 or 4 bytes, and these cannot be written in {id_bytes}")
 
     def pieces_of(doc_ids: pa.Array, encoded: pa.ListArray) -> pa.RecordBatch:
         offsets, ids = from_lists(encoded)
@@ -52,7 +58,7 @@ def cut_into_pieces(
                 "piece": pieces.astype(np.int32),
                 "start": first_lengths[owners] + pieces * capacity - lengths,
                 "length": lengths,
-                "ids": to_binary(offsets_of(lengths), np.insert(ids, offsets[1:], end_id).astype("<u4")),
+                "ids": to_binary(offsets_of(lengths), np.insert(ids, offsets[1:], end_id).astype(f"<u{id_bytes}")),
             }
         )
 

@@ -85,6 +85,11 @@ def test_a_piece_that_cannot_fit_is_refused():
         best_two_fit({9: 1}, 8)
 
 
+def test_ids_are_never_narrowed_with_loss(spark, tokenizer):
+    with pytest.raises(ValueError, match="cannot be written in 2"):
+        cut_into_pieces(documents(spark, []), tokenizer, end_id=2**16, id_bytes=2)
+
+
 def test_the_job_packs_the_sample_tightly(spark, sample_dir):
     library = tokenizers.Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE))
     pieces = list(expected_pieces(library, read_documents(spark, sample_dir).select("doc_id", "text").collect(), 1024))

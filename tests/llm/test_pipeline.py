@@ -42,7 +42,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     sequences = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
     library = tokenizers.Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE))
     tokens = [token for ids in library_ids(library, [text for _, text in expected]) for token in (*ids, 2)]
-    assert sorted(np.frombuffer(b"".join(row.ids for row in sequences), "<u4")) == sorted(tokens)
+    assert sorted(np.frombuffer(b"".join(row.ids for row in sequences), "<u2")) == sorted(tokens)
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == dict(expected).keys()
 
 

@@ -13,10 +13,14 @@ BITS_PER_KEY = 3
 
 
 def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose column ``key`` has a value that occurs in ``wanted``, and by chance some of the others."""
+    """All ``rows`` whose column ``key`` has a value that occurs in ``wanted``, and by chance some of the others.
+
+    The column gets the type that it has in ``wanted``, so that a join of the two can reuse a partitioning by it.
+    """
     hashed = f"xxhash64({key})"
     word = F.expr(f"pmod(shiftright({hashed}, 32), {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(BITS_PER_KEY)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    likely = rows.join(F.broadcast(words), is_set, "left_semi")
+    return likely.withColumn(key, F.col(key).cast(wanted.schema[key].dataType))

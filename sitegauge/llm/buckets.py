@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from sitegauge.llm.components import components_of
 from sitegauge.llm.groups import KEY_COLUMNS, having_shared_key, keyed_batch
 from sitegauge.llm.ragged import bounded_slices, row_sums, run_offsets
-from sitegauge.llm.steps import store
-from sitegauge.operators.lookup import Lookup
+from sitegauge.llm.steps import compact_lookup, compacted, store
 
 # A node weighs 1, and 1 more for every so many bytes of what is compared.
 BYTES_PER_WEIGHT = 4096
@@ -46,15 +45,15 @@ class Buckets:
                 matrix = keys(batch)
                 yield keyed_batch(matrix.ravel(), node=np.repeat(batch["node"].to_numpy(), matrix.shape[1]))
 
-        self.members = store(having_shared_key(nodes.mapInArrow(memberships, f"{KEY_COLUMNS}, node bigint")))
-        crowded = Lookup(self.members.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET), ["key"])
+        self.members = store(compacted(having_shared_key(nodes.mapInArrow(memberships, f"{KEY_COLUMNS}, node bigint"))))
+        crowded = compact_lookup(self.members.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET), ["key"])
         self.has_crowds = crowded.measured["row_count"] > 0
         choices = crowded.join(self.members, "left").groupBy("node").agg(
             F.expr("max_by(key, shiftleft(coalesce(count, 0), 24) + pmod(key, 1 << 24)) AS largest_bucket"),
             F.expr("max_by(key, if(count IS NULL, NULL, xxhash64(key, node))) AS some_crowd"),
         )
         weight = F.expr(f"1 + bytes div {BYTES_PER_WEIGHT}")
-        self.nodes = store(with_content(choices).withColumn("weight", weight).drop("bytes"))
+        self.nodes = store(compacted(with_content(choices).withColumn("weight", weight).drop("bytes")))
 
     def spanning_links(self, comparison: Comparison) -> DataFrame:
         """Links between ``node`` and ``other`` that connect the same nodes as all links within buckets would.
@@ -77,7 +76,7 @@ class Buckets:
         nodes = self.nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
         weights = nodes.groupBy("component").agg(F.sum("weight").alias("weight"))
         large = weights.where(F.col("weight") > BLOCK_WEIGHT // 2).selectExpr("component", "component AS settled")
-        tiles = self._tiles(Lookup(large, ["component"]).join(nodes, "left"))
+        tiles = self._tiles(compact_lookup(large, ["component"]).join(nodes, "left"))
         return _compare(tiles, comparison, _spanning_links).union(known.select("node", "component"))
 
     def counted_links(self, comparison: Comparison) -> DataFrame:
@@ -95,13 +94,14 @@ class Buckets:
             nodes = nodes.withColumn("settled", F.lit(None).cast("bigint"))
         nodes = _dealt_to_blocks(nodes, F.coalesce("settled", "largest_bucket"), F.xxhash64("node"))
         placed = self.members.join(nodes.select("node", "block", "settled"), "node")
-        parts = store(placed.groupBy("key", "block", "settled").agg(F.expr("sort_array(collect_list(node)) AS nodes")))
+        parts = placed.groupBy("key", "block", "settled").agg(F.expr("sort_array(collect_list(node)) AS nodes"))
+        parts = store(compacted(parts))
 
         # The largest settled group of a bucket is only visited, so its blocks are not even paired with each other.
         visitors = parts
         if has_settled:
             hosts = parts.where("settled IS NOT NULL").groupBy("key").agg(F.mode("settled").alias("settled"))
-            visitors = Lookup(hosts, ["key", "settled"]).join(parts, "left_anti")
+            visitors = compact_lookup(hosts, ["key", "settled"]).join(parts, "left_anti")
         meetings = (
             visitors.selectExpr("key", "block AS own_block", "settled AS own_group", "nodes AS own_nodes")
             .join(parts, "key")
@@ -116,7 +116,7 @@ def _dealt_to_blocks(nodes: DataFrame, home: Column, draw: Column) -> DataFrame:
     """``nodes`` with a ``block``. Those with one ``home`` are dealt to as many blocks as their weight calls for."""
     nodes = nodes.withColumn("home", home)
     blocks = nodes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"))
-    counted = Lookup(blocks.where("blocks > 1"), ["home"]).join(nodes, "left")
+    counted = compact_lookup(blocks.where("blocks > 1"), ["home"]).join(nodes, "left")
     number = F.pmod(draw, F.coalesce("blocks", F.lit(1)))
     return counted.withColumn("block", F.xxhash64("home", number)).drop("home", "blocks")
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sitegauge.llm.steps import store, store_measured
+from sitegauge.llm.steps import compacted, store, store_measured
 from sitegauge.operators.components import connected_components
 
 # So many links take about 50 MB to resolve in memory.
@@ -18,7 +18,7 @@ def components_of(links: DataFrame) -> DataFrame:
 
     The links are counted first. If one task can hold them, it saves the rounds of the distributed contraction.
     """
-    links, measured = store_measured(links.select("node", "other").where("node <> other"))
+    links, measured = store_measured(compacted(links.select("node", "other").where("node <> other")))
     if measured["row_count"] > LINKS_PER_TASK:
         return store(connected_components(links))
     return store(links.repartition(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))

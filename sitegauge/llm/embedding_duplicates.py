@@ -16,7 +16,7 @@ from sitegauge.llm.groups import with_group_totals
 from sitegauge.llm.hashing import hash_spans
 from sitegauge.llm.multi_index import MultiIndex, chunks_for_recall
 from sitegauge.llm.ragged import from_binary
-from sitegauge.llm.steps import store, store_measured
+from sitegauge.llm.steps import compacted, store, store_measured
 from sitegauge.llm.tables import read_embeddings
 from sitegauge.llm.vectors import is_finite_vector, to_matrix, unit_rows
 
@@ -139,7 +139,7 @@ def embedding_duplicate_groups(
     vectors = store(with_group_totals(vectors, ["label", "vector"], node, original=F.min(node), copies=F.count("*")))
     distinct = vectors.where("node = original").withColumn("bytes", 8 * F.size("vector"))
     buckets = Buckets(distinct, search.keys, lambda nodes: nodes.join(distinct, "node"))
-    links = store(buckets.counted_links(search.comparison).where("linked_copies > 0"))
+    links = store(compacted(buckets.counted_links(search.comparison).where("linked_copies > 0")))
     components = components_of(links.select("node", "other").union(vectors.select("node", "original")))
 
     linked = (

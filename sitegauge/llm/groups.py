@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitegauge.operators.lookup import Lookup
+from sitegauge.llm.steps import compact_lookup
 
 # A group with more rows than this is never brought together in one task.
 LARGEST_GATHERED_GROUP = 256
@@ -23,7 +23,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread: Column, **to
     differs within a group. ``rows`` are read twice.
     """
     measured = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), _named_struct(totals).alias("_totals"))
-    large = Lookup(measured.where(F.col("_rows") > LARGEST_GATHERED_GROUP).drop("_rows"), keys)
+    large = compact_lookup(measured.where(F.col("_rows") > LARGEST_GATHERED_GROUP).drop("_rows"), keys)
     group = Window.partitionBy(*keys, F.when(F.isnotnull("_totals"), spread))
     values = {name: F.coalesce(F.col("_totals")[name], total.over(group)) for name, total in totals.items()}
     return large.join(rows, "left").withColumns(values).drop("_totals")

@@ -16,7 +16,7 @@ from sitegauge.llm.groups import KEY_COLUMNS, having_shared_key, keyed_batch, wi
 from sitegauge.llm.hashing import hash_windows, over_windows
 from sitegauge.llm.prefilter import likely_matches
 from sitegauge.llm.ragged import from_lists, offsets_of, ranges, row_sums, rows_of, run_offsets
-from sitegauge.llm.steps import store
+from sitegauge.llm.steps import compacted, store
 from sitegauge.llm.words import Words, sliced_rows
 
 _PLACE = "id bigint, text_hash bigint, start int, end int"
@@ -83,15 +83,15 @@ def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
             content = row_sums(windows.hashes, windows.stretches).view(np.int64)
             yield keyed_batch(windows.anchors[firsts], content=content, **windows.places(firsts, lasts))
 
-    shared = store(having_shared_key(texts.mapInArrow(stretches, f"{KEY_COLUMNS}, content bigint, {_PLACE}")))
-    shared = shared.selectExpr("key", "content", f"{_DOCUMENT} AS document", "start", "end")
+    shared = having_shared_key(texts.mapInArrow(stretches, f"{KEY_COLUMNS}, content bigint, {_PLACE}"))
+    shared = store(compacted(shared)).selectExpr("key", "content", f"{_DOCUMENT} AS document", "start", "end")
     spread = F.xxhash64("document", "start")
     shared = with_group_totals(shared, ["key"], spread, least=F.min("content"), greatest=F.max("content"))
     shared = with_group_totals(shared, ["content"], spread, owner=F.min("document"))
 
     # A later copy of a stretch repeats as a whole. A first one may repeat in part, if its anchor has other stretches.
     suspects = shared.where("document > owner OR least < greatest")
-    suspects = store(suspects.selectExpr("document", "start", "end", "document > owner AS whole"))
+    suspects = store(compacted(suspects.selectExpr("document", "start", "end", "document > owner AS whole")))
     doubtful = suspects.where("NOT whole").groupBy("document").agg(F.collect_set("start").alias("starts"))
     their_texts = likely_matches(texts, suspects.where("NOT whole"), "document").dropDuplicates(["document"])
     partial = _repeated_windows(their_texts.join(doubtful, "document"), min_words)

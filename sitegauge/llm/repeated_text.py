@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitegauge.llm.minhash import ShingleSearch, similar_text_groups
 from sitegauge.llm.multi_index import MultiIndex, chunks_for_recall
 from sitegauge.llm.passages import repeated_passages
-from sitegauge.llm.steps import store
+from sitegauge.llm.steps import compacted, store
 from sitegauge.llm.tables import document_key, read_documents
 from sitegauge.llm.words import text_slices
 
@@ -74,7 +74,7 @@ def _with_cuts(documents: DataFrame, min_words: int, search: ShingleSearch | Non
     paragraphs = _repeated_paragraphs(texts, min_words, search or banded_search())
     passages = repeated_passages(texts, min_words).select("document", F.array("start", "end").alias("span"))
     repeats = paragraphs.unionByName(passages, allowMissingColumns=True).groupBy("document")
-    repeats = store(repeats.agg(F.collect_set("line").alias("lines"), F.collect_set("span").alias("spans")))
+    repeats = store(compacted(repeats.agg(F.collect_set("line").alias("lines"), F.collect_set("span").alias("spans"))))
 
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     # Nondeterministic, so that the optimizer does not run it a second time for a filter on its result.

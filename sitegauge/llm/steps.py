@@ -1,11 +1,12 @@
 """Storing the result of a step in the shared folder, where it outlives executors and the step's shuffle files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from sitegauge.operators.lookup import Lookup
 from sitegauge.storage import materialize, materialize_measured
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,6 +24,16 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
         return materialize_measured(rows, **measures)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """``rows`` in one partition per core, for storing the little that a wide shuffle leaves without a file per task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def compact_lookup(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A lookup table of the few keys that stand out in an aggregation."""
+    return Lookup(compacted(rows), keys)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, so that a job needs disk for its largest step only."""

@@ -1,7 +1,8 @@
 """A byte-level BPE tokenizer for Arrow batches, read from a file of the ``tokenizers`` library.
 
-Texts are cut into segments wherever ASCII white space follows something else. No pre-token reaches across such a
-cut, so segments can be encoded on their own, and each distinct one is encoded once per batch.
+Texts are cut into segments wherever ASCII white space follows something else, or a comma or full stop follows an
+ASCII letter. No pre-token reaches across such a cut, so segments can be encoded on their own, and each distinct
+one is encoded once per batch.
 """
 
 import json
@@ -33,6 +34,9 @@ _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 # Unicode versions agree on these characters, and composing them changes nothing.
 _BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
 
+# Under either split pattern, such a segment is a single pre-token.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -123,7 +127,15 @@ class Tokenizer:
         return to_lists(np.searchsorted(starts, offsets[words.offsets.to_numpy()]), encoding[starts])
 
     def _pre_tokens(self, segments: pa.Array) -> pa.ListArray:
-        """Each segment split into the words that are merged on their own."""
+        """Each segment split into the words that are merged on their own. Most are one word and need no pattern."""
+        whole = pc.utf8_lower(pc.ascii_ltrim_whitespace(segments)) if self.lower_case else segments
+        others = np.flatnonzero(pc.invert(pc.match_substring_regex(segments, _ONE_WORD)))
+        choices = pa.concat_arrays([to_lists(np.arange(len(whole) + 1), whole), self._split(segments.take(others))])
+        chosen = np.arange(len(segments))
+        chosen[others] = np.arange(len(segments), len(choices))
+        return choices.take(chosen)
+
+    def _split(self, segments: pa.Array) -> pa.ListArray:
         texts = segments.to_numpy(zero_copy_only=False)
         words = list(map(self.pattern.findall, map(str.lower, texts) if self.lower_case else texts))
         unusual = pc.match_substring_regex(segments, _BEYOND_LATIN)
@@ -156,6 +168,10 @@ def _cut_into_segments(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     last_character = np.where(second < 0xC0, first << 16, 0) | second << 8 | third
     is_cut[after_wide[np.isin(last_character, [int.from_bytes(chr(point).encode()) for point in _WIDE_SPACES])]] = False
 
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    lowered = data[marks - 1] | 0x20
+    is_cut[marks] = (lowered >= ord("a")) & (lowered <= ord("z"))
+
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return np.searchsorted(cuts, text_starts), to_binary(cuts, data, pa.string())
@@ -184,7 +200,7 @@ def _splitting_rules(definition: dict) -> tuple[str, bool]:
         definition["model"]["type"] == "BPE"
         and not any(map(definition["model"].get, model_options))
         and not any(token[option] for token in definition["added_tokens"] for option in token_options)
-        and not any(regex.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        and not any(regex.search(r"[\s,.]", token["content"]) for token in definition["added_tokens"])
         and all(step["type"] == "ByteLevel" for step in steps("decoder", "decoders"))
     )
     preparation = steps("normalizer", "normalizers") + steps("pre_tokenizer", "pretokenizers")

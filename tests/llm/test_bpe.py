@@ -20,7 +20,7 @@ from sitegauge.llm.tokenizer import WORD_BPE_FILE, Tokenizer, tokenizer_path
 from tests.compare import assert_rows
 from tests.llm.made_up import Writer, documents
 
-FRAGMENTS = [*"aab  \n\t\r'stLİΣé́\x1c\x85\xa0　中😀1²!.\0", "<|endoftext|>", "</w>", " the", "'ll"]
+FRAGMENTS = [*"aab  \n\t\r'stLİΣé́\x1c\x85\xa0　中😀1²!.,Éß×\0", "<|endoftext|>", "</w>", " the", "'ll"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sitegauge.llm.ragged import from_binary, matrix_to_binary
+from sitegauge.llm.steps import prefer_small_batches
 
 # The cells of a table travel in strips of this size, each of which is added up by one task.
 STRIP_CELLS = 4096
@@ -17,6 +18,7 @@ def count_over(rows: DataFrame, cells: int, add_batch: Callable[[np.ndarray, pa.
 
     Every task fills a table of its own. These are summed on the executors, and one table comes back.
     """
+    prefer_small_batches(rows.sparkSession)
     strips = -(-cells // STRIP_CELLS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,19 +7,32 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sitegauge.operators.lookup import Lookup
+from sitegauge.session import set_unless_configured
 from sitegauge.storage import materialize, materialize_measured
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MiB at a time, unless the session has a limit of its own. No result depends on it.
+
+    The operators work on slices of at most that size. Spark's far larger batches would only sit in the buffers of
+    the JVM and of every Python worker, outside the heap.
+    """
+    set_unless_configured(spark, {ARROW_BATCH_BYTES: "4m"})
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table, and read that."""
+    prefer_small_batches(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store ``rows`` and, in the same pass, compute ``row_count`` and the given aggregates."""
+    prefer_small_batches(rows.sparkSession)
     with _releasing_shuffles(rows.sparkSession):
         return materialize_measured(rows, **measures)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitegauge.llm.steps import prefer_small_batches
 from sitegauge.sources.tables import table_path
 
 # Stands in for a null id wherever ids are compared, so that such a row comes last.
@@ -11,6 +12,7 @@ MISSING_ID = 2**63 - 1
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents: ``doc_id``, ``text``, ``lang`` and whatever else describes them."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

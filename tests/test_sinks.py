@@ -73,7 +73,7 @@ def test_large_exports_are_cut_into_files_that_keep_the_order(spark, tmp_path):
     assert [row["site"] for text in texts for row in csv.DictReader(text.splitlines())] == sites
     assert [row[0][0] for _, _, rows in sheets for row in rows] == sites
     assert ",12345678.91," in texts[-1]
-    assert [is_number for _, is_number in sheets[0][2][0]] == [False, False, True, True, True, True]
+    assert [is_number for _, is_number, _ in sheets[0][2][0]] == [False, False, True, True, True, True]
 
 
 def test_an_empty_result_still_has_headers(spark, tmp_path):

@@ -3,6 +3,8 @@
 Every node has one home: a block of bounded weight, shared with other members of its largest bucket. Two blocks
 with a bucket in common form a tile, as does a block with itself, and a tile receives just the nodes of those
 buckets. So each colliding pair is examined in exactly one tile, and a task never holds more than a few blocks.
+
+A node is sent once for every block that it meets, so crowded buckets that overlap fill their blocks together.
 """
 
 from collections.abc import Callable, Iterator
@@ -48,8 +50,10 @@ class Buckets:
         self.members = store(compacted(having_shared_key(nodes.mapInArrow(memberships, f"{KEY_COLUMNS}, node bigint"))))
         crowded = compact_lookup(self.members.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET), ["key"])
         self.has_crowds = crowded.measured["row_count"] > 0
+        rank = F.expr("shiftleft(coalesce(count, 0), 24) + pmod(key, 1 << 24)")
         choices = crowded.join(self.members, "left").groupBy("node").agg(
-            F.expr("max_by(key, shiftleft(coalesce(count, 0), 24) + pmod(key, 1 << 24)) AS largest_bucket"),
+            F.max_by("key", rank).alias("largest_bucket"),
+            F.max(rank).alias("largest_rank"),
             F.expr("max_by(key, if(count IS NULL, NULL, xxhash64(key, node))) AS some_crowd"),
         )
         weight = F.expr(f"1 + bytes div {BYTES_PER_WEIGHT}")
@@ -92,7 +96,9 @@ class Buckets:
         has_settled = "settled" in nodes.columns
         if not has_settled:
             nodes = nodes.withColumn("settled", F.lit(None).cast("bigint"))
-        nodes = _dealt_to_blocks(nodes, F.coalesce("settled", "largest_bucket"), F.xxhash64("node"))
+        nodes = _pooled(nodes) if self.has_crowds else nodes.withColumn("pool", F.lit(None).cast("bigint"))
+        dealt_as_one = F.expr("if(pool IS NULL, node, largest_bucket)")
+        nodes = _dealt_to_blocks(nodes, F.coalesce("settled", "pool", "largest_bucket"), F.xxhash64(dealt_as_one))
         placed = self.members.join(nodes.select("node", "block", "settled"), "node")
         parts = placed.groupBy("key", "block", "settled").agg(F.expr("sort_array(collect_list(node)) AS nodes"))
         parts = store(compacted(parts))
@@ -112,6 +118,27 @@ class Buckets:
         return meetings.select("tile", F.explode("nodes").alias("node")).join(nodes, "node")
 
 
+def _pooled(nodes: DataFrame) -> DataFrame:
+    """``nodes`` with a ``pool`` where their largest bucket is crowded, yet the home of half a block at most.
+
+    A passage that many texts share makes a crowd in every table, and most members of each live elsewhere. The
+    rest would be scattered over many small blocks that all meet. A pool is named after the largest bucket that
+    some of a crowd's members are also in, so such crowds get the same one and unrelated ones do not.
+    """
+    unsettled = nodes.where("some_crowd IS NOT NULL AND settled IS NULL")
+    sightings = unsettled.selectExpr(
+        "xxhash64(largest_bucket) AS pool",
+        "largest_rank",
+        "stack(2, largest_bucket, bigint(weight), some_crowd, 0L) AS (crowd, resident_weight)",
+    )
+    crowds = sightings.groupBy("crowd").agg(
+        F.expr("max(struct(largest_rank, pool)).pool AS pool"), F.sum("resident_weight").alias("weight")
+    )
+    light = crowds.where(F.col("weight") <= BLOCK_WEIGHT // 2).selectExpr("crowd AS largest_bucket", "pool")
+    pooled = compact_lookup(light, ["largest_bucket"]).join(nodes, "left")
+    return pooled.withColumn("pool", F.when(F.isnull("settled"), F.col("pool")))
+
+
 def _dealt_to_blocks(nodes: DataFrame, home: Column, draw: Column) -> DataFrame:
     """``nodes`` with a ``block``. Those with one ``home`` are dealt to as many blocks as their weight calls for."""
     nodes = nodes.withColumn("home", home)

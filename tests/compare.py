@@ -4,6 +4,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import duckdb
@@ -20,7 +21,8 @@ Rows = DataFrame | pa.Table | Iterable[Sequence]
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        optional = ["embeddings"] if Path(table_path(data_dir, "embeddings")).exists() else []
+        for name in [*SCHEMAS, *optional]:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
         return pa.table(database.sql(statement))
 
@@ -78,8 +80,8 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
-    """How many rows the jobs of ``action`` read from storage, and how many they shuffle."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that the jobs of ``action`` run."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -88,6 +90,16 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int,
         context.removeJobTag(tag)
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages = list(map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    tracker, store, stages = context.statusTracker(), scheduler.statusStore(), set()
+    for job in map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag)):
+        # A long session forgets skipped stages first, however recent. No stage that ran may be missing.
+        known = {stage for stage in job.stageIds if tracker.getStageInfo(stage)}
+        assert len(job.stageIds) - len(known) <= store.job(job.jobId).numSkippedStages()
+        stages |= known
+    return list(map(store.lastStageAttempt, stages))
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the jobs of ``action`` read from storage, and how many they shuffle."""
+    stages = stages_of(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

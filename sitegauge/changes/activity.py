@@ -7,7 +7,7 @@ from sitegauge.functions.dates import month_start
 from sitegauge.functions.numbers import cent_parts, from_cents
 from sitegauge.operators.changes import CHANGE_ORDER, NOT_DELETED
 from sitegauge.operators.facts import order_facts
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import SelectiveLookup
 from sitegauge.operators.measures import with_month_label
 from sitegauge.operators.ordered import fold_around, greatest
 from sitegauge.operators.skew import has_heavy_key
@@ -40,7 +40,7 @@ def change_activity(orders: DataFrame, changes: DataFrame) -> DataFrame:
     changes = changes.where("order_id IS NOT NULL")
     state_after = F.when(F.expr(NOT_DELETED), state).alias("new")
     steps = order_facts(changes.distinct()).select(*keys, *CHANGE_ORDER, state_after)
-    changed_orders = Lookup(changes.select(*keys).distinct(), keys).join(orders, "left_semi")
+    changed_orders = SelectiveLookup(changes.select(*keys).distinct(), keys).join(orders, "left_semi")
     # Without a time of change, an extracted state sorts ahead of all changes.
     extracted = order_facts(changed_orders).groupBy(*keys).agg(F.max(state).alias("new"))
 

@@ -1,9 +1,17 @@
 """Changes derived from two full extracts, for a source that has no change feed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import SelectiveLookup
+from sitegauge.operators.skew import PARTS_PER_TASK, has_heavy_key
+from sitegauge.storage import materialize_measured
+
+# How many rows a task sums into checksums, and how many it compares value by value. It holds them in memory.
+SUMMED_ROWS_PER_TASK = 1_000_000
+COMPARED_ROWS_PER_TASK = 100_000
 
 
 def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -11,37 +19,54 @@ def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     ``op`` is ``I``, ``D`` or ``U``; for an update, the columns whose sets of values differ are named. Values are
     compared exactly, null and NaN each equal themselves, and rows without a key are left out.
-    Only a checksum per key is shuffled; whole rows are compared for the keys whose checksums differ.
+    Only counts and a checksum per key are shuffled; whole rows are compared for the updated keys alone.
     """
     values = [name for name in old.columns if name != key]
     both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1))).dropna(subset=key)
     # The hash skips nulls, so it is also told where they are.
-    digest = F.xxhash64(*map(F.isnull, values), *values).cast("decimal(20, 0)")
-    checksums = both.groupBy(key).agg(F.sum(F.col("_sign") * digest).alias("_difference"))
-    suspects = Lookup(checksums.where("_difference <> 0").select(key), [key]).join(both, "left_semi")
+    digests = both.select(key, "_sign", F.xxhash64(*map(F.isnull, values), *values).alias("_digest"))
+    if not has_heavy_key(both, [key]):
+        # Summing ahead of the shuffle would save nothing, and hold all the keys of an input split.
+        digests = digests.repartition(_task_count(both, both.count(), SUMMED_ROWS_PER_TASK), key)
+    difference = F.expr("sum(_sign * cast(_digest AS decimal(20, 0))) AS _difference")
+    sides = F.expr("count_if(_sign < 0) AS old_rows"), F.expr("count_if(_sign > 0) AS new_rows")
+    op = F.expr("CASE WHEN old_rows = 0 THEN 'I' WHEN new_rows = 0 THEN 'D' ELSE 'U' END AS op")
+    differing, measured = materialize_measured(
+        digests.groupBy(key).agg(difference, *sides).where("_difference <> 0").select(key, op, "old_rows", "new_rows"),
+        total=F.expr("coalesce(sum(if(op = 'U', old_rows + new_rows, 0)), 0)"),
+        largest=F.expr("coalesce(max(if(op = 'U', old_rows + new_rows, 0)), 0)"),
+    )
+
+    updated = SelectiveLookup(differing.where("op = 'U'").select(key), [key]).join(both, "left_semi")
+    tasks = _task_count(both, measured["total"], COMPARED_ROWS_PER_TASK)
+    # Without a heavy key, one shuffle by key serves both aggregations below.
+    is_even = measured["largest"] * PARTS_PER_TASK * tasks <= measured["total"]
+    updated = updated.repartition(tasks, key) if is_even else updated.repartition(tasks)
 
     # A row is counted once as a whole, under a null place, and once with only the value at each place.
     place = F.explode(F.lit([None, *range(len(values))])).alias("_place")
     only_value = [F.when(F.col("_place") == number, F.col(name)) for number, name in enumerate(values)]
-    sides = F.expr("count_if(_sign < 0) AS old_rows"), F.expr("count_if(_sign > 0) AS new_rows")
-    counted = suspects.select("*", place).groupBy(key, "_place", *only_value).agg(*sides)
+    counted = updated.select("*", place).groupBy(key, "_place", *only_value).agg(*sides)
     summary = counted.groupBy(key).agg(
         *[F.expr(f"sum(if(_place IS NULL, {side}, 0)) AS {side}") for side in ("old_rows", "new_rows")],
         F.expr("sort_array(collect_set(if(old_rows = 0 OR new_rows = 0, _place, NULL))) AS _places"),
     )
     names = F.array_join(F.transform("_places", lambda number: F.lit(values)[number]), ",")
-    op = F.expr("CASE WHEN old_rows = 0 THEN 'I' WHEN new_rows = 0 THEN 'D' ELSE 'U' END")
-    changed_columns = F.when(op == "U", names).alias("changed_columns")
-    return summary.select(key, op.alias("op"), "old_rows", "new_rows", changed_columns)
+    updates = summary.select(key, op, "old_rows", "new_rows", names.alias("changed_columns"))
+    return updates.unionByName(differing.where("op <> 'U'"), allowMissingColumns=True)
+
+
+def _task_count(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
 
 
 def change_table(differences: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The ``op`` of each key in ``differences`` with all its new rows; a deleted key has one row without values."""
-    ops = Lookup(differences.select(key, "op"), [key])
+    ops = SelectiveLookup(differences.select(key, "op"), [key])
     return ops.join(new).unionByName(ops.rows.where("op = 'D'"), allowMissingColumns=True)
 
 
 def apply_change_table(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The new extract, from the old one and a :func:`change_table`. Rows without a key stay as they were."""
-    unchanged = Lookup(changes.select(key).distinct(), [key]).join(old, "left_anti")
+    unchanged = SelectiveLookup(changes.select(key).distinct(), [key]).join(old, "left_anti")
     return changes.where("op <> 'D'").select(*old.columns).unionByName(unchanged)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegauge.operators.changes import CHANGE_ORDER, NOT_DELETED
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import SelectiveLookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.sources.tables import read_tables
 from sitegauge.storage import checkpoint
@@ -29,7 +29,7 @@ def lot_progress_as_of(lots: DataFrame, changes: DataFrame, closes: Sequence[dat
     next_state = F.lead("first_close", default=len(days)).over(Window.partitionBy("prod_id").orderBy("first_close"))
     states = checkpoint(last_row(numbered, ["prod_id", "first_close"], CHANGE_ORDER).withColumn("end", next_state))
 
-    first_changes = Lookup(states.groupBy("prod_id").agg(F.min("first_close").alias("end")), ["prod_id"])
+    first_changes = SelectiveLookup(states.groupBy("prod_id").agg(F.min("first_close").alias("end")), ["prod_id"])
     extracted = first_changes.join(lots.select(*values), "left").fillna({"end": len(days)})
     sums = (
         states.where(NOT_DELETED)

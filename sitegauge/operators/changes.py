@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.functions.dates import time_literal
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import SelectiveLookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.storage import checkpoint
 
@@ -32,7 +32,7 @@ def before_and_after(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame
     """
     identified = changes.where(F.col(key).isNotNull()).select(*rows.columns, "op", *CHANGE_ORDER)
     latest = checkpoint(last_row(identified, [key], CHANGE_ORDER))
-    original = Lookup(latest.selectExpr(key, "true AS _changed"), [key]).join(rows, "left")
+    original = SelectiveLookup(latest.selectExpr(key, "true AS _changed"), [key]).join(rows, "left")
     written = latest.where(NOT_DELETED).selectExpr(*rows.columns, "false AS is_original", "true AS is_current")
     return written.union(original.selectExpr(*rows.columns, "true", "_changed IS NULL"))
 

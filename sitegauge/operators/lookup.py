@@ -1,16 +1,30 @@
 """Joining a large, possibly skewed table to one that has few rows per key."""
 
+import math
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sitegauge.operators.skew import heavy_keys
-from sitegauge.storage import checkpoint_measured
+from sitegauge.storage import checkpoint, checkpoint_measured
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A Bloom filter is a table of blocks. A key sets one bit in each word of its block.
+FILTER_WORDS = tuple(f"_filter_word_{number}" for number in range(8))
+FILTER_BLOCK_BYTES = 32 + 8 * len(FILTER_WORDS)
+
+# A block with the usual number of keys lets about 1% of all others through, and a full one about half.
+USUAL_KEYS_PER_BLOCK = 48
+MOST_KEYS_PER_BLOCK = 160
+
+# The types whose values have the same hash whenever a join finds them equal.
+FILTERED_TYPES = ("tinyint", "smallint", "int", "bigint", "string", "binary", "date", "timestamp", "timestamp_ntz")
+
 
 class Lookup:
     """A per-key table, computed once and measured, that large tables can be joined to.
@@ -29,8 +43,11 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether joins send this table to every executor."""
-        allowed = not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        return allowed and self.measured["byte_count"] <= BROADCAST_LIMIT_BYTES
+        return self._may_broadcast and self.measured["byte_count"] <= BROADCAST_LIMIT_BYTES
+
+    @property
+    def _may_broadcast(self) -> bool:
+        return not self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts`` joined to this table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -38,6 +55,9 @@ class Lookup:
             raise ValueError(f"A lookup cannot be joined as {how!r}")
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        return self._shuffled_join(facts, how)
+
+    def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
         heavy = heavy_keys(facts, self.keys)
         if heavy is None:
             return facts.join(self.rows.hint("merge"), self.keys, how)
@@ -65,6 +85,53 @@ class Lookup:
         return salted_facts.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+class SelectiveLookup(Lookup):
+    """A :class:`Lookup` that most facts do not match, such as the changed ids of a stored table.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast instead, within the same limit. Only
+    the facts that pass the filter are shuffled into the exact join. A ``left`` or ``left_anti`` join reads the
+    facts a second time for the others, so they must be repeatable and should be cheap to read.
+    """
+
+    def _shuffled_join(self, facts: DataFrame, how: str) -> DataFrame:
+        if not self._can_filter(facts):
+            return super()._shuffled_join(facts, how)
+        probed = facts.withColumn("_filter_block", self._block).join(F.broadcast(self._filter), "_filter_block", "left")
+        bits_set = [F.col(word).bitwiseAND(bit).eqNullSafe(bit) for word, bit in self._bits.items()]
+        may_match = reduce(and_, [*map(F.isnotnull, self.keys), *bits_set])
+        joined = super()._shuffled_join(probed.where(may_match).drop(*self._filter.columns), how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(probed.where(~may_match).drop(*self._filter.columns), allowMissingColumns=True)
+
+    def _can_filter(self, facts: DataFrame) -> bool:
+        own, other = ([kind for _, kind in side.select(*self.keys).dtypes] for side in (self.rows, facts))
+        has_room = 0 < self.measured["row_count"] <= MOST_KEYS_PER_BLOCK * self._block_count
+        return self._may_broadcast and has_room and own == other and all(kind in FILTERED_TYPES for kind in own)
+
+    @property
+    def _block_count(self) -> int:
+        wanted = math.ceil(self.measured["row_count"] / USUAL_KEYS_PER_BLOCK)
+        return min(wanted, BROADCAST_LIMIT_BYTES // FILTER_BLOCK_BYTES)
+
+    @cached_property
+    def _block(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), self._block_count)
+
+    @cached_property
+    def _bits(self) -> dict[str, Column]:
+        digest = F.xxhash64(F.lit("bits"), *self.keys)
+        places = [F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(len(FILTER_WORDS))]
+        return {word: F.call_function("shiftleft", F.expr("1L"), place) for word, place in zip(FILTER_WORDS, places)}
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        # The keys are shuffled first. Otherwise every task would send its own copy of nearly every block.
+        keys = self.rows.select(*self.keys).repartition(self._block)
+        words = [F.bit_or(bit).alias(word) for word, bit in self._bits.items()]
+        return checkpoint(keys.groupBy(self._block.alias("_filter_block")).agg(*words))
+
+
 def _byte_count(rows: DataFrame) -> Column:
     """An aggregate for the memory that ``rows`` need in a hash table."""
     sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]

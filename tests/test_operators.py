@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitegauge.operators import lookup, quantiles, sampling
 from sitegauge.operators.components import connected_components
 from sitegauge.operators.facts import dated_before, dated_from
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import Lookup, SelectiveLookup
 from sitegauge.operators.ordered import BLOCK, first_rows, fold_around, greatest, in_blocks, smallest, total
 from sitegauge.operators.skew import has_heavy_key
 from sitegauge.sources.tables import read_tables
@@ -72,6 +72,20 @@ def test_a_salted_lookup_spreads_a_dominant_key(strained_spark, hot_key):
     assert largest_share(joined, F.spark_partition_id()) < 0.4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_selective_lookup_equals_a_plain_join(spark, monkeypatch, key_type, how):
+    # One crowded block, so that many rows without a match pass the filter too.
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", lookup.FILTER_BLOCK_BYTES)
+    keys = f"{key_type}(CASE WHEN id < 1500 THEN 7 WHEN id > 2000 THEN id - 2500 END) AS key"
+    facts = spark.range(3000).selectExpr("id div 2 AS value", keys, "string(id % 2) AS site")
+    rows = [(7, "0", "hot"), (7, "0", "again"), (None, "0", "none"), *((n, "1", "cold") for n in range(-70, 70))]
+    labels = frame(spark, rows, "key bigint, site string, label string")
+    joined = SelectiveLookup(labels, ["key", "site"]).join(facts, how)
+    assert_rows(joined, facts.join(labels, ["key", "site"], how))
+    assert ("_filter_word" in physical_plan(joined)) == (key_type == "bigint")
+
+
 @pytest.mark.parametrize("split", [True, False])
 def test_folds_equal_brute_force_with_and_without_blocks(strained_spark, split):
     draw = random.Random(2)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import SelectiveLookup
 
 # Integer keys are summarised in so many cells, and these are joined into so many ranges for the scan.
 KEY_CELLS = 1024
@@ -20,7 +20,7 @@ class KeyRanges:
     def __init__(self, keys: DataFrame) -> None:
         self.leading = keys.schema[0]
         bounds = {"low": F.min(self.leading.name), "high": F.max(self.leading.name)}
-        self.keys = Lookup(keys.dropna().distinct(), keys.columns, **bounds)
+        self.keys = SelectiveLookup(keys.dropna().distinct(), keys.columns, **bounds)
         self.condition = self._covering_condition()
 
     def pick(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitegauge.operators.key_ranges import KeyRanges
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import Lookup, SelectiveLookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.sources.tables import no_rows
 from sitegauge.storage import checkpoint, list_names, write_text
@@ -109,7 +109,7 @@ class KeyedTable:
         changed = self._scan(batches) if len(batches) == 1 else self._newest(self._with_versions(batches))
         if not full:
             return changed
-        changed_keys = Lookup(self._scan(batches).select(*self.keys), self.keys)
+        changed_keys = SelectiveLookup(self._scan(batches).select(*self.keys), self.keys)
         return changed.unionByName(changed_keys.join(self._scan(full), "left_anti"))
 
     def rows_with(self, values: DataFrame, before: int | None = None) -> DataFrame:

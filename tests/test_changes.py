@@ -7,7 +7,7 @@ import pytest
 from sitegauge.changes.kpis import backfill_months, publish_order_kpis
 from sitegauge.changes.orders import StoredOrders, close_stale_orders, order_history
 from sitegauge.changes.refresh import IncrementalKpis
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, rows_moved, tuples
 from tests.made_up import change, frame
 
 
@@ -22,6 +22,16 @@ def test_late_and_replayed_changes_neither_overwrite_nor_revive(spark, tmp_path)
     assert orders.table.effect_of(3).isEmpty()
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sitegauge.operators.lookup.BROADCAST_LIMIT_BYTES", 4_000)
+    size, orders = 50_000, StoredOrders(spark, str(tmp_path))
+    orders.load(spark.range(size).selectExpr("id AS order_id", "'A' AS site"))
+    batch = frame(spark, [change(n, n, "U", 1, "B", None, None, 1.0) for n in range(0, size, 100)], "order_changes")
+    assert rows_moved(spark, lambda: orders.merge(batch, 1))[1] < size / 4
+    assert rows_moved(spark, lambda: orders.current().toArrow())[1] < size / 4
+    assert_rows(orders.current().select("order_id", "site"), [(n, "A" if n % 100 else "B") for n in range(size)])
+
+
 def test_a_refresh_survives_a_stop_and_rewrites_only_what_changed(spark, tmp_path, monkeypatch):
     orders = [
         (1, "A", "2024-01-05", None, 0.07),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegauge.functions.draws import uniform
-from sitegauge.operators.lookup import Lookup
+from sitegauge.operators.lookup import Lookup, SelectiveLookup
 from sitegauge.operators.quantiles import values_reaching
 from sitegauge.storage import materialize, materialize_measured
 
@@ -20,11 +20,12 @@ SHORTLIST_MARGIN = 6
 def numbered_copies(rows: DataFrame, row_id: str | None = None) -> DataFrame:
     """``rows`` with ``copy_no``, which tells identical rows apart whatever their order or partitioning.
 
-    If ``row_id`` names an integer column, only the rows in which it is null or may be repeated are shuffled.
+    If ``row_id`` names an integer column, only the rows in which it is null or repeated are grouped.
     """
     if row_id:
-        flagged = Lookup(_suspect_ids(rows, row_id).withColumn("_suspect", F.lit(True)), [row_id]).join(rows, "left")
-        is_single = F.isnotnull(row_id) & F.isnull("_suspect")
+        repeated = SelectiveLookup(_repeated_ids(rows, row_id).withColumn("_repeated", F.lit(True)), [row_id])
+        flagged = repeated.join(rows, "left")
+        is_single = F.isnotnull(row_id) & F.isnull("_repeated")
         single = flagged.where(is_single).select(*rows.columns, F.lit(1))
         return numbered_copies(flagged.where(~is_single).select(*rows.columns)).union(single)
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -40,19 +41,20 @@ def numbered_copies(rows: DataFrame, row_id: str | None = None) -> DataFrame:
     return runs.select(*rows.columns, numbers.alias("copy_no"))
 
 
-def _suspect_ids(rows: DataFrame, row_id: str) -> DataFrame:
-    """All repeated ids and a few of their neighbours, found from one row per block of 64 ids.
+def _repeated_ids(rows: DataFrame, row_id: str) -> DataFrame:
+    """The ids that are on several rows. One row per block of 64 ids names the suspects, and only these are counted.
 
     The ids that occur an even number of times show in the bits. If taking them twice does not explain a block's
     rows, some id occurs more often, and the whole block is suspect.
     """
     bit = f"shiftleft(1L, int({row_id} & 63))"
-    blocks = rows.groupBy(F.expr(f"{row_id} & ~63 AS base")).agg(
+    ids = rows.selectExpr(row_id, f"{row_id} & ~63 AS base")
+    blocks = ids.groupBy("base").agg(
         F.expr(f"bit_or({bit}) AS seen"), F.expr(f"bit_or({bit}) ^ bit_xor({bit}) AS even"), F.count("*").alias("rows")
     )
     suspects = blocks.selectExpr("base", "if(rows = bit_count(seen) + bit_count(even), even, seen) AS bits")
-    places = suspects.where("bits <> 0").selectExpr("*", "explode(sequence(0, 63)) AS place")
-    return places.where("getbit(bits, place) = 1").selectExpr(f"base + place AS {row_id}")
+    suspect_ids = SelectiveLookup(suspects.where("bits <> 0"), ["base"]).join(ids).where(f"(bits & {bit}) <> 0")
+    return suspect_ids.groupBy(row_id).agg(F.count("*").alias("_copies")).where("_copies > 1").select(row_id)
 
 
 def mark_sample(

@@ -67,6 +67,18 @@ def test_a_sample_shuffles_few_rows(spark):
     assert 0 < shuffled < ROWS / 8
 
 
+@pytest.mark.parametrize("broadcast_bytes", [20_000, 1_000])
+def test_a_sample_shuffles_few_rows_if_many_ids_repeat(spark, monkeypatch, broadcast_bytes):
+    copies = spark.range(0, ROWS, 2_000)
+    ids = spark.range(ROWS).union(copies).union(copies)
+    orders = materialize(ids.selectExpr("id AS order_id", "string(id % 3) AS site"))
+    usual, sample = sample_each_site(orders).collect(), []
+    monkeypatch.setattr("sitegauge.operators.lookup.BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    _, shuffled = rows_moved(spark, lambda: sample.extend(sample_each_site(orders).collect()))
+    assert 0 < shuffled < ROWS / 4
+    assert_rows(sample, usual)
+
+
 def test_stream_state_is_kept_on_disk_in_any_session(spark, tmp_path):
     session = spark.newSession()
     completions(session, [1]).write.parquet(str(tmp_path / "inbox"))

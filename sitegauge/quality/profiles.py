@@ -1,6 +1,7 @@
 """What the raw tables hold: column statistics, the state of date text, and amounts that recur too often."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,15 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from sitegauge.functions.numbers import is_finite, nan_to_null
 from sitegauge.operators.facts import with_time
-from sitegauge.sources.tables import read_orders, read_table
+from sitegauge.session import SHUFFLE_PARTITIONS, session_with
+from sitegauge.sources.tables import read_orders, read_table, read_tables
 
 PROFILED_TABLES = ("work_orders", "production_lots", "site_teams", "staff", "supplier_list")
 
+# A task holds every distinct value that it meets, at many times its stored size. So profiling takes small tasks.
+PROFILE_TASK_SIZE = "16m"
+VALUES_PER_TASK = 2_000_000
+
 DATE_COLUMNS = {
     "work_orders": ("created_at", "completed_at"),
     "production_lots": ("start_date",),
@@ -24,7 +30,7 @@ DATE_COLUMNS = {
 LENIENT_DATE_COLUMN = "completed_at"
 
 
-def _value_slots(field: StructField) -> Column:
+def _value_slots(column_no: int, field: StructField) -> Column:
     """A column's value in the slot for its kind, so that all columns can share one aggregation."""
     slots = {"whole": "bigint", "fraction": "double", "text": "string"}
     value = F.col(f"`{field.name}`")
@@ -35,26 +41,33 @@ def _value_slots(field: StructField) -> Column:
     else:
         filled = "text"
     values = [(value if slot == filled else F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()]
-    return F.struct(F.lit(field.name).alias("column_name"), *values)
+    return F.struct(F.lit(column_no).alias("column_no"), *values)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values, top frequency, range and length of every column; one scan per table."""
+    """Nulls, exact distinct values, top frequency, range and length of every column; one scan per table.
+
+    Read large tables through a :func:`profiling_session`, which bounds the memory of each task.
+    """
+    # Values carry the number of their column, which takes far less room than two names.
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+    table_name, column_name = [F.lit(list(names))[F.col("column_no")] for names in zip(*columns)]
 
     def values_of(name: str, table: DataFrame) -> DataFrame:
-        values = table.select(F.inline(F.array(*map(_value_slots, table.schema))), F.lit(1).alias("weight"))
+        numbers = [columns.index((name, column)) for column in table.columns]
+        values = table.select(F.inline(F.array(*map(_value_slots, numbers, table.schema))), F.lit(1).alias("weight"))
         # A weightless row per column keeps the columns of an empty table in the profile.
         listing = table.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("weight")
+            F.explode(F.lit(numbers)).alias("column_no"), F.lit(0).alias("weight")
         )
-        return values.unionByName(listing, allowMissingColumns=True).withColumn("table_name", F.lit(name))
+        return values.unionByName(listing, allowMissingColumns=True)
 
     values = reduce(DataFrame.union, [values_of(name, table) for name, table in tables.items()])
     return (
-        values.groupBy("table_name", "column_name", "whole", "fraction", "text")
+        values.groupBy("column_no", "whole", "fraction", "text")
         .agg(F.sum("weight").alias("rows"))
         .withColumn("is_null", F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL"))
-        .groupBy("table_name", "column_name")
+        .groupBy("column_no")
         .agg(
             F.expr("sum(rows) AS row_count"),
             F.expr("sum(if(is_null, rows, 0)) AS null_count"),
@@ -64,9 +77,24 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("max(coalesce(double(whole), fraction)) AS max_value"),
             F.expr("bigint(max(length(text))) AS max_length"),
         )
+        .select(table_name.alias("table_name"), column_name.alias("column_name"), "*")
+        .drop("column_no")
     )
 
 
+def profiling_session(spark: SparkSession, tables: Iterable[DataFrame]) -> SparkSession:
+    """A session in which larger ``tables`` are profiled by more tasks, and not by larger ones."""
+    value_count = sum(table.count() * len(table.columns) for table in tables)
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(value_count / VALUES_PER_TASK))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": PROFILE_TASK_SIZE,
+        SHUFFLE_PARTITIONS: str(partitions),
+        # Adaptive execution would merge partitions by their compressed size, which says little about this memory.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_with(spark, settings)
+
+
 def audit_date_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each date column of the named ``tables``, how many values are null, empty, valid and malformed."""
 
@@ -104,7 +132,8 @@ def read_dated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 
 def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the source tables for the data dictionary."""
-    return profile_columns({name: read_table(spark, data_dir, name) for name in PROFILED_TABLES})
+    session = profiling_session(spark, read_tables(spark, data_dir, *PROFILED_TABLES))
+    return profile_columns({name: read_table(session, data_dir, name) for name in PROFILED_TABLES})
 
 
 def date_text_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

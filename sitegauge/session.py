@@ -43,6 +43,16 @@ def set_unless_configured(spark: SparkSession, settings: dict[str, str]) -> None
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which hold for what is read through it and for nothing else."""
+    session = spark.newSession()
+    at_start = session.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if at_start.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session starts a shuffle with."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

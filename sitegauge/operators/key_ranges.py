@@ -15,12 +15,15 @@ MAX_RANGES = 32
 
 
 class KeyRanges:
-    """The distinct rows of ``keys``, and a few ranges that cover their first column if it holds integers or text."""
+    """The distinct rows of ``keys``, and a few ranges that cover their first column if it holds integers or text.
 
-    def __init__(self, keys: DataFrame) -> None:
+    A caller who knows that the rows are ``unique`` saves the shuffle that removes repeats.
+    """
+
+    def __init__(self, keys: DataFrame, unique: bool = False) -> None:
         self.leading = keys.schema[0]
         bounds = {"low": F.min(self.leading.name), "high": F.max(self.leading.name)}
-        self.keys = SelectiveLookup(keys.dropna().distinct(), keys.columns, **bounds)
+        self.keys = SelectiveLookup(keys.dropna() if unique else keys.dropna().distinct(), keys.columns, **bounds)
         self.condition = self._covering_condition()
 
     def pick(self, rows: DataFrame) -> DataFrame:

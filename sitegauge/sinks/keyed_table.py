@@ -13,7 +13,7 @@ from sitegauge.operators.key_ranges import KeyRanges
 from sitegauge.operators.lookup import Lookup, SelectiveLookup
 from sitegauge.operators.ordered import last_row
 from sitegauge.sources.tables import no_rows
-from sitegauge.storage import checkpoint, list_names, write_text
+from sitegauge.storage import checkpoint, checkpoint_measured, list_names, write_text
 
 # After this many batches they are merged into a new full copy, which keeps reads cheap.
 UPSERTS_BEFORE_COMPACTION = 16
@@ -48,7 +48,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.sorted_by = list(sorted_by or keys)
-        self._rows_before: dict[int, DataFrame] = {}
+        self._replaced: dict[int, DataFrame] = {}
 
     def version(self) -> int:
         """The last version that the table has taken, or -1. A writer that restarts goes on with the next."""
@@ -89,11 +89,16 @@ class KeyedTable:
         if self.has(version):
             return
         latest = checkpoint(last_row(rows.select(*self.schema.names).dropna(subset=self.keys), self.keys, order))
-        self._rows_before = {version: checkpoint(self.rows_with(latest.select(*self.keys)))}
-        stored = self._rows_before[version].where(F.col(order[0]).isNotNull())
-        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
-        new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
-        self.upsert(latest.alias("new").join(stored.alias("old"), [*same_key, old >= new], "left_anti"), version)
+        stored = self.rows_with(latest.select(*self.keys), unique=True, history=True)
+        # Only these rows can supersede another stored row or hold out against a new one.
+        is_rival = F.isnotnull("_version") | F.isnotnull(order[0])
+        stored, measured = checkpoint_measured(stored, rivals=F.count_if(is_rival))
+        if measured["rivals"]:
+            compared = self._compare(latest, stored.where(is_rival), order)
+            latest = compared.join(latest, "left").where("_stays IS NOT TRUE")
+            stored = compared.join(stored, "left").where("_stays IS NOT TRUE AND _version <=> _newest")
+        self.upsert(latest, version)
+        self._replaced = {version: stored.select(*self.schema.names)}
 
     def compact(self, min_batches: int = 1) -> None:
         """Merge the batches since the last full copy into a new one, if there are at least ``min_batches``."""
@@ -112,15 +117,21 @@ class KeyedTable:
         changed_keys = SelectiveLookup(self._scan(batches).select(*self.keys), self.keys)
         return changed.unionByName(changed_keys.join(self._scan(full), "left_anti"))
 
-    def rows_with(self, values: DataFrame, before: int | None = None) -> DataFrame:
+    def rows_with(
+        self, values: DataFrame, before: int | None = None, *, unique: bool = False, history: bool = False
+    ) -> DataFrame:
         """The rows of :meth:`read` that match one of ``values``, whose columns are the first of ``sorted_by``.
 
         Only the parts of the table near these values are read, and versions are merged for the matches alone.
+        With ``history`` they are not merged: each row has the ``_version`` of its batch, or null in the full copy.
+        ``unique`` promises that no value repeats.
         """
         full, batches = self._live(before)
         if not full + batches:
-            return self._scan([])
-        wanted = KeyRanges(values)
+            return self._history([], []) if history else self._scan([])
+        wanted = KeyRanges(values, unique)
+        if history:
+            return wanted.pick(self._history(full, batches))
         if not self.keys or len(full + batches) == 1:
             return wanted.pick(self._scan(full + batches))
         changed = wanted.pick(self._with_versions(batches))
@@ -132,8 +143,8 @@ class KeyedTable:
     def effect_of(self, version: int) -> DataFrame:
         """What an upsert did: the rows it wrote with ``sign`` 1, and those it replaced with ``sign`` -1."""
         written = self._scan([name for name in self._commits() if _version(name) == version and "-batch-" in name])
-        if version in self._rows_before:
-            replaced = Lookup(written.select(*self.keys), self.keys).join(self._rows_before[version], "left_semi")
+        if version in self._replaced:
+            replaced = self._replaced[version]
         else:
             replaced = self.rows_with(written.select(*self.keys), before=version)
         return written.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
@@ -169,9 +180,21 @@ class KeyedTable:
         versions = [self._scan([batch]).withColumn("_version", F.lit(_version(batch))) for batch in batches]
         return reduce(DataFrame.union, versions)
 
+    def _history(self, full: list[str], batches: list[str]) -> DataFrame:
+        rows = self._scan(full).withColumn("_version", F.lit(None).cast("int"))
+        return rows.union(self._with_versions(batches)) if batches else rows
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_row(versions, self.keys, ["_version"]).drop("_version")
 
+    def _compare(self, latest: DataFrame, history: DataFrame, order: Sequence[str]) -> Lookup:
+        """Per key in both: its ``_newest`` stored version, and whether that ``_stays`` as it is as late or later."""
+        newest = last_row(history.select(*self.keys, "_version", *order), self.keys, ["_version", *order])
+        new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
+        stays = F.isnotnull(f"old.{order[0]}") & (old >= new)
+        pairs = latest.alias("new").join(newest.alias("old"), self.keys)
+        return Lookup(pairs.select(*self.keys, F.col("_version").alias("_newest"), stays.alias("_stays")), self.keys)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         # By name, a version's compacted "full" copy sorts after its "batch".
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"

@@ -4,6 +4,7 @@ import pytest
 
 from sitegauge.analytics.estimates import sample_each_site
 from sitegauge.changes.refresh import IncrementalKpis
+from sitegauge.sinks.keyed_table import KeyedTable
 from sitegauge.sources.tables import SCHEMAS, read_inbox
 from sitegauge.storage import materialize
 from sitegauge.streaming.alerts import StalledLots
@@ -37,6 +38,20 @@ def test_a_refresh_reads_only_near_its_ids(spark, tmp_path, monkeypatch, broadca
     assert_rows(kpis.current().selectExpr("sum(orders_count)", "sum(completed_count)"), [(ROWS, 40)])
 
 
+def test_a_merge_and_its_effect_read_each_stored_batch_once(spark, tmp_path):
+    size, stored = 10_000, KeyedTable(spark, str(tmp_path), "key bigint, place bigint", ["key"])
+    first, second, third = (spark.range(size).selectExpr("id AS key", f"{place}L AS place") for place in range(3))
+    stored.replace(first, 0)
+    stored.upsert(second, 1)
+
+    def merge():
+        stored.upsert_latest(third, ["place"], 2)
+        assert_rows(stored.effect_of(2).groupBy("place", "sign").count(), [(1, -1, size), (2, 1, size)])
+
+    # The incoming rows, the full copy, the earlier batch and the one just written.
+    assert rows_moved(spark, merge)[0] <= 4 * size
+
+
 def test_the_backlog_finds_the_next_oldest_order_within_its_site(spark, tmp_path):
     job = OpenBacklog(spark, str(tmp_path))
     job.load(table(spark, "order_id", *OPEN_ORDER))

@@ -144,6 +144,30 @@ class TestKeyedTable:
         assert_rows(table.read(), [(1, "new"), (2, "c"), (3, "added"), (None, "d")])
         assert_rows(table.effect_of(1), [(1, "new", 1), (3, "added", 1), (1, "a", -1), (1, "b", -1)])
 
+    @pytest.mark.parametrize("compacted, broadcast_bytes", [(False, 2**26), (True, 2**26), (False, 0)])
+    def test_the_latest_row_wins_among_nulls_and_repeats(
+        self, spark, tmp_path, monkeypatch, compacted, broadcast_bytes
+    ):
+        monkeypatch.setattr("sitegauge.operators.lookup.BROADCAST_LIMIT_BYTES", broadcast_bytes)
+        schema, order = f"{self.SCHEMA}, day bigint, number bigint", ["day", "number"]
+        keyless, repeated = (None, "keyless", None, None), [(1, "a", None, None), (1, None, None, None)] * 2
+        newer = [(2, "newer", 9, None), (2, "beside", None, None)]
+        first = [(3, "first", 5, 1), (4, "first", 5, None), (5, "undated", None, 9), (6, "first", 5, 1)]
+        winners = [(1, None, None, None), (3, "later", 5, 2), (5, "undated too", None, 1), (7, "added", 1, 1)]
+        losers = [(2, "late", 8, 1), (4, "late", 4, 1), (6, "as late", 5, 1), (None, "ignored", 9, 9)]
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+        table.replace(frame(spark, [keyless, *repeated, *newer, (3, "a", None, None), (4, "a", None, None)], schema), 0)
+        table.upsert_latest(frame(spark, first, schema), order, 1)
+        table.upsert_latest(frame(spark, [], schema), order, 2)
+        assert table.effect_of(2).isEmpty()
+        if compacted:
+            table.compact()
+        table.upsert_latest(frame(spark, (winners + losers) * 2, schema), order, 3)
+
+        assert_rows(table.read(), [keyless, *newer, first[1], first[3], *winners])
+        effect = [(*row, 1) for row in winners] + [(*row, -1) for row in (*repeated, first[0], first[2])]
+        assert_rows(table.effect_of(3), effect)
+
     def test_a_failed_write_leaves_the_previous_version(self, spark, table):
         before = tuples(table.read())
         failing = spark.range(4).selectExpr("id AS key", "if(id < 3, 'x', raise_error('stop')) AS value")

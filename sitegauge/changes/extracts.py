@@ -1,33 +1,41 @@
 """Changes derived from two full extracts, for a source that has no change feed."""
 
 import math
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitegauge.operators.lookup import SelectiveLookup
 from sitegauge.operators.skew import PARTS_PER_TASK, has_heavy_key
-from sitegauge.storage import materialize_measured
+from sitegauge.storage import materialize_measured, observed
 
 # How many rows a task sums into checksums, and how many it compares value by value. It holds them in memory.
 SUMMED_ROWS_PER_TASK = 1_000_000
 COMPARED_ROWS_PER_TASK = 100_000
 
 
-def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def diff_extracts(
+    old: DataFrame, new: DataFrame, key: str, store_changes: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Per ``key`` whose rows differ in values or number: ``op``, ``old_rows``, ``new_rows`` and ``changed_columns``.
 
     ``op`` is ``I``, ``D`` or ``U``; for an update, the columns whose sets of values differ are named. Values are
     compared exactly, null and NaN each equal themselves, and rows without a key are left out.
     Only counts and a checksum per key are shuffled; whole rows are compared for the updated keys alone.
+
+    ``store_changes`` is given the :func:`change_table` to write, and returns it as written. The new rows of the
+    updated keys are then read from there, which saves a scan of ``new``.
     """
     values = [name for name in old.columns if name != key]
-    both = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1))).dropna(subset=key)
+    both = _signed(old, new).dropna(subset=key)
     # The hash skips nulls, so it is also told where they are.
     digests = both.select(key, "_sign", F.xxhash64(*map(F.isnull, values), *values).alias("_digest"))
-    if not has_heavy_key(both, [key]):
+    row_count, is_skewed = _size_and_skew(both, key)
+    if not is_skewed:
         # Summing ahead of the shuffle would save nothing, and hold all the keys of an input split.
-        digests = digests.repartition(_task_count(both, both.count(), SUMMED_ROWS_PER_TASK), key)
+        digests = digests.repartition(_task_count(both, row_count, SUMMED_ROWS_PER_TASK), key)
     difference = F.expr("sum(_sign * cast(_digest AS decimal(20, 0))) AS _difference")
     sides = F.expr("count_if(_sign < 0) AS old_rows"), F.expr("count_if(_sign > 0) AS new_rows")
     op = F.expr("CASE WHEN old_rows = 0 THEN 'I' WHEN new_rows = 0 THEN 'D' ELSE 'U' END AS op")
@@ -37,7 +45,12 @@ def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         largest=F.expr("coalesce(max(if(op = 'U', old_rows + new_rows, 0)), 0)"),
     )
 
-    updated = SelectiveLookup(differing.where("op = 'U'").select(key), [key]).join(both, "left_semi")
+    updated_keys = SelectiveLookup(differing.where("op = 'U'").select(key), [key])
+    if store_changes is None:
+        updated = updated_keys.join(both, "left_semi")
+    else:
+        new_rows = store_changes(change_table(differing, new, key)).where("op = 'U'").drop("op")
+        updated = _signed(updated_keys.join(old.dropna(subset=key), "left_semi"), new_rows)
     tasks = _task_count(both, measured["total"], COMPARED_ROWS_PER_TASK)
     # Without a heavy key, one shuffle by key serves both aggregations below.
     is_even = measured["largest"] * PARTS_PER_TASK * tasks <= measured["total"]
@@ -56,6 +69,21 @@ def diff_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return updates.unionByName(differing.where("op <> 'U'"), allowMissingColumns=True)
 
 
+def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+
+
+def _size_and_skew(rows: DataFrame, key: str) -> tuple[int, bool]:
+    """The number of ``rows`` and whether a value of ``key`` is heavy, from one scan of that column."""
+    keys, observation = observed(rows.select(key))
+    is_skewed = has_heavy_key(keys, [key])
+    try:
+        return observation.get["row_count"], is_skewed
+    except Py4JJavaError:
+        # A handful of rows may give an empty sample. Spark then drops that stage from the plan, and its count too.
+        return rows.count(), is_skewed
+
+
 def _task_count(rows: DataFrame, row_count: int, rows_per_task: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task))
 

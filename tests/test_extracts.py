@@ -5,7 +5,8 @@ import pytest
 from sitegauge.changes.extracts import apply_change_table, change_table, diff_extracts
 from sitegauge.operators.changes import apply_changes
 from sitegauge.storage import materialize
-from tests.compare import assert_rows, rows_moved
+from tests.compare import assert_rows, rows_moved, stages_of
+from tests.made_up import frame
 
 ROWS = 40_000
 
@@ -37,3 +38,43 @@ def test_unchanged_rows_are_shuffled_only_as_checksums(spark):
     expected = changes.selectExpr("key", "op", "bigint(op <> 'I')", "bigint(op <> 'D')", "if(op = 'U', 'site', NULL)")
     assert_rows(differences, expected)
     assert_rows(shuffling_under(ROWS / 4, lambda: apply_change_table(old, table, "key")), new)
+
+
+def test_differences_and_change_table_take_three_scans_of_each_extract(spark):
+    old = materialize(spark.range(ROWS).selectExpr("id AS key", "'A' AS site"))
+    new = materialize(old.selectExpr("key", "if(key % 1000 = 0, 'B', site) AS site"))
+    expected = [(key, "U", 1, 1, "site") for key in range(0, ROWS, 1000)]
+    read, _ = rows_moved(spark, lambda: assert_rows(diff_extracts(old, new, "key", materialize), expected))
+    assert read < 3.1 * 2 * ROWS
+
+
+def test_checksum_tasks_follow_the_size_without_a_scan_to_count_it(spark, monkeypatch):
+    monkeypatch.setattr("sitegauge.changes.extracts.SUMMED_ROWS_PER_TASK", 1_000)
+    rows = materialize(spark.range(ROWS).selectExpr("id AS key", "'A' AS site"))
+    stages = stages_of(spark, lambda: diff_extracts(rows, rows, "key"))
+    assert max(stage.numTasks() for stage in stages) >= 2 * ROWS / 1_000
+    assert sum(stage.inputRecords() for stage in stages) <= 2 * 2 * ROWS
+
+
+@pytest.mark.parametrize("broadcast_bytes", [4_000, 100])
+def test_the_stored_change_table_serves_nulls_repeats_and_empty_extracts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("sitegauge.operators.lookup.BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    nan, tables = float("nan"), []
+    same = [(1, "A", nan), (1, None, None), (None, "A", 1.0)]
+    old = [*same, (2, "A", 1.0), (4, "A", 1.0), (5, "A", 1.0), (5, "B", 2.0), (6, None, nan), *[(7, "A", 1.0)] * 2]
+    new = [*same, (3, "A", 1.0), *[(4, "A", 1.0)] * 3, (5, "A", 2.0), (5, "B", 1.0), (6, "", None), (7, None, None)]
+    updates = [(4, "U", 1, 3, ""), (5, "U", 2, 2, ""), (6, "U", 1, 1, "site,cost"), (7, "U", 2, 1, "site,cost")]
+
+    def store(changes):
+        tables.append(materialize(changes))
+        return tables[-1]
+
+    for *extracts, expected in (
+        (old, new, [(2, "D", 1, 0, None), (3, "I", 0, 1, None), *updates]),
+        ([], same, [(1, "I", 0, 2, None)]),
+        ([], [], []),
+    ):
+        before, after = [frame(spark, rows, "key bigint, site string, cost double") for rows in extracts]
+        differences = diff_extracts(before, after, "key", store)
+        assert_rows(differences, expected)
+        assert_rows(tables[-1], change_table(differences, after, "key"))

orders_upsert: do not read the first load for every batch

Symptom: Each merge fetched whole stored orders, although it only needs to know whether a newer change is stored, and the first load holds no changes.
Evidence: On 0.07 GB each of the three batches read nearly all of the 3,633,150 loaded orders; the query read 26,300,652 rows in 17 file scans and 41 stages, at 461 s of JVM CPU per GB.
Fix: A first load stores only the columns it has. An order merge skips a full copy without the change order, and reads just keys and change order elsewhere; compacted copies are still consulted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 643 s, shuffle 2.65 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.36 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 4168 -> 2564 s, shuffle 16.33 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 36.35 -> 20.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 882 -> 670 s, shuffle 2.62 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -33,7 +33,7 @@ class StoredOrders:
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Merge batch ``batch_no``, counted from 1. Old and redelivered changes have no effect."""
-        self.table.upsert_latest(changes, CHANGE_ORDER, batch_no)
+        self.table.upsert_latest(changes, CHANGE_ORDER, batch_no, keep_replaced=False)
 
     def current(self) -> DataFrame:
         """The orders after all merged batches."""

@@ -59,11 +59,12 @@ class KeyedTable:
         return self.version() >= version
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table. Columns that they lack are null."""
+        """Make ``rows`` the whole table. Columns that they lack are left out of the files and read as null."""
         if not self.has(version):
             absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema}
             absent = {name: null for name, null in absent.items() if name not in rows.columns}
-            self._commit(rows.withColumns(absent), version, "full")
+            columns = [name for name in self.schema.names if name not in absent or name in self.sorted_by]
+            self._commit(rows.withColumns(absent), version, "full", columns)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` to a table without keys."""
@@ -80,25 +81,31 @@ class KeyedTable:
             self._commit(rows, version, "batch")
             self.compact(UPSERTS_BEFORE_COMPACTION)
 
-    def upsert_latest(self, rows: DataFrame, order: Sequence[str], version: int) -> None:
+    def upsert_latest(self, rows: DataFrame, order: Sequence[str], version: int, keep_replaced: bool = True) -> None:
         """Upsert the last of ``rows`` per key by ``order``, unless the stored row is as late or later.
 
         The outcome is the same in whatever batches rows arrive, and however often. Rows with a null key are
         ignored. Stored rows whose ``order`` columns are null, as from a first load, lose to any other.
+
+        ``keep_replaced`` fetches the replaced rows for :meth:`effect_of` on the way. Without it only the keys and
+        ``order`` of stored rows are read, and a first load that came without ``order`` is not read at all.
         """
         if self.has(version):
             return
         latest = checkpoint(last_row(rows.select(*self.schema.names).dropna(subset=self.keys), self.keys, order))
-        stored = self.rows_with(latest.select(*self.keys), unique=True, history=True)
+        batches_only = not keep_replaced and order[0] not in self._full_copy_columns()
+        stored = self.rows_with(latest.select(*self.keys), unique=True, history=True, batches_only=batches_only)
         # Only these rows can supersede another stored row or hold out against a new one.
         is_rival = F.isnotnull("_version") | F.isnotnull(order[0])
+        if not keep_replaced:
+            stored = stored.where(is_rival).select(*self.keys, "_version", *order)
         stored, measured = checkpoint_measured(stored, rivals=F.count_if(is_rival))
-        if measured["rivals"]:
-            compared = self._compare(latest, stored.where(is_rival), order)
-            latest = compared.join(latest, "left").where("_stays IS NOT TRUE")
-            stored = compared.join(stored, "left").where("_stays IS NOT TRUE AND _version <=> _newest")
-        self.upsert(latest, version)
-        self._replaced = {version: stored.select(*self.schema.names)}
+        compared = self._compare(latest, stored.where(is_rival), order) if measured["rivals"] else None
+        self.upsert(compared.join(latest, "left").where("_stays IS NOT TRUE") if compared else latest, version)
+        if keep_replaced:
+            if compared:
+                stored = compared.join(stored, "left").where("_stays IS NOT TRUE AND _version <=> _newest")
+            self._replaced = {version: stored.select(*self.schema.names)}
 
     def compact(self, min_batches: int = 1) -> None:
         """Merge the batches since the last full copy into a new one, if there are at least ``min_batches``."""
@@ -118,15 +125,23 @@ class KeyedTable:
         return changed.unionByName(changed_keys.join(self._scan(full), "left_anti"))
 
     def rows_with(
-        self, values: DataFrame, before: int | None = None, *, unique: bool = False, history: bool = False
+        self,
+        values: DataFrame,
+        before: int | None = None,
+        *,
+        unique: bool = False,
+        history: bool = False,
+        batches_only: bool = False,
     ) -> DataFrame:
         """The rows of :meth:`read` that match one of ``values``, whose columns are the first of ``sorted_by``.
 
         Only the parts of the table near these values are read, and versions are merged for the matches alone.
         With ``history`` they are not merged: each row has the ``_version`` of its batch, or null in the full copy.
-        ``unique`` promises that no value repeats.
+        ``unique`` promises that no value repeats, and ``batches_only`` leaves out the full copy.
         """
         full, batches = self._live(before)
+        if batches_only:
+            full = []
         if not full + batches:
             return self._history([], []) if history else self._scan([])
         wanted = KeyRanges(values, unique)
@@ -171,6 +186,11 @@ class KeyedTable:
                 full, batches = ([commit], []) if "-full-" in commit else (full, [*batches, commit])
         return full, batches
 
+    def _full_copy_columns(self) -> list[str]:
+        """The columns in the files of the last full copy. Only one footer is read."""
+        full, _ = self._live()
+        return self.spark.read.parquet(f"{self.path}/{full[0]}", mergeSchema=False).columns if full else []
+
     def _scan(self, commits: list[str]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
@@ -195,10 +215,10 @@ class KeyedTable:
         pairs = latest.alias("new").join(newest.alias("old"), self.keys)
         return Lookup(pairs.select(*self.keys, F.col("_version").alias("_newest"), stays.alias("_stays")), self.keys)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, columns: Sequence[str] = ()) -> None:
         # By name, a version's compacted "full" copy sorts after its "batch".
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*(columns or self.schema.names))
         if self.sorted_by:
             if kind == "full":
                 # The input partition lets the rows of one heavy key fall into several ranges.

@@ -32,6 +32,39 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_orders(spark
     assert_rows(orders.current().select("order_id", "site"), [(n, "A" if n % 100 else "B") for n in range(size)])
 
 
+def test_a_merge_of_scattered_ids_does_not_read_the_first_load(spark, tmp_path):
+    size, orders = 50_000, StoredOrders(spark, str(tmp_path))
+    orders.load(spark.range(size).selectExpr("id AS order_id", "'A' AS site"))
+
+    def merge_after_restarts():
+        for batch_no, (day, site) in enumerate([(2, "B"), (1, "Late")], 1):
+            changes = [change(n, n, "U", day, site, None, None, 1.0) for n in range(0, size, 100)]
+            StoredOrders(spark, str(tmp_path)).merge(frame(spark, changes, "order_changes"), batch_no)
+
+    assert rows_moved(spark, merge_after_restarts)[0] < size / 10
+    assert_rows(orders.current().select("order_id", "site"), [(n, "A" if n % 100 else "B") for n in range(size)])
+
+
+@pytest.mark.parametrize("ids, compacted", [([1, 1, 2, 5, 5, None], False), ([1, 1, 2, 5, 5, None], True), ([], False)])
+def test_newer_changes_hold_among_nulls_and_repeats_and_after_compaction(spark, tmp_path, ids, compacted):
+    def batch(site, day):
+        values = (site, None, None, None)
+        changes = [change(day, 1, "U", day, *values), change(None, 3, "U", day, *values), change(day, None, "U", day)]
+        undated = (day, 4, None, None, None, *values)
+        return frame(spark, [*changes, undated, change(day, 2, "D" if day == 9 else "U", day)] * 2, "order_changes")
+
+    orders = StoredOrders(spark, str(tmp_path))
+    orders.load(frame(spark, [(n, None, None, None, 1.0) for n in ids], "work_orders"))
+    orders.merge(batch("New", 9), 1)
+    orders.merge(frame(spark, [], "order_changes"), 2)
+    if compacted:
+        orders.table.compact()
+    orders.merge(batch("Late", 1), 3)
+    untouched = [(n, None) for n in ids if n in (5, None)]
+    assert_rows(orders.current().select("order_id", "site"), [(1, "New"), (3, "New"), (4, "Late"), *untouched])
+    assert_rows(orders.table.effect_of(3).select("order_id", "site", "sign"), [(4, "Late", 1), (4, "New", -1)])
+
+
 def test_a_refresh_survives_a_stop_and_rewrites_only_what_changed(spark, tmp_path, monkeypatch):
     orders = [
         (1, "A", "2024-01-05", None, 0.07),
